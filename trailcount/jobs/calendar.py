@@ -9,27 +9,48 @@ from trailcount.catalog import Tables
 from trailcount.plans import calendar as K
 from trailcount.plans import weather as W
 from trailcount.sources import weather as SW
-from trailcount.storage import job_dir, write_parquet
+from trailcount.catalog import table_path
+from trailcount.storage import job_dir, materialize
 
 WEATHER_SCHEMA = ("station_id string, ts timestamp_ntz, temperature double, humidity double, wind_speed double, "
                   "condition int, month string")
 
 
+DAILY_SCHEMA = ("site string, day date, weekday string, weekend boolean, month int, year int, season int, "
+                "visitors_main long, visitors_second long, cars long, buses long, school_holiday boolean, "
+                "school_holiday_abroad boolean, public_holiday boolean, public_holiday_abroad boolean, "
+                "centre_open boolean, hut_open boolean, foliage boolean, temp_mean double, precip_mm double, "
+                "snow_cm double, sunshine_h double")
+HOURLY_SCHEMA = ("site string, ts timestamp_ntz, day date, weekday string, weekend boolean, season int, "
+                 "visitors_main long, visitors_second long, school_holiday boolean, school_holiday_abroad boolean, "
+                 "public_holiday boolean, public_holiday_abroad boolean, centre_open boolean, hut_open boolean, "
+                 "foliage boolean")
+
+
+def _calendar_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+    return materialize(spark, job_dir(spark, tables_dir, "calendar_daily"), [table_path(tables_dir, "centre_days")],
+                       lambda: K.clean_calendar(Tables(spark, tables_dir).centre_days), DAILY_SCHEMA, None, force)
+
+
+def _hourly_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+    return materialize(spark, job_dir(spark, tables_dir, "calendar_hourly"), [table_path(tables_dir, "centre_days")],
+                       lambda: K.calendar_hourly(calendar(spark, tables_dir)), HOURLY_SCHEMA, None, force)
+
+
 def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.clean_calendar(Tables(spark, tables_dir).centre_days)
+    """The stored daily calendar, rebuilt when missing or out of date."""
+    return _calendar_table(spark, tables_dir)
 
 
 def clean_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the daily calendar and its hourly expansion; return the daily table."""
-    daily_path = job_dir(spark, tables_dir, "calendar_daily")
-    write_parquet(calendar(spark, tables_dir), daily_path)
-    daily = spark.read.parquet(daily_path)
-    write_parquet(K.calendar_hourly(daily), job_dir(spark, tables_dir, "calendar_hourly"))
+    """Rebuild the daily calendar and its hourly expansion; return the daily table."""
+    daily = _calendar_table(spark, tables_dir, force=True)
+    _hourly_table(spark, tables_dir, force=True)
     return daily
 
 
 def calendar_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.calendar_hourly(calendar(spark, tables_dir))
+    return _hourly_table(spark, tables_dir)
 
 
 def calendar_sigma_outliers(spark: SparkSession, tables_dir: str, k: float = 7.0) -> DataFrame:
@@ -40,15 +61,21 @@ def nearest_holiday_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.nearest_holiday_distance(calendar(spark, tables_dir))
 
 
+def _weather_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+    return materialize(
+        spark, job_dir(spark, tables_dir, "weather_hourly"), [table_path(tables_dir, "weather_obs")],
+        lambda: SW.ingest_weather(Tables(spark, tables_dir).weather_obs).withColumn("month", F.date_format("ts", "yyyy-MM")),
+        WEATHER_SCHEMA, ["month"], force).drop("month")
+
+
 def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SW.ingest_weather(Tables(spark, tables_dir).weather_obs)
+    """The stored hourly observed weather, rebuilt when missing or out of date."""
+    return _weather_table(spark, tables_dir)
 
 
 def ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the hourly observed weather partitioned by month and return it."""
-    path = job_dir(spark, tables_dir, "weather_hourly")
-    write_parquet(weather(spark, tables_dir).withColumn("month", F.date_format("ts", "yyyy-MM")), path, ["month"])
-    return spark.read.schema(WEATHER_SCHEMA).parquet(path).drop("month")
+    """Rebuild the hourly observed weather table partitioned by month and return it."""
+    return _weather_table(spark, tables_dir, force=True)
 
 
 def impute_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

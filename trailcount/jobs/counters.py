@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from trailcount.catalog import Tables
 from trailcount.plans import counts as C
 from trailcount.sources import counters as S
-from trailcount.storage import job_dir, write_parquet
+from trailcount.catalog import table_path
+from trailcount.storage import job_dir, materialize
 
 READINGS_SCHEMA = "site string, source_file string, line_no int, ts timestamp_ntz, channel string, reading double, month string"
 CLEAN_SCHEMA = "site string, ts timestamp_ntz, in_count double, out_count double, total double, month string"
@@ -18,17 +19,55 @@ SERIES_SCHEMA = ("site string, sensor string, direction string, source_file stri
                  "value double, month string")
 
 
+def _inputs(tables_dir: str, *names: str) -> list[str]:
+    return [table_path(tables_dir, n) for n in names]
+
+
+def _by_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("month", F.date_format("ts", "yyyy-MM"))
+
+
+def _readings_table(spark: SparkSession, tables_dir: str, force: bool = False,
+                    rejected: Observation | None = None) -> DataFrame:
+    return materialize(
+        spark, job_dir(spark, tables_dir, "readings"), _inputs(tables_dir, "counter_rows"),
+        lambda: _by_month(S.ingest_counter_exports(Tables(spark, tables_dir).counter_rows, rejected)),
+        READINGS_SCHEMA, ["site", "month"], force).drop("month")
+
+
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed readings (lazy, not written)."""
-    return S.ingest_counter_exports(Tables(spark, tables_dir).counter_rows)
+    """The stored readings table, built by the ingest job when missing or out of date."""
+    return _readings_table(spark, tables_dir)
+
+
+def _series_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+    def build():
+        t = Tables(spark, tables_dir)
+        return _by_month(C.sensor_series(readings(spark, tables_dir), t.channels, t.devices))
+    return materialize(spark, job_dir(spark, tables_dir, "sensor_series"),
+                       _inputs(tables_dir, "counter_rows", "channels", "devices"), build, SERIES_SCHEMA,
+                       ["site", "month"], force).drop("month")
 
 
 def series(spark: SparkSession, tables_dir: str, start: dt.datetime | None = C.DEFAULT_START) -> DataFrame:
+    """Cleaned per-sensor series; the stored side table of the cleaning job for the default start."""
+    if start == C.DEFAULT_START:
+        return _series_table(spark, tables_dir)
     t = Tables(spark, tables_dir)
     return C.sensor_series(readings(spark, tables_dir), t.channels, t.devices, start)
 
 
+def _clean_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+    return materialize(spark, job_dir(spark, tables_dir, "clean_counts"),
+                       _inputs(tables_dir, "counter_rows", "channels", "devices"),
+                       lambda: _by_month(C.site_totals(series(spark, tables_dir))), CLEAN_SCHEMA,
+                       ["site", "month"], force)
+
+
 def clean(spark: SparkSession, tables_dir: str, start: dt.datetime | None = C.DEFAULT_START) -> DataFrame:
+    """Clean hourly counts; the stored table of the cleaning job for the default start."""
+    if start == C.DEFAULT_START:
+        return _clean_table(spark, tables_dir).drop("month")
     return C.site_totals(series(spark, tables_dir, start))
 
 
@@ -37,18 +76,16 @@ def parse_counter_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_counter_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the readings table partitioned by site and month (replacing it) and return it.
+    """Rebuild the readings table partitioned by site and month (replacing it) and return it.
 
-    The number of rejected time cells is logged and kept as the table's
-    ``_rejected`` side file.
+    The number of rejected time cells is written beside the table as ``readings_rejected``.
     """
     rejected = Observation("counter_time_rejects")
-    out = S.ingest_counter_exports(Tables(spark, tables_dir).counter_rows, rejected)
-    path = job_dir(spark, tables_dir, "readings")
-    write_parquet(out.withColumn("month", F.date_format("ts", "yyyy-MM")), path, ["site", "month"])
+    out = _readings_table(spark, tables_dir, force=True, rejected=rejected)
     n = rejected.get.get("rejected_time_cells", 0)
-    spark.createDataFrame([(int(n),)], "rejected_time_cells long").coalesce(1).write.mode("overwrite").json(path + "_rejected")
-    return spark.read.schema(READINGS_SCHEMA).parquet(path).drop("month")
+    path = job_dir(spark, tables_dir, "readings_rejected")
+    spark.createDataFrame([(int(n),)], "rejected_time_cells long").coalesce(1).write.mode("overwrite").json(path)
+    return out
 
 
 def canonical_channel_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,19 +107,15 @@ def stitch_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_counts(spark: SparkSession, tables_dir: str, start: dt.datetime | None = C.DEFAULT_START) -> DataFrame:
-    """Write the per-sensor series (side table) and the clean counts, both by site and month; return the counts."""
-    s = series(spark, tables_dir, start)
-    series_path = job_dir(spark, tables_dir, "sensor_series")
-    write_parquet(s.withColumn("month", F.date_format("ts", "yyyy-MM")), series_path, ["site", "month"])
-    stored = spark.read.schema(SERIES_SCHEMA).parquet(series_path).drop("month")
-    path = job_dir(spark, tables_dir, "clean_counts")
-    write_parquet(C.site_totals(stored).withColumn("month", F.date_format("ts", "yyyy-MM")), path, ["site", "month"])
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).drop("month")
+    """Rebuild the per-sensor series (side table) and the clean counts, both by site and month; return the counts."""
+    if start != C.DEFAULT_START:
+        return clean(spark, tables_dir, start)
+    _series_table(spark, tables_dir, force=True)
+    return _clean_table(spark, tables_dir, force=True).drop("month")
 
 
 def region_traffic_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = series(spark, tables_dir)
-    return C.region_traffic_targets(s, C.site_totals(s), Tables(spark, tables_dir).sensors)
+    return C.region_traffic_targets(series(spark, tables_dir), clean(spark, tables_dir), Tables(spark, tables_dir).sensors)
 
 
 def counter_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

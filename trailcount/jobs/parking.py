@@ -7,22 +7,30 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from trailcount.catalog import Tables
 from trailcount.plans import parking as P
 from trailcount.sources import parking as SP
-from trailcount.storage import job_dir, write_parquet
+from trailcount.catalog import table_path
+from trailcount.storage import job_dir, materialize, write_parquet
+
+
+def _history_table(spark: SparkSession, tables_dir: str, force: bool = False,
+                   invalid: Observation | None = None) -> DataFrame:
+    return materialize(spark, job_dir(spark, tables_dir, "parking_history"), [table_path(tables_dir, "lot_history")],
+                       lambda: SP.ingest_parking_history(Tables(spark, tables_dir).lot_history, invalid),
+                       P.HISTORY_SCHEMA, ["lot"], force).select("lot", "ts", "occupancy", "rate", "capacity")
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SP.ingest_parking_history(Tables(spark, tables_dir).lot_history)
+    """The stored aligned parking history, rebuilt when missing or out of date."""
+    return _history_table(spark, tables_dir)
 
 
 def ingest_parking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the aligned history partitioned by lot and return it; invalid bodies are counted."""
+    """Rebuild the aligned history partitioned by lot and return it; invalid bodies are counted beside it."""
     invalid = Observation("invalid_history_bodies")
-    out = SP.ingest_parking_history(Tables(spark, tables_dir).lot_history, invalid)
-    path = job_dir(spark, tables_dir, "parking_history")
-    write_parquet(out, path, ["lot"])
+    out = _history_table(spark, tables_dir, force=True, invalid=invalid)
     n = invalid.get.get("invalid_bodies", 0)
-    spark.createDataFrame([(int(n),)], "invalid_bodies long").coalesce(1).write.mode("overwrite").json(path + "_invalid")
-    return spark.read.schema(P.HISTORY_SCHEMA).parquet(path).select("lot", "ts", "occupancy", "rate", "capacity")
+    path = job_dir(spark, tables_dir, "parking_history_invalid")
+    spark.createDataFrame([(int(n),)], "invalid_bodies long").coalesce(1).write.mode("overwrite").json(path)
+    return out
 
 
 def ingest_occupancy_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,3 +50,52 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared folder."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def delete_own_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this package created in the same run (staging folders only)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """A fingerprint of input tables from file-system metadata (size, file count, modification time)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        summary = fs.getContentSummary(p)
+        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.text(path).collect()
+    return rows[0][0] if rows else None
+
+
+def materialize(spark: SparkSession, path: str, inputs: list[str], build, schema: str,
+                partition_by: list[str] | None = None, force: bool = False) -> DataFrame:
+    """The table at ``path``, (re)built by ``build()`` when absent, forced, or older than ``inputs``.
+
+    The fingerprint of the inputs is stored beside the table; a table built from
+    other input versions is rebuilt (replacing it) instead of being read.
+    """
+    version = input_version(spark, inputs)
+    marker = path + "_version"
+    fresh = (not force and path_exists(spark, path + "/_SUCCESS") and _read_text(spark, marker) == version)
+    if not fresh:
+        write_parquet(build(), path, partition_by)
+        spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(marker)
+    return spark.read.schema(schema).parquet(path)
