@@ -35,6 +35,7 @@ FEATURE_SCHEMA = "site string, ts timestamp_ntz, " + ", ".join(
 STATS_SCHEMA = "site string, feature string, mean double, sd double"
 TARGET_SCHEMA = "site string, ts timestamp_ntz, target string, label double"
 SPLIT_SCHEMA = "site string, ts timestamp_ntz, split string"
+FORECAST_SCHEMA = "site string, ts timestamp_ntz, target string, prediction long, run_id string"
 
 
 def _inputs(tables_dir: str) -> list[str]:
@@ -264,7 +265,7 @@ def score_forecast(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_R
     path = job_dir(spark, tables_dir, "forecasts", f"run_id={run_id}", f"as_of={as_of:%Y-%m-%d}")
     write_parquet(scored, path)
     inference.unpersist()
-    return spark.read.schema("site string, ts timestamp_ntz, target string, prediction long, run_id string").parquet(path)
+    return spark.read.schema(FORECAST_SCHEMA).parquet(path)
 
 
 def pivot_forecast(spark, tables_dir, run_id: str = DEFAULT_RUN, as_of: dt.datetime | None = None):
