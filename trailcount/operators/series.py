@@ -25,7 +25,7 @@ def _running(keys, order, descending=False):
     return _window(keys, order, descending).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def repair_clock_gap(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ts", "line_no"),
+def repair_clock_gap(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ts", "line_no", "source_file"),
                      ts: str = "ts", value: str = "reading") -> DataFrame:
     """Repair the spring clock-change gap of each series.
 
