@@ -24,10 +24,14 @@ def typed_weather(weather_obs: DataFrame) -> DataFrame:
 
 
 def latest_per_hour(typed: DataFrame, order: list[Column]) -> DataFrame:
-    """One row per (station_id, ts): the greatest by ``order`` (a keyed aggregation, no sort)."""
+    """One row per (station_id, ts): the greatest by ``order`` (a keyed aggregation, no sort).
+
+    Rows equal in ``order`` are told apart by their values, greatest first (NULL
+    lowest), so the choice does not depend on row order.
+    """
     values = F.struct(*[F.col(c) for c in ["temperature", "humidity", "wind_speed", "condition"]])
     return (typed.groupBy("station_id", "ts")
-            .agg(F.max_by(values, F.struct(*order)).alias("v"))
+            .agg(F.max_by(values, F.struct(*order, values)).alias("v"))
             .select("station_id", "ts", "v.*"))
 
 

@@ -65,11 +65,28 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+_CODE_VERSION: list[str] = []
+
+
+def code_version() -> str:
+    """A fingerprint of this package's source, so stored results of older code are rebuilt."""
+    if not _CODE_VERSION:
+        digest = hashlib.sha1()
+        package = os.path.dirname(os.path.abspath(__file__))
+        for folder, _, files in sorted(os.walk(package)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    with open(os.path.join(folder, name), "rb") as f:
+                        digest.update(f.read())
+        _CODE_VERSION.append(digest.hexdigest())
+    return _CODE_VERSION[0]
+
+
 def input_version(spark: SparkSession, paths: list[str]) -> str:
-    """A fingerprint of input tables from file-system metadata (size, file count, modification time)."""
+    """A fingerprint of input tables (size, file count, modification time) and of the code."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    parts = [code_version()]
     for path in paths:
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(conf)
