@@ -1,0 +1,39 @@
+"""Report, query-page and board jobs against independent SQL statements of their results."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same, duck
+from trailcount.jobs import board, counters, reports
+from trailcount.plans import reports_sql as Q
+
+CASES = [
+    (reports, "resample_totals", Q.RESAMPLE_TOTALS_SQL),
+    (reports, "monthly_profile", Q.MONTHLY_PROFILE_SQL),
+    (reports, "yearly_growth", Q.YEARLY_GROWTH_SQL),
+    (reports, "seasonal_decompose", Q.SEASONAL_DECOMPOSE_SQL),
+    (reports, "sensor_correlation", Q.SENSOR_CORRELATION_SQL),
+    (reports, "detection_counts", Q.DETECTION_COUNTS_SQL),
+    (reports, "activity_counts", Q.ACTIVITY_COUNTS_SQL),
+    (reports, "location_totals", Q.LOCATION_TOTALS_SQL),
+    (reports, "profile_columns", Q.PROFILE_COLUMNS_SQL),
+    (reports, "running_occupancy", Q.RUNNING_OCCUPANCY_SQL),
+    (reports, "regularize_grid", Q.REGULARIZE_GRID_SQL),
+    (reports, "latest_counts", Q.LATEST_COUNTS_SQL),
+    (reports, "future_grid", Q.FUTURE_GRID_SQL),
+    (reports, "query_date_range", Q.QUERY_DATE_RANGE_SQL),
+    (reports, "query_month", Q.QUERY_MONTH_SQL),
+    (reports, "query_season", Q.QUERY_SEASON_SQL),
+    (counters, "pivot_direction", Q.PIVOT_DIRECTION_SQL),
+    (counters, "sensor_monthly_availability", Q.SENSOR_MONTHLY_AVAILABILITY_SQL),
+    (counters, "stable_sensor_panel", Q.STABLE_SENSOR_PANEL_SQL),
+    (board, "traffic_board", Q.TRAFFIC_BOARD_SQL),
+    (board, "horizon_peak", Q.HORIZON_PEAK_SQL),
+    (board, "forecast_day_view", Q.FORECAST_DAY_VIEW_SQL),
+]
+
+
+@pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
+def test_matches_sql(spark, sf001, module, name, sql):
+    assert_same(getattr(module, name)(spark, sf001), duck(sf001), sql)
