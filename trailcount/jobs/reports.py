@@ -107,3 +107,27 @@ def query_dataset(spark: SparkSession, tables_dir: str, dataset: str = "counts",
         "parking": (JP.history(spark, tables_dir).withColumn("ts", F.col("ts")), "ts"),
     }
     return Q.query_dataset(datasets, dataset, **filters)
+
+
+def forecast_per_series(spark, tables_dir, h: int = 336):
+    from trailcount.plans.forecasting import forecast_per_series as fps
+    return fps(JK.series(spark, tables_dir), h)
+
+
+def seasonal_ar_forecast(spark, tables_dir):
+    from trailcount.plans.forecasting import seasonal_ar_forecast as sar
+    return sar(resample_totals(spark, tables_dir, "month"))
+
+
+def sensor_effects_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather and calendar effects on hourly two-way sensor traffic with a shrunken intercept per sensor."""
+    from trailcount.plans.counts import pivot_direction
+    from trailcount.plans.forecasting import EFFECT_FEATURES, sensor_effects_model as sem
+    per_sensor = pivot_direction(JK.series(spark, tables_dir)).select(
+        "site", "sensor", "ts", (F.col("in_count") + F.col("out_count")).alias("traffic"))
+    cal = JC.calendar_hourly(spark, tables_dir).select("site", "ts", "weekend")
+    cov = JC.align_hourly_sources(spark, tables_dir).select(
+        "site", "ts", "temperature", "humidity", "wind_speed", "public_holiday", "school_holiday", "centre_open")
+    rows = per_sensor.join(cov, ["site", "ts"]).join(cal, ["site", "ts"])
+    rows = rows.select("site", "sensor", "traffic", *[F.col(c).cast("double").alias(c) for c in EFFECT_FEATURES])
+    return sem(rows.dropna())
