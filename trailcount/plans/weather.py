@@ -112,8 +112,9 @@ def nearest_stations(sensors: DataFrame, stations: DataFrame, k: int = 3,
             d_lon = F.least(F.col("lon") - (j0 - 1) * size, (j0 + 2) * size - F.col("lon"),
                             180 - F.col("lon"), F.col("lon") + 180)
             lat_km = F.radians(d_lat) * 6371.0
-            lon_km = F.when(d_lon < 90, F.asin(F.sin(F.radians(d_lon)) * F.cos(F.radians(F.col("lat")))) * 6371.0)
-            radius = F.least(lat_km, F.coalesce(lon_km, lat_km))
+            # nearest point at least d_lon away in longitude; beyond 90 degrees it lies over the pole
+            lon_km = F.asin(F.sin(F.radians(F.least(d_lon, F.lit(90.0)))) * F.cos(F.radians(F.col("lat")))) * 6371.0
+            radius = F.least(lat_km, lon_km)
         ranked = (pairs.withColumn("distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon")))
                   .withColumn("_radius", radius)
                   .withColumn("rank", F.row_number().over(
