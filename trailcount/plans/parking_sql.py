@@ -121,3 +121,12 @@ SELECT lot, polled_at, local, time_bucket(INTERVAL 15 MINUTE, local) AS quarter,
        CAST(CAST(local AS DATE) AS TIMESTAMP) AS midnight
 FROM (SELECT DISTINCT lot, polled_at, timezone('Europe/Berlin', polled_at) AS local FROM lot_polls)
 """
+
+STREAM_OCCUPANCY_SQL = """
+WITH snapshots AS (""" + INGEST_OCCUPANCY_SNAPSHOTS_SQL + """)
+SELECT lot, time_bucket(INTERVAL 15 MINUTE, polled_at) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, polled_at) + INTERVAL 15 MINUTE AS window_end,
+       polled_at, site, occupancy, capacity, rate, availability, status
+FROM snapshots
+QUALIFY row_number() OVER (PARTITION BY lot, time_bucket(INTERVAL 15 MINUTE, polled_at) ORDER BY polled_at DESC) = 1
+"""

@@ -209,3 +209,7 @@ SELECT ts, relative AS value,
 FROM board
 WHERE site = (SELECT min(site) FROM board) AND area = 'site' AND CAST(ts AS DATE) = DATE '2024-01-08'
 """
+
+STREAM_DETECTION_COUNTS_SQL = "WITH " + _DETECTIONS + """
+SELECT location_id, day, count(DISTINCT detection_id) AS n FROM d GROUP BY location_id, day
+"""
