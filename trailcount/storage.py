@@ -115,4 +115,14 @@ def materialize(spark: SparkSession, path: str, inputs: list[str], build, schema
     if not fresh:
         write_parquet(build(), path, partition_by)
         spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(marker)
-    return spark.read.schema(schema).parquet(path)
+    return read_ordered(spark, path, schema)
+
+
+def schema_names(schema: str) -> list[str]:
+    return [c.strip().split(" ")[0] for c in schema.split(",")]
+
+
+def read_ordered(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a stored table with its declared schema, columns in declared order
+    (partition columns otherwise come last)."""
+    return spark.read.schema(schema).parquet(path).select(*schema_names(schema))
