@@ -181,3 +181,34 @@ def test_nearest_stations_equals_brute_force(spark, seed):
         for r, (_, sid) in enumerate(cands[:3], 1):
             want[(site, r)] = sid
     assert got == want
+
+
+def test_table_round_trip(spark, tmp_path):
+    from trailcount.sources.io import read_table, write_table
+    df = spark.createDataFrame([("Fußgänger", 1.5, T(2024, 3, 31, 2)), ("b", None, None)], "name string, v double, ts timestamp_ntz")
+    for fmt in ["csv", "parquet"]:
+        write_table(df, str(tmp_path), "t", fmt)
+        back = read_table(spark, str(tmp_path), "t", fmt, schema="name string, v double, ts timestamp_ntz", header="true")
+        assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    with pytest.raises(ValueError):
+        read_table(spark, str(tmp_path), "t", "xlsx")
+
+
+def test_registry_round_trip(spark, sf0001):
+    from trailcount.catalog import Tables
+    t = Tables(spark, sf0001)
+    flat = C.flatten_registry(t.channels, t.devices, t.sensors)
+    back = C.registry_from_flat(flat).select("site", "channel")
+    live = (t.channels.where("NOT dropped").join(t.devices.where("sensor IS NOT NULL"), ["site", "device"], "left_semi")
+            .select("site", "channel").distinct())
+    assert sorted(back.collect()) == sorted(live.collect())
+
+
+def test_display_rate(spark):
+    from trailcount.functions.codes import display_rate, rate_label, status_colour
+    df = spark.createDataFrame([(x,) for x in [1.0, 59.994, 60.0, 80.0, 120.0, None]], "r double")
+    out = df.select(display_rate(F.col("r")).alias("d"), rate_label(F.col("r")).alias("l"),
+                    status_colour(F.col("r")).alias("c")).collect()
+    assert [r.d for r in out] == [5.0, 59.994, 60.0, 80.0, 100.0, None]
+    assert [r.l for r in out] == ["1.00", "59.99", "60.00", "80.00", "120.00", "N/A"]
+    assert [r.c for r in out] == ["green", "green", "yellow", "red", "red", "green"]

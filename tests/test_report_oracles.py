@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck
-from trailcount.jobs import board, counters, reports
+from trailcount.jobs import board, calendar, counters, models, reports
 from trailcount.plans import reports_sql as Q
 
 CASES = [
@@ -37,3 +37,20 @@ CASES = [
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql(spark, sf001, module, name, sql):
     assert_same(getattr(module, name)(spark, sf001), duck(sf001), sql)
+
+
+
+
+ALIGNED_CASES = [
+    (calendar, "align_hourly_sources", Q.ALIGN_HOURLY_SOURCES_SQL),
+    (models, "trim_leading_nulls", Q.TRIM_LEADING_NULLS_SQL),
+    (models, "one_hot_encode", Q.ONE_HOT_ENCODE_SQL),
+    (models, "cyclic_encode", Q.CYCLIC_ENCODE_SQL),
+    (models, "standardize_features", Q.STANDARDIZE_FEATURES_SQL),
+    (reports, "region_covariates", Q.REGION_COVARIATES_SQL),
+]
+
+
+@pytest.mark.parametrize("module,name,sql", ALIGNED_CASES, ids=[c[1] for c in ALIGNED_CASES])
+def test_aligned_matches_sql(spark, sf001, module, name, sql):
+    assert_same(getattr(module, name)(spark, sf001), duck(sf001), sql)

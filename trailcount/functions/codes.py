@@ -34,3 +34,18 @@ def traffic_band(relative: Column) -> Column:
 def occupancy_status(rate: Column) -> Column:
     """Rate in percent: 80 and above high, 60 and above moderate, otherwise low."""
     return F.when(rate >= 80, "high").when(rate >= 60, "moderate").otherwise("low")
+
+
+def status_colour(rate: Column) -> Column:
+    """Map colour of a lot: red from 80 %, yellow from 60 %, otherwise green."""
+    return F.when(rate >= 80, "red").when(rate >= 60, "yellow").otherwise("green")
+
+
+def display_rate(rate: Column) -> Column:
+    """Rate shown on the map: clamped to [5, 100]; a missing rate stays missing."""
+    return F.when(rate.isNotNull(), F.least(F.greatest(rate, F.lit(5.0)), F.lit(100.0)))
+
+
+def rate_label(rate: Column) -> Column:
+    """Rate as text with two decimals, or 'N/A' when missing."""
+    return F.when(rate.isNull(), F.lit("N/A")).otherwise(F.format_string("%.2f", rate))

@@ -27,14 +27,14 @@ HOURLY_SCHEMA = ("site string, ts timestamp_ntz, day date, weekday string, weeke
                  "foliage boolean")
 
 
-def _calendar_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+def _calendar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, job_dir(spark, tables_dir, "calendar_daily"), [table_path(tables_dir, "centre_days")],
-                       lambda: K.clean_calendar(Tables(spark, tables_dir).centre_days), DAILY_SCHEMA, None, force)
+                       lambda: K.clean_calendar(Tables(spark, tables_dir).centre_days), DAILY_SCHEMA)
 
 
-def _hourly_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+def _hourly_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, job_dir(spark, tables_dir, "calendar_hourly"), [table_path(tables_dir, "centre_days")],
-                       lambda: K.calendar_hourly(calendar(spark, tables_dir)), HOURLY_SCHEMA, None, force)
+                       lambda: K.calendar_hourly(calendar(spark, tables_dir)), HOURLY_SCHEMA)
 
 
 def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +43,9 @@ def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the daily calendar and its hourly expansion; return the daily table."""
-    daily = _calendar_table(spark, tables_dir, force=True)
-    _hourly_table(spark, tables_dir, force=True)
+    """Build (for the current inputs) the daily calendar and its hourly expansion; return the daily table."""
+    daily = _calendar_table(spark, tables_dir)
+    _hourly_table(spark, tables_dir)
     return daily
 
 
@@ -61,11 +61,11 @@ def nearest_holiday_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.nearest_holiday_distance(calendar(spark, tables_dir))
 
 
-def _weather_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+def _weather_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(
         spark, job_dir(spark, tables_dir, "weather_hourly"), [table_path(tables_dir, "weather_obs")],
         lambda: SW.ingest_weather(Tables(spark, tables_dir).weather_obs).withColumn("month", F.date_format("ts", "yyyy-MM")),
-        WEATHER_SCHEMA, ["month"], force).drop("month")
+        WEATHER_SCHEMA, ["month"]).drop("month")
 
 
 def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the hourly observed weather table partitioned by month and return it."""
-    return _weather_table(spark, tables_dir, force=True)
+    """Build (for the current input) the hourly observed weather table partitioned by month and return it."""
+    return _weather_table(spark, tables_dir)
 
 
 def impute_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

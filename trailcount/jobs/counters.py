@@ -11,7 +11,7 @@ from trailcount.catalog import Tables
 from trailcount.plans import counts as C
 from trailcount.sources import counters as S
 from trailcount.catalog import table_path
-from trailcount.storage import job_dir, materialize
+from trailcount.storage import job_dir, materialize, version_folder
 
 READINGS_SCHEMA = "site string, source_file string, line_no int, ts timestamp_ntz, channel string, reading double, month string"
 CLEAN_SCHEMA = "site string, ts timestamp_ntz, in_count double, out_count double, total double, month string"
@@ -27,12 +27,18 @@ def _by_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.date_format("ts", "yyyy-MM"))
 
 
-def _readings_table(spark: SparkSession, tables_dir: str, force: bool = False,
-                    rejected: Observation | None = None) -> DataFrame:
+def _readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rejected = Observation("counter_time_rejects")
+
+    def record(folder: str) -> None:
+        n = rejected.get.get("rejected_time_cells", 0)
+        spark.createDataFrame([(int(n),)], "rejected_time_cells long").coalesce(1).write.mode("overwrite") \
+            .json(folder.replace("/readings/", "/readings_rejected/"))
+
     return materialize(
         spark, job_dir(spark, tables_dir, "readings"), _inputs(tables_dir, "counter_rows"),
         lambda: _by_month(S.ingest_counter_exports(Tables(spark, tables_dir).counter_rows, rejected)),
-        READINGS_SCHEMA, ["site", "month"], force).drop("month")
+        READINGS_SCHEMA, ["site", "month"], record).drop("month")
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,13 +46,13 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _readings_table(spark, tables_dir)
 
 
-def _series_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+def _series_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build():
         t = Tables(spark, tables_dir)
         return _by_month(C.sensor_series(readings(spark, tables_dir), t.channels, t.devices))
     return materialize(spark, job_dir(spark, tables_dir, "sensor_series"),
                        _inputs(tables_dir, "counter_rows", "channels", "devices"), build, SERIES_SCHEMA,
-                       ["site", "month"], force).drop("month")
+                       ["site", "month"]).drop("month")
 
 
 def series(spark: SparkSession, tables_dir: str, start: dt.datetime | None = C.DEFAULT_START) -> DataFrame:
@@ -57,11 +63,11 @@ def series(spark: SparkSession, tables_dir: str, start: dt.datetime | None = C.D
     return C.sensor_series(readings(spark, tables_dir), t.channels, t.devices, start)
 
 
-def _clean_table(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+def _clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, job_dir(spark, tables_dir, "clean_counts"),
                        _inputs(tables_dir, "counter_rows", "channels", "devices"),
                        lambda: _by_month(C.site_totals(series(spark, tables_dir))), CLEAN_SCHEMA,
-                       ["site", "month"], force)
+                       ["site", "month"])
 
 
 def clean(spark: SparkSession, tables_dir: str, start: dt.datetime | None = C.DEFAULT_START) -> DataFrame:
@@ -76,16 +82,17 @@ def parse_counter_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_counter_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the readings table partitioned by site and month (replacing it) and return it.
+    """The readings table partitioned by site and month, built once per input version.
 
-    The number of rejected time cells is written beside the table as ``readings_rejected``.
+    The number of rejected time cells is written beside it under ``readings_rejected``.
     """
-    rejected = Observation("counter_time_rejects")
-    out = _readings_table(spark, tables_dir, force=True, rejected=rejected)
-    n = rejected.get.get("rejected_time_cells", 0)
-    path = job_dir(spark, tables_dir, "readings_rejected")
-    spark.createDataFrame([(int(n),)], "rejected_time_cells long").coalesce(1).write.mode("overwrite").json(path)
-    return out
+    return _readings_table(spark, tables_dir)
+
+
+def rejected_time_cells(spark: SparkSession, tables_dir: str) -> int:
+    _readings_table(spark, tables_dir)
+    folder = version_folder(spark, job_dir(spark, tables_dir, "readings"), _inputs(tables_dir, "counter_rows"))
+    return int(spark.read.json(folder.replace("/readings/", "/readings_rejected/")).first()[0])
 
 
 def canonical_channel_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,11 +114,12 @@ def stitch_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_counts(spark: SparkSession, tables_dir: str, start: dt.datetime | None = C.DEFAULT_START) -> DataFrame:
-    """Rebuild the per-sensor series (side table) and the clean counts, both by site and month; return the counts."""
+    """The per-sensor series (side table) and the clean counts, both by site and month, built once per
+    input version; returns the counts."""
     if start != C.DEFAULT_START:
         return clean(spark, tables_dir, start)
-    _series_table(spark, tables_dir, force=True)
-    return _clean_table(spark, tables_dir, force=True).drop("month")
+    _series_table(spark, tables_dir)
+    return _clean_table(spark, tables_dir).drop("month")
 
 
 def region_traffic_targets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,8 +50,8 @@ def site_zscores(spark: SparkSession, tables_dir: str, weather: DataFrame | None
 
 
 def _feature_tables(spark: SparkSession, tables_dir: str, train_start: dt.datetime = TRAIN_START,
-                    train_end: dt.datetime = TRAIN_END, force: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(scaled feature rows, statistics), stored and rebuilt when missing, forced or out of date."""
+                    train_end: dt.datetime = TRAIN_END) -> tuple[DataFrame, DataFrame]:
+    """(scaled feature rows, statistics), stored once per input version."""
     base = job_dir(spark, tables_dir, "features")
     if (train_start, train_end) != (TRAIN_START, TRAIN_END):
         base = job_dir(spark, tables_dir, "features", f"{train_start:%Y%m%d%H}-{train_end:%Y%m%d%H}")
@@ -59,17 +59,17 @@ def _feature_tables(spark: SparkSession, tables_dir: str, train_start: dt.dateti
     raw = materialize(spark, base + "/unscaled", inputs, lambda: FT.training_rows(
         JC.align_hourly_sources(spark, tables_dir), JC.nearest_holiday_distance(spark, tables_dir),
         site_zscores(spark, tables_dir), JC.calendar_hourly(spark, tables_dir), train_start, train_end),
-        FEATURE_SCHEMA, None, force)
+        FEATURE_SCHEMA)
     stats = materialize(spark, base + "/stats", inputs,
-                        lambda: FT.fit_standardizer(raw, ["site"], FT.STANDARDIZED), STATS_SCHEMA, None, force)
-    rows = materialize(spark, base + "/rows", inputs, lambda: FT.scale_rows(raw, stats), FEATURE_SCHEMA, None, force)
+                        lambda: FT.fit_standardizer(raw, ["site"], FT.STANDARDIZED), STATS_SCHEMA)
+    rows = materialize(spark, base + "/rows", inputs, lambda: FT.scale_rows(raw, stats), FEATURE_SCHEMA)
     return rows, stats
 
 
 def training_features(spark: SparkSession, tables_dir: str, train_start: dt.datetime = TRAIN_START,
                       train_end: dt.datetime = TRAIN_END) -> DataFrame:
-    """Rebuild the training feature table with its scaling statistics stored beside it; return the rows."""
-    return _feature_tables(spark, tables_dir, train_start, train_end, force=True)[0]
+    """The training feature table with its scaling statistics stored beside it; return the rows."""
+    return _feature_tables(spark, tables_dir, train_start, train_end)[0]
 
 
 def features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def standardize_features(spark: SparkSession, tables_dir: str, train_start: dt.d
     path = job_dir(spark, tables_dir, "weather_scaling")
     stats = materialize(spark, path, _inputs(tables_dir),
                         lambda: FT.fit_standardizer(rows.where((F.col("ts") >= lo) & (F.col("ts") <= hi)), ["site"], cols),
-                        STATS_SCHEMA, None, True)
+                        STATS_SCHEMA)
     return FT.apply_standardizer(rows, stats, ["site"], cols, suffix="_std").select(
         "site", "ts", *[f"{c}_std" for c in cols])
 
@@ -137,7 +137,7 @@ def fit_preprocessor(spark: SparkSession, tables_dir: str) -> DataFrame:
     splits = FT.split_train_test(features(spark, tables_dir).select("site", "ts"))
     path = job_dir(spark, tables_dir, "sequence_preprocessor")
     return materialize(spark, path, _inputs(tables_dir), lambda: FT.fit_preprocessor(rows, splits),
-                       "site string, feature string, kind string, mean double, sd double", None, True)
+                       "site string, feature string, kind string, mean double, sd double")
 
 
 def run_dir(spark: SparkSession, tables_dir: str, run_id: str) -> str:

@@ -11,26 +11,27 @@ from trailcount.catalog import table_path
 from trailcount.storage import job_dir, materialize, write_parquet
 
 
-def _history_table(spark: SparkSession, tables_dir: str, force: bool = False,
-                   invalid: Observation | None = None) -> DataFrame:
+def _history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    invalid = Observation("invalid_history_bodies")
+
+    def record(folder: str) -> None:
+        n = invalid.get.get("invalid_bodies", 0)
+        spark.createDataFrame([(int(n),)], "invalid_bodies long").coalesce(1).write.mode("overwrite") \
+            .json(folder.replace("/parking_history/", "/parking_history_invalid/"))
+
     return materialize(spark, job_dir(spark, tables_dir, "parking_history"), [table_path(tables_dir, "lot_history")],
                        lambda: SP.ingest_parking_history(Tables(spark, tables_dir).lot_history, invalid),
-                       P.HISTORY_SCHEMA, ["lot"], force).select("lot", "ts", "occupancy", "rate", "capacity")
+                       P.HISTORY_SCHEMA, ["lot"], record).select("lot", "ts", "occupancy", "rate", "capacity")
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored aligned parking history, rebuilt when missing or out of date."""
+    """The stored aligned parking history, built once per input version."""
     return _history_table(spark, tables_dir)
 
 
 def ingest_parking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the aligned history partitioned by lot and return it; invalid bodies are counted beside it."""
-    invalid = Observation("invalid_history_bodies")
-    out = _history_table(spark, tables_dir, force=True, invalid=invalid)
-    n = invalid.get.get("invalid_bodies", 0)
-    path = job_dir(spark, tables_dir, "parking_history_invalid")
-    spark.createDataFrame([(int(n),)], "invalid_bodies long").coalesce(1).write.mode("overwrite").json(path)
-    return out
+    """The aligned history partitioned by lot; the count of invalid bodies is written beside it."""
+    return _history_table(spark, tables_dir)
 
 
 def ingest_occupancy_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,8 +131,11 @@ def _imputed(col: str) -> str:
            ELSE last_value({col} IGNORE NULLS) OVER up END, 2) END AS {col}"""
 
 
-IMPUTE_WEATHER_SQL = "WITH " + _WEATHER + """,
+_IMPUTE_NUMBERED = """
 numbered AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts) AS pos FROM weather)
+"""
+
+_IMPUTE_SELECT = """
 SELECT station_id, ts,""" + ",".join(_imputed(c) for c in ["temperature", "humidity", "wind_speed"]) + """,
        last_value(condition IGNORE NULLS) OVER up AS condition
 FROM numbered
@@ -141,6 +144,32 @@ WINDOW s AS (PARTITION BY station_id),
        down AS (PARTITION BY station_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
 """
 
+IMPUTE_WEATHER_SQL = "WITH " + _WEATHER + "," + _IMPUTE_NUMBERED + _IMPUTE_SELECT
+
+# Observed and forecast hours merged: newest issue first, then the observed row, then the later hour.
+_OUTLOOK = r"""
+typed AS (
+  SELECT station_id, timezone('Europe/Berlin', obs_time) AS ts, issued_at, kind = 'observed' AS observed, obs_time,
+         CASE WHEN isnan(temp) THEN NULL ELSE temp END AS temperature,
+         CASE WHEN isnan(rhum) THEN NULL ELSE rhum END AS humidity,
+         CASE WHEN isnan(wspd) THEN NULL ELSE wspd END AS wind_speed,
+         CASE WHEN coco IN (1, 2) THEN 1 WHEN coco IN (3, 4, 5) THEN 2
+              WHEN coco IN (7, 8, 9, 17, 18, 19) THEN 3 WHEN coco IN (14, 15, 16, 21, 22) THEN 4
+              WHEN coco IN (6, 10, 11, 12, 13, 20) THEN 5 WHEN coco IN (23, 24, 25, 26, 27) THEN 6 END AS condition
+  FROM weather_obs),
+weather AS (
+  SELECT station_id, ts, temperature, humidity, wind_speed, condition FROM typed
+  QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY issued_at DESC, observed DESC, obs_time DESC,
+    temperature DESC NULLS LAST, humidity DESC NULLS LAST, wind_speed DESC NULLS LAST, condition DESC NULLS LAST) = 1)
+"""
+
+STREAM_WEATHER_SQL = "WITH " + _OUTLOOK + "," + _IMPUTE_NUMBERED + ", imputed AS (" + _IMPUTE_SELECT + """)
+SELECT *, coalesce(temperature > lag(temperature) OVER w AND temperature > lead(temperature) OVER w, false) AS peak,
+       coalesce(temperature > lag(temperature) OVER w AND temperature > lead(temperature) OVER w, false)
+         AND temperature > 26 AS hot
+FROM imputed WINDOW w AS (PARTITION BY station_id ORDER BY ts)
+"""
+
 NEAREST_STATIONS_SQL = """
 WITH centres AS (
   SELECT site, avg(latitude) AS lat, avg(longitude) AS lon FROM sensors

@@ -78,7 +78,8 @@ def stitch_devices(masked: DataFrame, devices: DataFrame) -> DataFrame:
     return (masked.join(dev, ["site", "device"], "inner")
             .groupBy("site", "sensor", "mode", "direction", "source_file", "line_no")
             .agg(F.min("ts").alias("ts"),
-                 F.expr("min_by(reading, struct(priority, hash(device))) FILTER (WHERE reading IS NOT NULL)").alias("value"))
+                 F.expr("min_by(reading, CAST(priority AS BIGINT) * 4294967296 + CAST(hash(device) AS BIGINT) + 2147483648) "
+                        "FILTER (WHERE reading IS NOT NULL)").alias("value"))
             .select("site", "sensor", "mode", "direction", "source_file", "line_no", "ts", "value"))
 
 
@@ -196,6 +197,12 @@ def flatten_registry(channels: DataFrame, devices: DataFrame, sensors: DataFrame
             .agg(F.array_join(names, ", ").alias("channel_list"), F.size(names).cast("long").alias("n_channels")))
 
 
+def registry_from_flat(flat: DataFrame) -> DataFrame:
+    """The flat registry back to one row per (site, region, sensor, direction, channel)."""
+    return flat.select("site", "region", "sensor", "direction",
+                       F.explode(F.split(F.col("channel_list"), ", ")).alias("channel"))
+
+
 def pivot_direction(series: DataFrame, fill_zero: bool = False) -> DataFrame:
     """One row per sensor and hour with IN and OUT side by side; missing stays NULL unless ``fill_zero``."""
     out = series.groupBy("site", "sensor", "ts").pivot("direction", ["IN", "OUT"]).agg(F.sum("value"))

@@ -1,5 +1,6 @@
 """Plain SQL statements of the report, query-page and board jobs' results, over the landed tables as views."""
 
+from trailcount.plans.calendar_sql import _WEATHER, CALENDAR_HOURLY_SQL, IMPUTE_WEATHER_SQL, NEAREST_STATIONS_SQL
 from trailcount.plans.counts_sql import _SERIES
 
 _COUNTS = _SERIES + """,
@@ -93,8 +94,8 @@ FROM d GROUP BY location_id
 """
 
 PROFILE_COLUMNS_SQL = """
-WITH w AS (""" + __import__("trailcount.plans.calendar_sql", fromlist=["_WEATHER"])._WEATHER.strip().removeprefix(
-    "weather AS (").removesuffix(")") + """),
+WITH """ + _WEATHER + """,
+w AS (SELECT * FROM weather),
 long AS (
   SELECT 'temperature' AS "column", 'double' AS spark_type, temperature AS v FROM w
   UNION ALL SELECT 'humidity', 'double', humidity FROM w
@@ -213,3 +214,65 @@ WHERE site = (SELECT min(site) FROM board) AND area = 'site' AND CAST(ts AS DATE
 STREAM_DETECTION_COUNTS_SQL = "WITH " + _DETECTIONS + """
 SELECT location_id, day, count(DISTINCT detection_id) AS n FROM d GROUP BY location_id, day
 """
+
+
+
+_ALIGNED = _COUNTS + """,
+hourly AS (""" + CALENDAR_HOURLY_SQL + """),
+imputed AS (""" + IMPUTE_WEATHER_SQL + """),
+nearest AS (""" + NEAREST_STATIONS_SQL + """),
+site_weather AS (SELECT n.site, i.* EXCLUDE (station_id) FROM nearest n JOIN imputed i USING (station_id) WHERE n.rank = 1),
+hour_keys AS (SELECT site, ts FROM counts UNION SELECT site, ts FROM site_weather UNION SELECT site, ts FROM hourly),
+aligned AS (
+  SELECT k.site, k.ts, c.in_count, c.out_count, c.total, w.temperature, w.humidity, w.wind_speed, w.condition,
+         h.visitors_main, h.public_holiday, h.school_holiday, h.centre_open
+  FROM hour_keys k LEFT JOIN counts c USING (site, ts) LEFT JOIN site_weather w USING (site, ts)
+  LEFT JOIN hourly h USING (site, ts))
+"""
+
+ALIGN_HOURLY_SOURCES_SQL = _ALIGNED + "SELECT * FROM aligned"
+
+TRIM_LEADING_NULLS_SQL = _ALIGNED + """
+SELECT site, ts, temperature, total FROM (
+  SELECT *, min(ts) FILTER (WHERE temperature IS NOT NULL) OVER (PARTITION BY site) AS first_known FROM aligned)
+WHERE ts >= first_known
+"""
+
+ONE_HOT_ENCODE_SQL = _ALIGNED + """
+SELECT site, ts,
+       CAST(coalesce(condition = 1, false) AS INTEGER) AS condition_1, CAST(coalesce(condition = 2, false) AS INTEGER) AS condition_2,
+       CAST(coalesce(condition = 3, false) AS INTEGER) AS condition_3, CAST(coalesce(condition = 4, false) AS INTEGER) AS condition_4,
+       CAST(coalesce(condition = 5, false) AS INTEGER) AS condition_5, CAST(coalesce(condition = 6, false) AS INTEGER) AS condition_6,
+       CAST((month(ts) % 12 + 3) // 3 = 1 AS INTEGER) AS season_1, CAST((month(ts) % 12 + 3) // 3 = 2 AS INTEGER) AS season_2,
+       CAST((month(ts) % 12 + 3) // 3 = 3 AS INTEGER) AS season_3, CAST((month(ts) % 12 + 3) // 3 = 4 AS INTEGER) AS season_4
+FROM aligned
+"""
+
+CYCLIC_ENCODE_SQL = _COUNTS + """
+SELECT site, ts, sin(2 * pi() * day(ts) / 31) AS day_sin, cos(2 * pi() * day(ts) / 31) AS day_cos,
+       sin(2 * pi() * month(ts) / 12) AS month_sin, cos(2 * pi() * month(ts) / 12) AS month_cos,
+       sin(2 * pi() * hour(ts) / 24) AS hour_sin, cos(2 * pi() * hour(ts) / 24) AS hour_cos,
+       sin(2 * pi() * isodow(ts) / 7) AS weekday_sin, cos(2 * pi() * isodow(ts) / 7) AS weekday_cos
+FROM counts
+"""
+
+STANDARDIZE_FEATURES_SQL = _ALIGNED + """,
+stats AS (
+  SELECT site, avg(temperature) AS mt, stddev_samp(temperature) AS st, avg(humidity) AS mh, stddev_samp(humidity) AS sh,
+         avg(wind_speed) AS mw, stddev_samp(wind_speed) AS sw
+  FROM aligned WHERE ts BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2024-12-31 23:00:00' GROUP BY site)
+SELECT a.site, a.ts, (a.temperature - s.mt) / nullif(s.st, 0) AS temperature_std,
+       (a.humidity - s.mh) / nullif(s.sh, 0) AS humidity_std, (a.wind_speed - s.mw) / nullif(s.sw, 0) AS wind_speed_std
+FROM aligned a LEFT JOIN stats s USING (site)
+"""
+
+REGION_COVARIATES_SQL = _ALIGNED + """
+SELECT s.site, r.region, s.ts, sum(s.value) FILTER (WHERE s.direction = 'IN') AS in_count,
+       sum(s.value) FILTER (WHERE s.direction = 'OUT') AS out_count,
+       count(DISTINCT s.sensor) FILTER (WHERE s.value IS NOT NULL) AS n_sensors,
+       any_value(a.temperature) AS temperature, any_value(a.condition) AS condition, any_value(a.public_holiday) AS public_holiday
+FROM series s JOIN sensors r ON r.site = s.site AND r.sensor = s.sensor
+LEFT JOIN aligned a ON a.site = s.site AND a.ts = s.ts
+WHERE r.region IS NOT NULL
+GROUP BY s.site, r.region, s.ts
+"""

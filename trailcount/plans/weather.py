@@ -143,11 +143,17 @@ def rank1_station_weather(nearest: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def full_outer_on(keys: list[str], *frames: DataFrame) -> DataFrame:
-    """N-way full outer join on unique keys."""
+    """N-way full outer join of frames that are unique on ``keys`` and share no other column.
+
+    Written as a union and one keyed aggregation: a row for every key present in
+    any frame, each column taken from the one frame that has it. One shuffle instead
+    of a sort-merge join per frame.
+    """
     out = frames[0]
     for f in frames[1:]:
-        out = out.join(f, keys, "full")
-    return out
+        out = out.unionByName(f, allowMissingColumns=True)
+    values = [c for c in out.columns if c not in keys]
+    return out.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])
 
 
 def align_hourly_sources(counts: DataFrame, hourly_calendar: DataFrame, site_weather: DataFrame) -> DataFrame:

@@ -28,22 +28,27 @@ def parse_counter_times(counter_rows: DataFrame) -> DataFrame:
             .select("time_text", parse_local_time(F.col("time_text")).alias("ts")))
 
 
+def landing_rank(landed_at, corrected):
+    """One long ordering landings: later landing first, a corrected file first within the same millisecond."""
+    return F.unix_millis(landed_at) * 2 + corrected.cast("long")
+
+
 def latest_landed_cells(counter_rows: DataFrame) -> DataFrame:
     """One row per (site, base file, line, channel): the cell landed last, its time already parsed.
 
-    The time is parsed before resolving so that the aggregated value and its
-    ordering are fixed-width structs, which keeps the resolution a hash aggregation.
-    A corrected file wins a tie in landing time.
+    Rows equal in file, line and channel are copies, so the landing order alone
+    decides; it is one long, which keeps the values and their ordering fixed-width and
+    the resolution a hash aggregation with map-side partial aggregation (no sort).
     """
     corrected = F.col("source_file").endswith(CORRECTED_SUFFIX)
     reading = F.when(~F.isnan("reading"), F.col("reading"))
     return (counter_rows
             .select("site", base_file_name(F.col("source_file")).alias("source_file"), "line_no", "channel",
-                    F.struct(parse_local_time(F.col("time_text")).alias("ts"), reading.alias("reading")).alias("cell"),
-                    F.struct("landed_at", corrected.alias("corrected")).alias("landing"))
+                    parse_local_time(F.col("time_text")).alias("ts"), reading.alias("reading"),
+                    landing_rank(F.col("landed_at"), corrected).alias("landing"))
             .groupBy("site", "source_file", "line_no", "channel")
-            .agg(F.max_by("cell", "landing").alias("cell"))
-            .select("site", "source_file", "line_no", "channel", "cell.ts", "cell.reading"))
+            .agg(F.max_by("ts", "landing").alias("ts"), F.max_by("reading", "landing").alias("reading"))
+            .select("site", "source_file", "line_no", "channel", "ts", "reading"))
 
 
 def _drop_empty_unnamed(cells: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +29,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """A folder for one job's output, keyed by the input folder it was built from."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    """A folder for one job's output, keyed by the input folder it was built from.
+
+    The optional session setting ``trailcount.storage.namespace`` keeps separate sets
+    of stored tables for the same input folder (for example per environment).
+    """
+    namespace = spark.conf.get("trailcount.storage.namespace", "") or ""
+    key = hashlib.sha1(f"{namespace}|{os.path.abspath(tables_dir)}".encode("utf-8")).hexdigest()[:12]
     return "/".join([shared_root(spark), "trailcount", key, *parts])
 
 
@@ -40,6 +46,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     (dynamic partition overwrite); otherwise the whole table is replaced.
     """
     mode = "dynamic" if only_touched else "static"
+    if partition_by:
+        # AQE merges small partitions and splits skewed ones before files are written
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -95,27 +104,41 @@ def input_version(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.text(path).collect()
-    return rows[0][0] if rows else None
+def _rename(spark: SparkSession, src: str, dst: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    a, b = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    fs = a.getFileSystem(conf)
+    fs.mkdirs(b.getParent())
+    return bool(fs.rename(a, b))
 
 
 def materialize(spark: SparkSession, path: str, inputs: list[str], build, schema: str,
-                partition_by: list[str] | None = None, force: bool = False) -> DataFrame:
-    """The table at ``path``, (re)built by ``build()`` when absent, forced, or older than ``inputs``.
-
-    The fingerprint of the inputs is stored beside the table; a table built from
-    other input versions is rebuilt (replacing it) instead of being read.
+                partition_by: list[str] | None = None, on_built=None) -> DataFrame:
+    """The table built by ``build()`` from the current version of ``inputs`` (and of this code).
+
+    Each version lives in its own folder ``<path>/v=<fingerprint>``, so a run never
+    reads a table built from other inputs or code, and concurrent runs never touch
+    each other's files. A build is written to a staging folder made by this call and
+    published with one rename, so readers see a whole table or none. A rerun over the
+    same version finds the published table, which equals what it would write.
+    ``on_built(version_folder)`` runs after this call published a new build.
     """
-    version = input_version(spark, inputs)
-    marker = path + "_version"
-    fresh = (not force and path_exists(spark, path + "/_SUCCESS") and _read_text(spark, marker) == version)
-    if not fresh:
-        write_parquet(build(), path, partition_by)
-        spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(marker)
-    return read_ordered(spark, path, schema)
+    version = input_version(spark, inputs)[:20]
+    target = f"{path.rstrip('/')}/v={version}"
+    if not path_exists(spark, target + "/_SUCCESS"):
+        staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+        write_parquet(build(), staging, partition_by)
+        if _rename(spark, staging, target):
+            if on_built is not None:
+                on_built(target)
+        else:
+            delete_own_path(spark, staging)
+    return read_ordered(spark, target, schema)
+
+
+def version_folder(spark: SparkSession, path: str, inputs: list[str]) -> str:
+    return f"{path.rstrip('/')}/v={input_version(spark, inputs)[:20]}"
 
 
 def schema_names(schema: str) -> list[str]:
