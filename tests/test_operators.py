@@ -212,3 +212,31 @@ def test_display_rate(spark):
     assert [r.d for r in out] == [5.0, 59.994, 60.0, 80.0, 100.0, None]
     assert [r.l for r in out] == ["1.00", "59.99", "60.00", "80.00", "120.00", "N/A"]
     assert [r.c for r in out] == ["green", "green", "yellow", "red", "red", "green"]
+
+
+def test_read_counter_exports(spark, tmp_path):
+    from trailcount.sources.counters import read_counter_exports
+    # a made-up export in a legacy encoding: two preamble lines, a repeated header and an empty last column
+    text = ("Zählstelle Test\nExport vom 1.4.2024\nTime,Weg 1 IN,Weg 1 IN,Weg 1 OUT,\n"
+            "31. März 2024 01:00,1,2,3,\n31. März 2024 03:00,,,,\n31. März 2024 03:00,4,n/a,6,\n")
+    (tmp_path / "teststelle_2024-03.csv").write_bytes(text.encode("iso-8859-1"))
+    rows = read_counter_exports(spark, str(tmp_path / "*.csv"), encoding="ISO-8859-1")
+    got = sorted((r.site, r.line_no, r.time_text, r.channel, r.reading) for r in rows.collect())
+    assert got[:3] == [("teststelle", 4, "31. März 2024 01:00", "Weg 1 IN", 1.0),
+                       ("teststelle", 4, "31. März 2024 01:00", "Weg 1 IN.1", 2.0),
+                       ("teststelle", 4, "31. März 2024 01:00", "Weg 1 OUT", 3.0)]
+    assert len(got) == 9 and ("teststelle", 6, "31. März 2024 03:00", "Weg 1 IN.1", None) in got
+
+
+def test_latest_snapshot_and_manifest(spark, tmp_path):
+    import os
+    import time
+    from trailcount.sources.io import file_manifest, read_latest_snapshot
+    spark.createDataFrame([(1,)], "a int").coalesce(1).write.parquet(str(tmp_path / "old"))
+    time.sleep(1.1)
+    spark.createDataFrame([(2,)], "a int").coalesce(1).write.parquet(str(tmp_path / "new"))
+    for f in os.listdir(tmp_path / "new"):
+        if f.endswith(".parquet"):
+            os.utime(tmp_path / "new" / f)
+    assert file_manifest(spark, str(tmp_path / "*" / "*.parquet")).count() == 2
+    assert read_latest_snapshot(spark, str(tmp_path / "*" / "*.parquet")).first().a == 2

@@ -21,6 +21,7 @@ CASES = [
     ("interpolate_parking_history", Q.INTERPOLATE_PARKING_HISTORY_SQL),
     ("parking_quality_check", Q.PARKING_QUALITY_CHECK_SQL),
     ("floor_time", Q.FLOOR_TIME_SQL),
+    ("store_history_by_lot", Q.STORE_HISTORY_BY_LOT_SQL),
 ]
 
 

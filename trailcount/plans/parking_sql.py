@@ -130,3 +130,5 @@ SELECT lot, time_bucket(INTERVAL 15 MINUTE, polled_at) AS window_start,
 FROM snapshots
 QUALIFY row_number() OVER (PARTITION BY lot, time_bucket(INTERVAL 15 MINUTE, polled_at) ORDER BY polled_at DESC) = 1
 """
+
+STORE_HISTORY_BY_LOT_SQL = "WITH " + _HISTORY + "SELECT * FROM history WHERE lot = (SELECT min(lot) FROM lots)"

@@ -1,5 +1,7 @@
 """Plain SQL statements of the upload jobs' results, over the landed tables as views."""
 
+from trailcount.plans.calendar_sql import _CLEAN_CALENDAR
+
 _LINES = r"""
 u AS (
   SELECT *, list_filter(list_transform(string_split(content, chr(10)), lambda x: regexp_replace(x, '\r$', '')), lambda x: x <> '')
@@ -145,3 +147,15 @@ SELECT upload_id, strftime(min(d), '%Y-%m-%d') AS first_date, strftime(max(d), '
   SELECT upload_id, CAST(ts AS DATE) AS d FROM typed_counts UNION ALL SELECT upload_id, day FROM calendar_rows)
 GROUP BY upload_id
 """
+
+OVERLAY_BY_TIME_SQL = "WITH " + _CLEAN_CALENDAR + "," + _CALENDAR_ROWS + """,
+newest AS (
+  SELECT * FROM calendar_rows WHERE day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site, day ORDER BY uploaded_at DESC, upload_id DESC, line_no DESC) = 1)
+SELECT c.site, c.day, coalesce(n.visitors_main, c.visitors_main) AS visitors_main,
+       coalesce(n.visitors_second, c.visitors_second) AS visitors_second, coalesce(n.cars, c.cars) AS cars,
+       coalesce(n.buses, c.buses) AS buses, coalesce(n.temp_mean, c.temp_mean) AS temp_mean,
+       coalesce(n.precip_mm, c.precip_mm) AS precip_mm, coalesce(n.snow_cm, c.snow_cm) AS snow_cm,
+       coalesce(n.sunshine_h, c.sunshine_h) AS sunshine_h
+FROM calendar c LEFT JOIN newest n ON n.site = c.site AND n.day = c.day
+"""

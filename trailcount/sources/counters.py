@@ -36,16 +36,17 @@ def landing_rank(landed_at, corrected):
 def latest_landed_cells(counter_rows: DataFrame) -> DataFrame:
     """One row per (site, base file, line, channel): the cell landed last, its time already parsed.
 
+    Each distinct time cell is parsed once (cells repeat on every column of a line)
+    and joined back; Spark broadcasts the small mapping when its size allows.
     Rows equal in file, line and channel are copies, so the landing order alone
     decides; it is one long, which keeps the values and their ordering fixed-width and
     the resolution a hash aggregation with map-side partial aggregation (no sort).
     """
     corrected = F.col("source_file").endswith(CORRECTED_SUFFIX)
     reading = F.when(~F.isnan("reading"), F.col("reading"))
-    return (counter_rows
+    return (counter_rows.join(parse_counter_times(counter_rows), "time_text", "left")
             .select("site", base_file_name(F.col("source_file")).alias("source_file"), "line_no", "channel",
-                    parse_local_time(F.col("time_text")).alias("ts"), reading.alias("reading"),
-                    landing_rank(F.col("landed_at"), corrected).alias("landing"))
+                    "ts", reading.alias("reading"), landing_rank(F.col("landed_at"), corrected).alias("landing"))
             .groupBy("site", "source_file", "line_no", "channel")
             .agg(F.max_by("ts", "landing").alias("ts"), F.max_by("reading", "landing").alias("reading"))
             .select("site", "source_file", "line_no", "channel", "ts", "reading"))
@@ -70,3 +71,42 @@ def ingest_counter_exports(counter_rows: DataFrame, rejected: Observation | None
         cells = cells.observe(rejected, F.count_if(F.col("ts").isNull()).alias("rejected_time_cells"))
     kept = cells.where(F.col("ts").isNotNull())
     return _drop_empty_unnamed(kept).select(*READING_COLUMNS)
+
+
+def _numbered_duplicates(names):
+    """Repeated header names get '.1', '.2', ... in order of appearance, as spreadsheet exports do."""
+    def rename(x, i):
+        seen = F.size(F.filter(F.slice(names, 1, i), lambda y: y == x))
+        return F.when(seen > 0, F.concat(x, F.lit("."), seen.cast("string"))).otherwise(x)
+    return F.transform(names, rename)
+
+
+def read_counter_exports(spark, path: str, site: str | None = None, sep: str = ",", encoding: str = "UTF-8",
+                         preamble: int = 2) -> DataFrame:
+    """Raw counter CSV exports as landed cells (the ``counter_rows`` shape).
+
+    Each file has ``preamble`` lines, then a header line (``Time`` first) and data
+    lines. Files are read whole with ``binaryFile`` and decoded with ``encoding`` so
+    exports that are not UTF-8 work, and lines are numbered inside each file without a
+    shuffle. Columns are matched by position per file; an empty trailing column is
+    dropped; repeated header names get a '.1' suffix. ``site`` defaults to the file
+    name up to its last underscore.
+    """
+    files = (spark.read.format("binaryFile").load(path)
+             .select("path", F.col("modificationTime").alias("landed_at"),
+                     F.split(F.decode("content", encoding), "\r?\n").alias("lines")))
+    header = _numbered_duplicates(F.split(F.element_at("lines", preamble + 1), sep, -1))
+    first_data = preamble + 2
+    body = F.slice("lines", first_data, F.greatest(F.size("lines") - first_data + 1, F.lit(0)))
+    rows = (files.select("path", "landed_at", header.alias("header"), F.posexplode(body).alias("pos", "line"))
+            .where(F.trim("line") != "")
+            .select("path", "landed_at", "header", (F.col("pos") + first_data).cast("int").alias("line_no"),
+                    F.split("line", sep, -1).alias("cells")))
+    cells = rows.select("path", "landed_at", "line_no", F.element_at("cells", 1).alias("time_text"),
+                        F.posexplode(F.arrays_zip("header", "cells")).alias("i", "c"))
+    name = F.regexp_extract("path", r"([^/]+)$", 1)
+    site_col = F.lit(site) if site is not None else F.regexp_extract(name, r"^(.*)_[^_]*$", 1)
+    return (cells.where((F.col("i") > 0) & (F.trim(F.coalesce(F.col("c.header"), F.lit(""))) != ""))
+            .select(site_col.alias("site"), name.alias("source_file"), "line_no", "time_text",
+                    F.col("c.header").alias("channel"), F.trim("c.cells").try_cast("double").alias("reading"),
+                    "landed_at"))

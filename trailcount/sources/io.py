@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FORMATS = ("csv", "parquet")
@@ -36,3 +37,19 @@ def write_table(df: DataFrame, folder: str, name: str, fmt: str = "parquet", par
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
+
+
+def file_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Stored files under ``path`` (a folder or glob) as a table: path, modificationTime, length.
+
+    Only file metadata is read; the content column is never selected.
+    """
+    return spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+
+
+def read_latest_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """The rows of the most recently modified file under ``path`` (ties: the greater path)."""
+    latest = file_manifest(spark, path).agg(F.max_by("path", F.struct("modificationTime", "path"))).first()
+    if latest is None or latest[0] is None:
+        raise FileNotFoundError(f"no files under {path}")
+    return spark.read.format(fmt).options(**options).load(latest[0])
