@@ -143,9 +143,12 @@ calendar_rows AS (
 COERCE_CALENDAR_UPLOAD_SQL = "WITH " + _CALENDAR_ROWS + "SELECT * EXCLUDE (uploaded_at) FROM calendar_rows"
 
 TIME_EXTENT_SQL = "WITH " + _CALENDAR_ROWS.replace(_CONTRACT, _COUNT_ROWS) + """
-SELECT upload_id, strftime(min(d), '%Y-%m-%d') AS first_date, strftime(max(d), '%Y-%m-%d') AS last_date FROM (
-  SELECT upload_id, CAST(ts AS DATE) AS d FROM typed_counts UNION ALL SELECT upload_id, day FROM calendar_rows)
-GROUP BY upload_id
+SELECT s.upload_id, strftime(min(x.d), '%Y-%m-%d') AS first_date, strftime(max(x.d), '%Y-%m-%d') AS last_date
+FROM status s LEFT JOIN (
+  SELECT upload_id, CAST(ts AS DATE) AS d FROM typed_counts UNION ALL SELECT upload_id, day FROM calendar_rows) x
+  USING (upload_id)
+WHERE s.status = 'accepted' AND s.category IN ('counts', 'calendar')
+GROUP BY s.upload_id
 """
 
 OVERLAY_BY_TIME_SQL = "WITH " + _CLEAN_CALENDAR + "," + _CALENDAR_ROWS + """,
