@@ -20,3 +20,9 @@ def utc_to_local(instant: Column, zone: str = LOCAL_ZONE) -> Column:
 def local_to_utc(wall: Column, zone: str = LOCAL_ZONE) -> Column:
     """A ``timestamp_ntz`` wall-clock time of ``zone`` as a ``timestamp`` instant."""
     return F.convert_timezone(F.lit(zone), F.current_timezone(), wall).cast("timestamp")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock date or datetime, independent of any time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")

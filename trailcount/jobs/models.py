@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcount.catalog import Tables, table_path
-from trailcount.functions.zones import utc_to_local
+from trailcount.functions.zones import utc_to_local, wall_clock
 from trailcount.jobs import calendar as JC
 from trailcount.jobs import counters as JK
 from trailcount.plans import board as B
@@ -100,7 +100,7 @@ def standardize_features(spark: SparkSession, tables_dir: str, train_start: dt.d
     """Per-site weather scaling fitted on training hours (stored for inference), applied to every hour."""
     rows = align(spark, tables_dir)
     cols = ["temperature", "humidity", "wind_speed"]
-    lo, hi = F.lit(train_start).cast("timestamp_ntz"), F.lit(train_end).cast("timestamp_ntz")
+    lo, hi = wall_clock(train_start), wall_clock(train_end)
     path = job_dir(spark, tables_dir, "weather_scaling")
     stats = materialize(spark, path, _inputs(tables_dir),
                         lambda: FT.fit_standardizer(rows.where((F.col("ts") >= lo) & (F.col("ts") <= hi)), ["site"], cols),

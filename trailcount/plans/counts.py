@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailcount.functions.zones import wall_clock
 from trailcount.operators.series import repair_clock_gap
 
 CANONICAL_COLUMNS = ["site", "source_file", "line_no", "ts", "channel", "device", "mode", "direction", "reading"]
@@ -92,7 +93,7 @@ def sensor_series(readings: DataFrame, channels: DataFrame, devices: DataFrame,
                   start: dt.datetime | None = DEFAULT_START, limit: float = COUNT_LIMIT) -> DataFrame:
     """Cleaned per-sensor all-mode series: site, sensor, direction, source_file, line_no, ts, value."""
     if start is not None:
-        readings = readings.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+        readings = readings.where(F.col("ts") >= wall_clock(start))
     canonical = canonical_channel_readings(readings, channels)
     repaired = repair_clock_gap(canonical, keys=["site", "channel"])
     stitched = stitch_devices(mask_device_validity(repaired, devices), devices)
@@ -221,7 +222,7 @@ def sensor_monthly_availability(series: DataFrame) -> DataFrame:
 
 def stable_sensor_panel(series: DataFrame, at: dt.datetime) -> DataFrame:
     """Totals from ``at`` on over only the sensors that had a value at ``at``."""
-    at_lit = F.lit(at).cast("timestamp_ntz")
+    at_lit = wall_clock(at)
     panel = (series.where((F.col("ts") == at_lit) & F.col("value").isNotNull())
              .select("site", "sensor").distinct())
     sizes = panel.groupBy("site").agg(F.count("*").alias("n_panel"))

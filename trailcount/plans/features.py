@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailcount.functions.calendar import iso_weekday, season_code
+from trailcount.functions.zones import wall_clock
 
 STANDARDIZED = ["temperature", "humidity", "wind_speed", "z_temperature", "z_humidity", "z_wind_speed",
                 "days_to_holiday", "days_to_holiday_abroad"]
@@ -107,7 +108,7 @@ def training_rows(aligned: DataFrame, holidays: DataFrame, zscores: DataFrame, h
     base = trim_leading_nulls(aligned.select("site", "ts", "temperature", "humidity", "wind_speed", "condition",
                                              "total"), ["site"], "ts", "temperature")
     rows = assemble_features(base, holidays, zscores, hourly_calendar).withColumn("label", F.col("total"))
-    lo, hi = F.lit(train_start).cast("timestamp_ntz"), F.lit(train_end).cast("timestamp_ntz")
+    lo, hi = wall_clock(train_start), wall_clock(train_end)
     final = rows.where((F.col("ts") >= lo) & (F.col("ts") <= hi) & complete_rows(rows, FEATURES + ["label"]))
     return final.select("site", "ts", *FEATURES, "label")
 

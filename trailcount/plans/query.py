@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailcount.functions.calendar import month_name, season_code, season_months
+from trailcount.functions.zones import wall_clock
 
 
 def _bounds(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    return (ts >= wall_clock(start)) & (ts < wall_clock(end))
 
 
 def _month_filter(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

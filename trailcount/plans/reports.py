@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailcount.functions.calendar import week_end_sunday
+from trailcount.functions.zones import wall_clock
 
 COUNT_COLUMNS = ["in_count", "out_count", "total"]
 PERIODS = ("day", "week", "month", "year")
@@ -198,8 +199,8 @@ def latest_counts(counts: DataFrame, n: int = 24) -> DataFrame:
 
 def future_grid(sites: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Empty hourly rows per site for every whole hour in [start, end]."""
-    first = F.lit(start).cast("timestamp_ntz")
-    hours = F.sequence(first, F.lit(end).cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))
+    first = wall_clock(start)
+    hours = F.sequence(first, wall_clock(end), F.expr("INTERVAL 1 HOUR"))
     return sites.select("site").distinct().select("site", F.explode(hours).alias("ts")).where(
         (F.minute("ts") == 0) & (F.second("ts") == 0))
 
