@@ -209,16 +209,20 @@ def _train_rows(spark, tables_dir):
     return _labelled(spark, tables_dir).where(F.col("split") == "train")
 
 
+def _fold_dir(spark, tables_dir):
+    return job_dir(spark, tables_dir, "cross_validation")
+
+
 def cross_validate(spark, tables_dir, k: int = 5):
-    return M.cross_validate(spark, _train_rows(spark, tables_dir), k)
+    return M.cross_validate(spark, _train_rows(spark, tables_dir), _fold_dir(spark, tables_dir), k)
 
 
 def compare_models(spark, tables_dir, k: int = 5):
-    return M.compare_models(spark, _train_rows(spark, tables_dir), k)
+    return M.compare_models(spark, _train_rows(spark, tables_dir), _fold_dir(spark, tables_dir), k)
 
 
 def grid_search(spark, tables_dir):
-    return M.grid_search(spark, _train_rows(spark, tables_dir))
+    return M.grid_search(spark, _train_rows(spark, tables_dir), _fold_dir(spark, tables_dir))
 
 
 def default_as_of(spark: SparkSession, tables_dir: str) -> dt.datetime:
