@@ -99,3 +99,8 @@ def parking_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def floor_time(spark, tables_dir):
     return P.floor_time(Tables(spark, tables_dir).lot_polls)
+
+
+def lot_status_map(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return P.lot_status_map(SP.ingest_occupancy_snapshots(t.lot_polls, t.lots), t.lots)

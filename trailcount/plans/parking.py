@@ -119,3 +119,19 @@ def floor_time(lot_polls: DataFrame) -> DataFrame:
             .withColumn("local", utc_to_local(F.col("polled_at")))
             .select("lot", "polled_at", "local", quarter.alias("quarter"), hour.alias("hour"),
                     F.to_date(local).cast("timestamp_ntz").alias("midnight")))
+
+
+def lot_status_map(snapshots: DataFrame, lots: DataFrame) -> DataFrame:
+    """Each lot's latest snapshot as a map point: status, display rate (clamped to [5, 100]),
+    rate label, colour, and the mean position of its site's lots for centring the map."""
+    from trailcount.functions.codes import display_rate, rate_label, status_colour
+    latest = (snapshots.groupBy("lot")
+              .agg(F.max_by(F.struct("polled_at", "site", "latitude", "longitude", "occupancy", "capacity", "rate",
+                                     "availability", "status"), F.col("polled_at")).alias("s"))
+              .select("lot", "s.*"))
+    centres = lot_centroid(lots).select("site", F.col("latitude").alias("site_latitude"),
+                                        F.col("longitude").alias("site_longitude"))
+    return (latest.join(centres, "site", "left")
+            .select("lot", "site", "polled_at", "latitude", "longitude", "occupancy", "capacity", "availability",
+                    "status", display_rate(F.col("rate")).alias("display_rate"), rate_label(F.col("rate")).alias("rate_label"),
+                    status_colour(F.col("rate")).alias("colour"), "site_latitude", "site_longitude"))

@@ -132,3 +132,15 @@ QUALIFY row_number() OVER (PARTITION BY lot, time_bucket(INTERVAL 15 MINUTE, pol
 """
 
 STORE_HISTORY_BY_LOT_SQL = "WITH " + _HISTORY + "SELECT * FROM history WHERE lot = (SELECT min(lot) FROM lots)"
+
+LOT_STATUS_MAP_SQL = """
+WITH snapshots AS (""" + INGEST_OCCUPANCY_SNAPSHOTS_SQL + """),
+latest AS (SELECT * FROM snapshots QUALIFY row_number() OVER (PARTITION BY lot ORDER BY polled_at DESC) = 1),
+centres AS (SELECT site, avg(latitude) AS site_latitude, avg(longitude) AS site_longitude FROM lots GROUP BY site)
+SELECT l.lot, l.site, l.polled_at, l.latitude, l.longitude, l.occupancy, l.capacity, l.availability, l.status,
+       CASE WHEN l.rate IS NOT NULL THEN least(greatest(l.rate, 5.0), 100.0) END AS display_rate,
+       CASE WHEN l.rate IS NULL THEN 'N/A' ELSE printf('%.2f', l.rate) END AS rate_label,
+       CASE WHEN l.rate >= 80 THEN 'red' WHEN l.rate >= 60 THEN 'yellow' ELSE 'green' END AS colour,
+       c.site_latitude, c.site_longitude
+FROM latest l LEFT JOIN centres c USING (site)
+"""
