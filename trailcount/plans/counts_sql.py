@@ -4,6 +4,21 @@ They restate each job's rules set-wise (window functions, grouping, anti joins)
 serve as an independent check of the DataFrame plans in ``counts.py``.
 """
 
+
+_MONTHS = "['Jan.', 'Feb.', 'März', 'Apr.', 'Mai', 'Juni', 'Juli', 'Aug.', 'Sep.', 'Okt.', 'Nov.', 'Dez.']"
+_GERMAN = r"(\d{1,2})\. (Jan\.|Feb\.|März|Apr\.|Mai|Juni|Juli|Aug\.|Sep\.|Okt\.|Nov\.|Dez\.) (\d{4}) (\d{1,2}):(\d{2})"
+
+
+def _parsed_time(t: str) -> str:
+    """SQL expression: the wall-clock time of trimmed cell text ``t``, NULL when unreadable."""
+    g = f"regexp_extract({t}, '{_GERMAN}', ['d', 'mon', 'y', 'h', 'mi'])"
+    return f"""CASE WHEN {g}.y <> '' THEN try_strptime(
+              {g}.y || '-' || lpad(CAST(list_position({_MONTHS}, {g}.mon) AS VARCHAR), 2, '0')
+              || '-' || lpad({g}.d, 2, '0') || ' ' || lpad({g}.h, 2, '0') || ':' || {g}.mi, '%Y-%m-%d %H:%M')
+            WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S')
+            WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}') THEN try_strptime({t}, '%Y-%m-%d %H:%M')
+       END"""
+
 # Landed cells resolved (latest landing wins, a corrected file wins a tie), times typed.
 _CELLS = r"""
 landed AS (
@@ -15,20 +30,7 @@ latest AS (
   SELECT * FROM landed
   QUALIFY row_number() OVER (PARTITION BY site, source_file, line_no, channel
                              ORDER BY landed_at DESC, corrected DESC, reading DESC NULLS LAST, t) = 1),
-german AS (
-  SELECT *, regexp_extract(t, '(\d{1,2})\. (Jan\.|Feb\.|März|Apr\.|Mai|Juni|Juli|Aug\.|Sep\.|Okt\.|Nov\.|Dez\.) (\d{4}) (\d{1,2}):(\d{2})',
-                           ['d', 'mon', 'y', 'h', 'mi']) AS g
-  FROM latest),
-cells AS (
-  SELECT site, source_file, line_no, channel, reading,
-         CASE WHEN g.y <> '' THEN try_strptime(
-                g.y || '-' || lpad(CAST(list_position(['Jan.', 'Feb.', 'März', 'Apr.', 'Mai', 'Juni', 'Juli', 'Aug.',
-                                                       'Sep.', 'Okt.', 'Nov.', 'Dez.'], g.mon) AS VARCHAR), 2, '0')
-                || '-' || lpad(g.d, 2, '0') || ' ' || lpad(g.h, 2, '0') || ':' || g.mi, '%Y-%m-%d %H:%M')
-              WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
-              WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}') THEN try_strptime(t, '%Y-%m-%d %H:%M')
-         END AS ts
-  FROM german),
+cells AS (SELECT site, source_file, line_no, channel, reading, """ + _parsed_time("t") + r""" AS ts FROM latest),
 kept AS (SELECT * FROM cells WHERE ts IS NOT NULL),
 empty_unnamed AS (
   SELECT site, channel FROM kept WHERE starts_with(channel, 'Unnamed') GROUP BY site, channel HAVING count(reading) = 0),
@@ -112,23 +114,10 @@ clean AS (
   FROM series GROUP BY site, ts)
 """)
 
-PARSE_COUNTER_TIMES_SQL = ("WITH " + _CELLS.split("latest AS")[0].rstrip().rstrip(",").replace(
-    "trim(time_text) AS t", "time_text, trim(time_text) AS t") + r""",
-distinct_cells AS (SELECT DISTINCT time_text, t FROM landed WHERE time_text IS NOT NULL),
-german AS (
-  SELECT *, regexp_extract(t, '(\d{1,2})\. (Jan\.|Feb\.|März|Apr\.|Mai|Juni|Juli|Aug\.|Sep\.|Okt\.|Nov\.|Dez\.) (\d{4}) (\d{1,2}):(\d{2})',
-                           ['d', 'mon', 'y', 'h', 'mi']) AS g
-  FROM distinct_cells)
-SELECT time_text,
-       CASE WHEN g.y <> '' THEN try_strptime(
-              g.y || '-' || lpad(CAST(list_position(['Jan.', 'Feb.', 'März', 'Apr.', 'Mai', 'Juni', 'Juli', 'Aug.',
-                                                     'Sep.', 'Okt.', 'Nov.', 'Dez.'], g.mon) AS VARCHAR), 2, '0')
-              || '-' || lpad(g.d, 2, '0') || ' ' || lpad(g.h, 2, '0') || ':' || g.mi, '%Y-%m-%d %H:%M')
-            WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
-            WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}') THEN try_strptime(t, '%Y-%m-%d %H:%M')
-       END AS ts
-FROM german
-""")
+PARSE_COUNTER_TIMES_SQL = """
+SELECT time_text, """ + _parsed_time("trim(time_text)") + """ AS ts
+FROM (SELECT DISTINCT time_text FROM counter_rows WHERE time_text IS NOT NULL)
+"""
 
 INGEST_COUNTER_EXPORTS_SQL = "WITH " + _CELLS + "SELECT * FROM readings"
 
