@@ -6,7 +6,6 @@ import datetime as dt
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from trailcount.plans import forecasting as FC
 from trailcount.plans import query as Q

@@ -18,7 +18,6 @@ from trailcount.functions.zones import utc_to_local, wall_clock
 from trailcount.jobs import calendar as JC
 from trailcount.jobs import counters as JK
 from trailcount.plans import board as B
-from trailcount.plans import counts as C
 from trailcount.plans import features as FT
 from trailcount.plans import inference as INF
 from trailcount.plans import models as M
