@@ -119,7 +119,7 @@ def _imputed(col: str) -> str:
     return f"""
     CASE WHEN count(*) OVER s = count({col}) OVER s THEN {col}
          WHEN count(*) FILTER (WHERE {col} = 0) OVER s / count(*) OVER s > 0.6 THEN coalesce({col}, 0)
-         ELSE round_even(CASE
+         ELSE CAST(round_even(CAST(CASE
            WHEN {col} IS NOT NULL THEN {col}
            WHEN max(CASE WHEN {col} IS NOT NULL THEN pos END) OVER up IS NOT NULL
             AND min(CASE WHEN {col} IS NOT NULL THEN pos END) OVER down IS NOT NULL
@@ -128,7 +128,7 @@ def _imputed(col: str) -> str:
                   * (pos - max(CASE WHEN {col} IS NOT NULL THEN pos END) OVER up)
                   / (min(CASE WHEN {col} IS NOT NULL THEN pos END) OVER down
                      - max(CASE WHEN {col} IS NOT NULL THEN pos END) OVER up)
-           ELSE last_value({col} IGNORE NULLS) OVER up END, 2) END AS {col}"""
+           ELSE last_value({col} IGNORE NULLS) OVER up END AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS {col}"""
 
 
 _IMPUTE_NUMBERED = """
