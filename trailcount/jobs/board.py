@@ -6,19 +6,29 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailcount.jobs.counters import region_traffic_targets
+from pyspark.sql import functions as F
+
+from trailcount.jobs.counters import clean, region_traffic_targets
 from trailcount.plans import board as B
 
-DEFAULT_WEEK = dt.date(2024, 1, 8)
+
+def latest_week(spark: SparkSession, tables_dir: str) -> dt.date:
+    """Monday of the week holding the latest clean-count hour ("this week" of the data)."""
+    row = clean(spark, tables_dir).agg(F.max("ts")).first()
+    last = row[0].date() if row is not None and row[0] is not None else dt.date.today()
+    return last - dt.timedelta(days=last.weekday())
 
 
-def traffic_board(spark: SparkSession, tables_dir: str, week_start: dt.date = DEFAULT_WEEK) -> DataFrame:
+def traffic_board(spark: SparkSession, tables_dir: str, week_start: dt.date | None = None) -> DataFrame:
+    """The board for the week from ``week_start`` (default: the latest week with counts)."""
+    week_start = week_start or latest_week(spark, tables_dir)
     return B.traffic_board(region_traffic_targets(spark, tables_dir), week_start)
 
 
 def forecast_day_view(spark: SparkSession, tables_dir: str, site: str | None = None, area: str = B.SITE_AREA,
                       day: dt.date | None = None, mode: str = "relative",
-                      week_start: dt.date = DEFAULT_WEEK) -> DataFrame:
+                      week_start: dt.date | None = None) -> DataFrame:
+    week_start = week_start or latest_week(spark, tables_dir)
     board = traffic_board(spark, tables_dir, week_start)
     if site is None:
         first = board.agg({"site": "min"}).first()
@@ -26,5 +36,6 @@ def forecast_day_view(spark: SparkSession, tables_dir: str, site: str | None = N
     return B.forecast_day_view(board, site, area, day or week_start, mode)
 
 
-def horizon_peak(spark: SparkSession, tables_dir: str, week_start: dt.date = DEFAULT_WEEK) -> DataFrame:
+def horizon_peak(spark: SparkSession, tables_dir: str, week_start: dt.date | None = None) -> DataFrame:
+    week_start = week_start or latest_week(spark, tables_dir)
     return B.horizon_peak(region_traffic_targets(spark, tables_dir), week_start)

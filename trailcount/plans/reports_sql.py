@@ -170,7 +170,8 @@ regions AS (SELECT DISTINCT site, region FROM sensors),
 region_sums AS (
   SELECT s.site, s.ts, r.region, s.direction, sum(s.value) AS value
   FROM series s JOIN sensors r USING (site, sensor) GROUP BY ALL),
-week AS (SELECT * FROM clean WHERE ts >= TIMESTAMP '2024-01-08 00:00:00' AND ts < TIMESTAMP '2024-01-15 00:00:00'),
+wk AS (SELECT CAST(date_trunc('week', max(ts)) AS TIMESTAMP) AS s FROM clean),
+week AS (SELECT clean.* FROM clean, wk WHERE ts >= wk.s AND ts < wk.s + INTERVAL 7 DAY),
 areas AS (
   SELECT w.site, r.region AS area, w.ts,
          (SELECT value FROM region_sums x WHERE x.site = w.site AND x.ts = w.ts AND x.region = r.region AND x.direction = 'IN')
@@ -208,7 +209,7 @@ FORECAST_DAY_VIEW_SQL = _SERIES + _TARGETS + """
 SELECT ts, relative AS value,
        CASE WHEN relative > 0.40 THEN 'red' WHEN relative < 0.05 THEN 'green' ELSE 'blue' END AS band
 FROM board
-WHERE site = (SELECT min(site) FROM board) AND area = 'site' AND CAST(ts AS DATE) = DATE '2024-01-08'
+WHERE site = (SELECT min(site) FROM board) AND area = 'site' AND CAST(ts AS DATE) = (SELECT CAST(s AS DATE) FROM wk)
 """
 
 STREAM_DETECTION_COUNTS_SQL = "WITH " + _DETECTIONS + """
