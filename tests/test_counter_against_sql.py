@@ -30,3 +30,8 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf001, name, sql):
     assert_same(getattr(counters, name)(spark, sf001), duck(sf001), sql)
+
+
+def test_rejected_time_cells_are_counted(spark, sf001):
+    sql = "WITH " + Q._CELLS + " SELECT count(*) FROM cells WHERE ts IS NULL"
+    assert counters.rejected_time_cells(spark, sf001) == duck(sf001).sql(sql).fetchone()[0]
