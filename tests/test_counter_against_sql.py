@@ -34,4 +34,4 @@ def test_matches_sql(spark, sf001, name, sql):
 
 def test_rejected_time_cells_are_counted(spark, sf001):
     sql = "WITH " + Q._CELLS + " SELECT count(*) FROM cells WHERE ts IS NULL"
-    assert counters.rejected_time_cells(spark, sf001) == duck(sf001).sql(sql).fetchone()[0]
+    assert counters.rejected_time_cells(spark, sf001) == duck(sf001).sql(sql).fetchall()[0][0]
