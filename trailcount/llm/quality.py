@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailcount.storage import cut_lineage
+
 #: Measures compared with their group: the smallest spread that counts, so that a group
 #: in which nearly every document has the same value does not reject the next best one.
 MEASURES = {"symbol_share": 0.01, "word_length": 0.35, "repeat_run_share": 0.04}
@@ -81,8 +83,8 @@ def thresholds(documents: DataFrame, text: str = "text", language: str = "lang",
     protected while less than half of it is junk.
     """
     seen = measures(documents.select(text, F.col(language).alias("_lang"), F.col(source).alias("_source")), text, False)
-    by_source = seen.where("n_words > 0").groupBy("_lang", "_source").agg(
-        F.count("*").alias("_n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
+    by_source = cut_lineage(seen.where("n_words > 0").groupBy("_lang", "_source").agg(
+        F.count("*").alias("_n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]))
     by_language = by_source.groupBy("_lang").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES])
     limits = []
     for name, least in MEASURES.items():
