@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcount.llm import decontamination, packing, quality, sharding
+from trailcount.llm import decontamination, packing, quality, sharding, similar_sets
 from trailcount.llm.frames import table, tokenizer_file
 
 
@@ -42,3 +42,9 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return similar_sets.similar_documents(documents, size=3, percent=90).select("doc_id", "n_shingles", "component_id")
