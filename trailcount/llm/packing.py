@@ -7,9 +7,12 @@ their rank among pieces of equal length.
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +34,25 @@ class _WordIds(dict):
     Right for vocabularies that drop white space: their tokens never cross it.
     """
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(vocabulary)
+
+    def learn(self, chunks: Iterable[bytes]) -> None:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        new = list(set(chunks).difference(self))
+        for chunk, got in zip(new, self.tokenizer.encode_batch_fast(
+                [x.decode("utf-8", "replace") for x in new], add_special_tokens=False)):
+            self[chunk] = np.array(got.ids, "<u4").tobytes()
 
-    def __missing__(self, chunk: bytes) -> bytes:
-        ids = self.tokenizer.encode(chunk.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[chunk] = packed = np.array(ids, "<u4").tobytes()
-        return packed
+
+@cache
+def _word_ids(vocabulary: str) -> _WordIds:
+    """One table per worker process, so later tasks start with the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+    return _WordIds(vocabulary)
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, text: str = "text", budget: int = 4096, end_id: int = 1) -> DataFrame:
@@ -52,15 +67,15 @@ def token_pieces(documents: DataFrame, vocabulary: str, text: str = "text", budg
         "piece int, start long, length long, ids_crc32 long").fields)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        known, end = _WordIds(Tokenizer.from_file(vocabulary)), np.array([end_id], "<u4").tobytes()
+        known, end = _word_ids(vocabulary), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for first, data, offsets in slices(batch.column(batch.num_columns - 1)):
                 raw = data.tobytes()
-                for i in range(len(offsets) - 1):
-                    ids = b"".join(map(known.__getitem__, raw[offsets[i]: offsets[i + 1]].split())) + end
+                chunks = [raw[a:b].split() for a, b in zip(offsets[:-1], offsets[1:])]
+                known.learn(chain.from_iterable(chunks))
+                for i, own in enumerate(chunks):
+                    ids = b"".join(map(known.__getitem__, own)) + end
                     for piece, at in enumerate(range(0, len(ids), 4 * budget)):
                         own = ids[at: at + 4 * budget]
                         rows.append(first + i)
@@ -68,8 +83,6 @@ def token_pieces(documents: DataFrame, vocabulary: str, text: str = "text", budg
                         starts.append(at // 4)
                         lengths.append(len(own) // 4)
                         sums.append(zlib.crc32(own))
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
             kept = batch.select(range(batch.num_columns - 1)).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(pieces, pa.int32()), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums))],
