@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcount.llm import decontamination, packing, quality, sharding, similar_sets
+from trailcount.llm import decontamination, packing, quality, repeats, sharding, similar_sets
 from trailcount.llm.frames import table, tokenizer_file
 
 
@@ -48,3 +48,11 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     return similar_sets.similar_documents(documents, size=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def cut_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 400-byte strings that occur more than once."""
+    found = repeats.repeated_spans(table(spark, tables_dir, "documents").select("doc_id", "text"), length=400)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start)
+    return found.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("repeats").cast("long").alias("n_spans"), F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"))
