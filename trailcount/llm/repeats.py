@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailcount.llm.frames import sized
-from trailcount.llm.text_arrays import prefix_sums, slices, span_hash
+from trailcount.llm.text_arrays import mix, prefix_sums, slices, span_hash
 from trailcount.storage import cut_lineage
 
 GRAM = 32
@@ -53,27 +53,14 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return place, span_hash(sums, place, place + GRAM), sums
 
 
-def _count_anchors(length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, offsets in slices(batch.column(0)):
-                hashes, counts = np.unique(_anchors(data, offsets, length)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["anchor", "n"])
-
-    return run
+def _places(length: int):
+    """Every anchor of every text with a hash of its surroundings: all strings that hold it.
 
-
-def _suffixes(length: int):
-    """Anchored suffixes with what stands before them, the left side read backwards.
-
-    A text that a task has already seen is skipped. Places of one text with equal
-    surroundings are repeats at once; their span is returned (without anchor) and only
-    the first goes on.
+    Texts that a task meets more than twice add nothing new and are left out.
     """
-    before = length - GRAM
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        met: dict[int, int] = {}
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for first, data, offsets in slices(batch.column(1)):
@@ -81,27 +68,37 @@ def _suffixes(length: int):
                 row = np.searchsorted(offsets, place, "right") - 1
                 new = np.zeros(len(offsets) - 1, bool)
                 for i, key in enumerate(keys[first: first + len(new)].tolist()):
-                    new[i] = key not in seen
-                    seen.add(key)
+                    met[key] = met.get(key, 0) + 1
+                    new[i] = met[key] <= 2
                 place, hashes, row = place[new[row]], hashes[new[row]], row[new[row]]
-                start = np.maximum(place - before, offsets[row])
+                begin = offsets[row]
+                start = np.maximum(place - (length - GRAM), begin)
                 end = np.minimum(place + length, offsets[row + 1])
-                around = span_hash(sums, start, end) ^ (place - start).astype(np.uint64)
-                _, kept, back, counts = np.unique(np.stack((around, row.astype(np.uint64))), axis=1, return_index=True,
-                                                  return_inverse=True, return_counts=True) if len(place) else (None, place, place, place)
-                same = np.flatnonzero(counts[back.ravel()] > 1) if len(place) else place
-                raw = data.tobytes()
-                at = place - offsets[row]
-                right = [raw[a:b] for a, b in zip(place[kept].tolist(), end[kept].tolist())]
-                left = [raw[a:b][::-1] for a, b in zip(start[kept].tolist(), place[kept].tolist())]
-                none = [None] * len(same)
+                around = mix(span_hash(sums, start, end) + (place - start).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (hashes.view(np.int64), around.view(np.int64), keys[first + row], place - begin, start - begin, end - begin)],
+                    ["anchor", "around", "text_key", "at", "start", "end"])
+
+    return run
+
+
+def _suffixes(length: int):
+    """The suffixes at the wanted places, and what stands before them, read backwards."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
+        for batch in batches:
+            for key, text, wanted in zip(*(batch.column(i) for i in range(3))):
+                if key.as_py() in met:
+                    continue
+                met.add(key.as_py())
+                raw = text.as_buffer().to_pybytes()
+                anchor, at, n = (wanted.values.field(i) for i in range(3))
+                places = at.to_pylist()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([*hashes[kept].view(np.int64).tolist(), *none], pa.int64()),
-                    pa.array(keys[first + np.concatenate((row[kept], row[same]))]),
-                    pa.array(np.concatenate((at[kept], (start - offsets[row])[same]))),
-                    pa.array(np.concatenate((at[kept], (end - offsets[row])[same]))),
-                    pa.array(right + none, pa.binary()), pa.array(left + none, pa.binary())],
-                    ["anchor", "text_key", "start", "end", "right", "left"])
+                    anchor, n, pa.array([key.as_py()] * len(at), pa.int64()), at, pa.array([raw[i: i + length] for i in places], pa.binary()),
+                    pa.array([raw[max(0, i - length + GRAM): i][::-1] for i in places], pa.binary())],
+                    ["anchor", "n", "text_key", "at", "right", "left"])
 
     return run
 
@@ -211,23 +208,22 @@ def repeated_spans(documents: DataFrame, text: str = "text", length: int = 400)
     documents = documents.drop("repeats")
     keyed = documents.select(F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key"), F.col(text).alias("text"))
     long = keyed.where(F.octet_length("text") >= length)
-    twice = (long.groupBy("text_key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).cast("long").alias("end"))
-             .where("n > 1").select("text_key", F.lit(0).cast("long").alias("start"), "end"))
-    shared = sized(long.select("text").mapInArrow(_count_anchors(length), "anchor long, n long")
-                   .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"))
-    suffixes = long.mapInArrow(_suffixes(length), "anchor long, text_key long, start long, end long, right binary, left binary")
-    alone = "anchor is null"
+    places = cut_lineage(long.mapInArrow(_places(length), "anchor long, around long, text_key long, at long, start long, end long"))
+    kinds = places.groupBy("around").agg(F.count("*").alias("copies"), F.min("anchor").alias("anchor"), F.min(F.struct("text_key", "at")).alias("one"))
+    # equal surroundings are repeats from end to end; one of them stands for all in the suffix arrays
+    whole = places.join(kinds.where("copies > 1").select("around"), "around", "left_semi").select("text_key", "start", "end")
+    shared = kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    wanted = sized(kinds.join(shared, "anchor").groupBy("one.text_key").agg(F.collect_list(F.struct("anchor", "one.at", "n")).alias("wanted")))
+    suffixes = (long.join(wanted, "text_key").select("text_key", "text", "wanted")
+                .mapInArrow(_suffixes(length), "anchor long, n long, text_key long, at long, right binary, left binary"))
     blocks = F.ceil(F.col("n") / BLOCK_SUFFIXES).cast("int")
-    own = F.pmod(F.xxhash64("text_key", "start"), blocks)
+    own = F.pmod(F.xxhash64("text_key", "at"), blocks)
     # a suffix meets every block of its anchor once; nearly all anchors are one block
-    sorted_suffixes = (
-        suffixes.where(f"not ({alone})").join(shared, "anchor")
-        .withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("anchor", (F.greatest("_own", "_other") * 100_000 + F.least("_own", "_other")).alias("pair"),
-                "text_key", F.col("start").alias("at"), "right", "left")
-        .repartition("anchor", "pair").sortWithinPartitions("anchor", "pair", "right"))
-    found = (sorted_suffixes.mapInArrow(_scan(length), "text_key long, start long, end long")
-             .union(suffixes.where(alone).select("text_key", "start", "end")).union(twice))
+    found = (
+        suffixes.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("anchor", (F.greatest("_own", "_other") * 100_000 + F.least("_own", "_other")).alias("pair"), "text_key", "at", "right", "left")
+        .repartition("anchor", "pair").sortWithinPartitions("anchor", "pair", "right")
+        .mapInArrow(_scan(length), "text_key long, start long, end long").union(whole))
     merged = sized(found.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
                    .mapInArrow(_merge, "_text_key long, _spans array<struct<start: long, end: long>>"))
     return (documents.withColumn("_key", F.xxhash64(F.coalesce(F.col(text), F.lit("")))).join(merged, F.col("_key") == F.col("_text_key"), "left")
