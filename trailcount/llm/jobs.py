@@ -5,11 +5,14 @@ Every job takes ``(spark, tables_dir)`` and works on all rows and whole texts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcount.llm import decontamination, packing, quality, repeats, sharding, similar_sets
+from trailcount.llm import decontamination, html_text, packing, quality, repeats, sharding, similar_sets, warc
 from trailcount.llm.frames import table, tokenizer_file
+from trailcount.storage import job_dir
 
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +59,19 @@ def cut_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start)
     return found.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), removed.alias("n_removed"),
                         F.size("repeats").cast("long").alias("n_spans"), F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives in the shared folder and read back."""
+    path = job_dir(spark, tables_dir, "warc", uuid.uuid4().hex)
+    warc.write_archives(table(spark, tables_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes",
+        F.when(F.col("record_type") == "revisit", F.col("payload_digest")).otherwise(warc.payload_digest(F.col("payload"))).alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page."""
+    found = html_text.extract_text(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
