@@ -10,8 +10,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcount.llm import decontamination, html_text, packing, quality, repeats, sharding, similar_sets, warc
-from trailcount.llm.frames import table, tokenizer_file
+from trailcount.llm import (decontamination, html_text, lm_scoring, packing, quality, repeats, sharding, similar_sets, toxicity,
+                            warc)
+from trailcount.llm.frames import sized, table, tokenizer_file
 from trailcount.storage import job_dir
 
 
@@ -75,3 +76,24 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every page."""
     found = html_text.extract_text(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+#: Toxic texts that the chain learns from (and twice as many others), whatever the corpus size.
+LABELLED_TEXTS = 3000
+
+
+def score_documents_for_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels; the rest can test it."""
+    held_out = lambda c: F.pmod(F.crc32(F.col(c).cast("string")), F.lit(4)) == 2
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").where(~held_out("doc_id"))
+    chain = toxicity.fit_chain(*toxicity.labelled_sample(documents, labels, "doc_id", "text", "toxic", LABELLED_TEXTS))
+    scored = toxicity.score_toxicity(documents, chain)
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "offences")
+
+
+def score_documents_for_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close every document is to those labelled as good: low scores are closest."""
+    good = sized(table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True)))
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    return lm_scoring.score_likeness(documents, "good").select("doc_id", "n_tokens", "target_loss", "corpus_loss", "score")
