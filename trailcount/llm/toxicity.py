@@ -84,16 +84,16 @@ def _marginals(chain: Chain, places: np.ndarray, evidence: np.ndarray, n: int) -
 def fit_chain(texts: list[str], toxic: list[int], rounds: int = 60) -> Chain:
     """Learn features and weights from labelled texts; without toxic ones nothing is ever toxic."""
     labels = np.array(toxic, bool)
-    known, tagged = {}, []
-    for first, data, offsets in slices(pa.array(texts, pa.large_string())):
-        row, _, _, kinds = _features(data, offsets)
-        near = kinds[0]
-        around = mix(np.roll(near, 1) + np.uint64(3) * np.roll(near, -1))
-        tagged.append((labels[first + row], row + first, around, kinds))
+    column, known = pa.array(texts, pa.large_string()), {}
     for k in range(len(BEGINNINGS)):
-        feature = np.concatenate([t[3][k] for t in tagged]) if tagged else np.empty(0, np.uint64)
-        bad = np.concatenate([t[0] for t in tagged]) if tagged else np.empty(0, bool)
-        around = np.concatenate([t[2] for t in tagged]) if tagged else np.empty(0, np.uint64)
+        # one kind of feature at a time, so memory holds three numbers a word
+        parts = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, bool))]
+        for first, data, offsets in slices(column):
+            row, _, _, kinds = _features(data, offsets)
+            near = kinds[0]
+            parts.append((kinds[k], mix(np.roll(near, 1) + np.uint64(3) * np.roll(near, -1)), labels[first + row]))
+        feature, around, bad = map(np.concatenate, zip(*parts))
+        del parts
         _, once = np.unique(mix(feature + np.uint64(7) * around), return_index=True)
         once = once[feature[once] != 0]
         values, at = np.unique(feature[once], return_inverse=True)
@@ -108,8 +108,9 @@ def fit_chain(texts: list[str], toxic: list[int], rounds: int = 60) -> Chain:
     features = np.array(sorted(known), np.uint64)
     chain = Chain(features, np.array([known[f] for f in features.tolist()]))
     sequences = []
-    for bad, row, _, kinds in tagged:
-        evidence = _evidence(chain, kinds)
+    for first, data, offsets in slices(column):
+        row, _, _, kinds = _features(data, offsets)
+        evidence, bad = _evidence(chain, kinds), labels[first + row]
         for r in np.unique(row[evidence > 0])[:200]:
             own = row == r
             sequences.append((evidence[own][:512], (evidence[own] > 0)[:512] & bad[own][:512]))
