@@ -91,7 +91,7 @@ def _with_partners(documents: DataFrame, text: str, size: int, percent: int) ->
     A linked set has at most ``100 - percent`` percent of its shingles to itself. A fixed
     part of all shingles is enough to see when a set has more than that.
     """
-    part = min(1.0, 2.5 * (100 - percent) / 100)
+    part = min(1.0, 1.7 * (100 - percent) / 100)
     tokens = _sets(documents, text, size, part).select("set_key", F.explode("tokens").alias("token"))
     alone = (tokens.groupBy("token").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
              .where("set_key = other").groupBy("set_key").agg(F.count("*").alias("alone")))
