@@ -16,7 +16,7 @@ GERMAN_MONTHS = ["Jan.", "Feb.", "März", "Apr.", "Mai", "Juni", "Juli", "Aug.",
 
 _MONTH_ALTERNATION = "|".join(m.replace(".", r"\.") for m in GERMAN_MONTHS)
 # day. month year hour:minute, anywhere in the cell
-GERMAN_PATTERN = r"(\d{1,2})\. (" + _MONTH_ALTERNATION + r") (\d{4}) (\d{1,2}):(\d{2})"
+GERMAN_PATTERN = r"(\d{1,2})\. (" + _MONTH_ALTERNATION + r") (\d{4}) (\d{2}):(\d{2})"
 # the whole cell: year-month-day hour:minute, seconds optional
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(:(\d{2}))?$"
 
@@ -34,7 +34,7 @@ def _part(text: Column, pattern: str, group: int) -> Column:
 
 def parse_local_time(text: Column) -> Column:
     """Wall-clock ``timestamp_ntz`` of an export time cell, NULL when unreadable."""
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
     german = F.try_make_timestamp_ntz(
         _part(t, GERMAN_PATTERN, 3), _month_number(F.regexp_extract(t, GERMAN_PATTERN, 2)),
         _part(t, GERMAN_PATTERN, 1), _part(t, GERMAN_PATTERN, 4), _part(t, GERMAN_PATTERN, 5), F.lit(0))

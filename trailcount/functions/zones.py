@@ -1,7 +1,7 @@
 """Conversion between UTC instants and Central European wall-clock time.
 
-Both directions go through ``convert_timezone`` with the session zone as the other
-side, so the result does not depend on which zone the session runs in.
+Both directions go through UTC and never through the session's own wall clock, whose
+clock changes would move or merge hours.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ LOCAL_ZONE = "Europe/Berlin"
 
 def utc_to_local(instant: Column, zone: str = LOCAL_ZONE) -> Column:
     """A ``timestamp`` instant as ``timestamp_ntz`` wall-clock time of ``zone``."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), instant.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_to_utc(wall: Column, zone: str = LOCAL_ZONE) -> Column:
     """A ``timestamp_ntz`` wall-clock time of ``zone`` as a ``timestamp`` instant."""
-    return F.convert_timezone(F.lit(zone), F.current_timezone(), wall).cast("timestamp")
+    return F.concat(F.convert_timezone(F.lit(zone), F.lit("UTC"), wall).cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def wall_clock(value) -> Column:

@@ -100,7 +100,7 @@ def standardize_features(spark: SparkSession, tables_dir: str, train_start: dt.d
     rows = align(spark, tables_dir)
     cols = ["temperature", "humidity", "wind_speed"]
     lo, hi = wall_clock(train_start), wall_clock(train_end)
-    path = job_dir(spark, tables_dir, "weather_scaling")
+    path = job_dir(spark, tables_dir, "weather_scaling", f"{train_start:%Y%m%dT%H%M%S}-{train_end:%Y%m%dT%H%M%S}")
     stats = materialize(spark, path, _inputs(tables_dir),
                         lambda: FT.fit_standardizer(rows.where((F.col("ts") >= lo) & (F.col("ts") <= hi)), ["site"], cols),
                         STATS_SCHEMA)

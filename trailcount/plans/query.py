@@ -78,7 +78,8 @@ def query_dataset(datasets: dict[str, tuple[DataFrame, str]], dataset: str, *, s
     if start_date is not None and end_date is not None:
         lo = dt.datetime.combine(start_date, dt.time())
         hi = dt.datetime.combine(end_date + dt.timedelta(days=1), dt.time())
-        df = df.where((t >= F.lit(lo).cast(df.schema[time_col].dataType)) & (t < F.lit(hi).cast(df.schema[time_col].dataType)))
+        kind = df.schema[time_col].dataType
+        df = df.where((t >= wall_clock(lo).cast(kind)) & (t < wall_clock(hi).cast(kind)))
     elif month is not None and year is not None:
         df = df.where((F.year(t) == year) & (F.month(t) == month))
     elif season is not None and year is not None:

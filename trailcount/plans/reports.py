@@ -115,7 +115,12 @@ def sensor_correlation(series: DataFrame) -> DataFrame:
     vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = n * F.col("syy") - F.col("sy") * F.col("sy")
     corr = F.when((n >= 2) & (vx > 0) & (vy > 0), (n * F.col("sxy") - F.col("sx") * F.col("sy")) / F.sqrt(vx * vy))
-    return sums.select("site", "sensor_a", "sensor_b", n.cast("long").alias("n_days"), corr.alias("corr"))
+    # pairs that never share a month have no sums, but are pairs of the site all the same
+    sensors = series.select("site", "sensor").distinct()
+    every = (sensors.withColumnRenamed("sensor", "sensor_a").join(sensors.withColumnRenamed("sensor", "sensor_b"), "site")
+             .where(F.col("sensor_a") < F.col("sensor_b")))
+    return every.join(sums, ["site", "sensor_a", "sensor_b"], "left").select(
+        "site", "sensor_a", "sensor_b", F.coalesce(n.cast("long"), F.lit(0).cast("long")).alias("n_days"), corr.alias("corr"))
 
 
 def _day_grid(bounds: DataFrame, keys: list[str]) -> DataFrame:
@@ -214,4 +219,5 @@ def region_covariates(series: DataFrame, sensors: DataFrame, aligned: DataFrame)
                  F.sum(F.when(F.col("direction") == "OUT", v)).alias("out_count"),
                  F.count_distinct(F.when(v.isNotNull(), F.col("sensor"))).alias("n_sensors")))
     cov = aligned.select("site", "ts", "temperature", "condition", "public_holiday")
-    return sums.join(cov, ["site", "ts"], "left")
+    return sums.join(cov, ["site", "ts"], "left").select(
+        "site", "region", "ts", "in_count", "out_count", "n_sensors", "temperature", "condition", "public_holiday")

@@ -60,9 +60,11 @@ daily AS (SELECT site, sensor, CAST(ts AS DATE) AS day, sum(value) AS v FROM ser
 pairs AS (
   SELECT a.site, a.sensor AS sensor_a, b.sensor AS sensor_b, a.v AS x, b.v AS y
   FROM daily a JOIN daily b ON a.site = b.site AND a.day = b.day AND a.sensor < b.sensor)
-SELECT site, sensor_a, sensor_b, count(*) AS n_days,
-       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS corr
-FROM pairs GROUP BY ALL
+SELECT a.site, a.sensor AS sensor_a, b.sensor AS sensor_b, count(x) AS n_days,
+       CASE WHEN count(x) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS corr
+FROM (SELECT DISTINCT site, sensor FROM series) a JOIN (SELECT DISTINCT site, sensor FROM series) b ON a.site = b.site AND a.sensor < b.sensor
+LEFT JOIN pairs p ON p.site = a.site AND p.sensor_a = a.sensor AND p.sensor_b = b.sensor
+GROUP BY ALL
 """
 
 _DETECTIONS = """

@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -92,25 +93,37 @@ def code_version() -> str:
 
 
 def input_version(spark: SparkSession, paths: list[str]) -> str:
-    """A fingerprint of input tables (size, file count, modification time) and of the code."""
+    """A fingerprint of every input file (path, length, modification time) and of the code."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [code_version()]
     for path in paths:
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(conf)
-        summary = fs.getContentSummary(p)
-        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
+        files, listed = fs.listFiles(p, True), []
+        while files.hasNext():
+            f = files.next()
+            listed.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+        parts += [path, *sorted(listed)]
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename a folder unless the target exists; a plain file system rename would move it inside."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     a, b = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
     fs = a.getFileSystem(conf)
     fs.mkdirs(b.getParent())
-    return bool(fs.rename(a, b))
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+            fs.makeQualified(a), fs.makeQualified(b), options)
+    except Py4JJavaError:
+        if fs.exists(b):
+            return False
+        raise
+    return True
 
 
 def materialize(spark: SparkSession, path: str, inputs: list[str], build, schema: str,
