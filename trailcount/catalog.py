@@ -35,6 +35,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("school_holiday_abroad", L), ("public_holiday", L), ("public_holiday_abroad", L),
         ("centre_open", L), ("hut_open", L), ("foliage", L), ("temp_mean", D), ("precip_mm", D),
         ("snow_cm", D), ("sunshine_h", D)),
+    "calendar_corrections": _schema(
+        ("correction_id", L), ("site", S), ("day", DATE), ("field", S), ("value", D), ("entered_at", TS)),
+    "weather_archive": _schema(
+        ("site", S), ("obs_time", TS), ("fetched_at", TS), ("temp", D), ("rhum", D), ("wspd", D),
+        ("prcp", D), ("coco", D)),
     "stations": _schema(
         ("station_id", S), ("name", S), ("country", S), ("latitude", D), ("longitude", D),
         ("elevation", D)),

@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcount.catalog import Tables
+from trailcount.catalog import SCHEMAS, Tables, table_path
 from trailcount.plans import calendar as K
+from trailcount.plans import sheet as SH
 from trailcount.plans import weather as W
 from trailcount.sources import weather as SW
-from trailcount.catalog import table_path
 from trailcount.storage import job_dir, materialize
 
 WEATHER_SCHEMA = ("station_id string, ts timestamp_ntz, temperature double, humidity double, wind_speed double, "
                   "condition int, month string")
 
-
+SITE_WEATHER_SCHEMA = ("site string, ts timestamp_ntz, temperature double, humidity double, wind_speed double, "
+                       "condition int, from_archive int")
+REVIEW_SCHEMA = ("correction_id long, site string, day date, field string, value double, entered_at timestamp, "
+                 "reason string")
+CORRECTED_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["centre_days"].fields) + ", n_corrected int"
 DAILY_SCHEMA = ("site string, day date, weekday string, weekend boolean, month int, year int, season int, "
                 "visitors_main long, visitors_second long, cars long, buses long, school_holiday boolean, "
                 "school_holiday_abroad boolean, public_holiday boolean, public_holiday_abroad boolean, "
@@ -53,6 +57,20 @@ def calendar_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _hourly_table(spark, tables_dir)
 
 
+def correct_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sheet with staff's corrections; those that could not be applied are stored beside it for review."""
+    t = Tables(spark, tables_dir)
+    inputs = [table_path(tables_dir, n) for n in ("centre_days", "calendar_corrections")]
+    materialize(spark, job_dir(spark, tables_dir, "calendar_corrections_to_review"), inputs,
+                lambda: SH.unapplied_corrections(t.centre_days, t.calendar_corrections), REVIEW_SCHEMA)
+    return materialize(spark, job_dir(spark, tables_dir, "corrected_sheet"), inputs,
+                       lambda: SH.correct_calendar(t.centre_days, t.calendar_corrections), CORRECTED_SCHEMA)
+
+
+def infer_flag_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SH.infer_flag_columns(Tables(spark, tables_dir).centre_days)
+
+
 def calendar_sigma_outliers(spark: SparkSession, tables_dir: str, k: float = 7.0) -> DataFrame:
     return K.calendar_sigma_outliers(Tables(spark, tables_dir).centre_days, k)
 
@@ -104,6 +122,24 @@ def site_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.rank1_station_weather(nearest_stations(spark, tables_dir), W.impute_weather(weather(spark, tables_dir)))
 
 
+def site_weather_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather of every clean-count hour, from the nearest station and else the archive; stored once per input version."""
+    from trailcount.jobs.counters import clean
+
+    def build() -> DataFrame:
+        first = nearest_stations(spark, tables_dir).where(F.col("rank") == 1).select("site", "station_id")
+        return W.site_weather_history(clean(spark, tables_dir), first.join(weather(spark, tables_dir), "station_id"),
+                                      SW.ingest_weather_archive(Tables(spark, tables_dir).weather_archive))
+
+    names = ("counter_rows", "channels", "devices", "sensors", "stations", "weather_obs", "weather_archive")
+    return materialize(spark, job_dir(spark, tables_dir, "site_weather_history"), [table_path(tables_dir, n) for n in names],
+                       build, SITE_WEATHER_SCHEMA)
+
+
+def weather_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.weather_forecast_accuracy(Tables(spark, tables_dir).weather_obs)
+
+
 def align_hourly_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trailcount.jobs.counters import clean
     return W.align_hourly_sources(clean(spark, tables_dir), calendar_hourly(spark, tables_dir),

@@ -122,6 +122,10 @@ def clean_counts(spark: SparkSession, tables_dir: str, start: dt.datetime | None
     return _clean_table(spark, tables_dir).drop("month")
 
 
+def mode_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.mode_split(stitch_devices(spark, tables_dir))
+
+
 def region_traffic_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.region_traffic_targets(series(spark, tables_dir), clean(spark, tables_dir), Tables(spark, tables_dir).sensors)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +18,14 @@ from trailcount.catalog import Tables, table_path
 from trailcount.functions.zones import utc_to_local, wall_clock
 from trailcount.jobs import calendar as JC
 from trailcount.jobs import counters as JK
+from trailcount.plans import backtest as BT
 from trailcount.plans import board as B
 from trailcount.plans import features as FT
 from trailcount.plans import inference as INF
 from trailcount.plans import models as M
+from trailcount.plans import pooled as PM
 from trailcount.plans import weather as W
-from trailcount.storage import input_version, job_dir, materialize, path_exists, write_parquet
+from trailcount.storage import cut_lineage, input_version, job_dir, materialize, path_exists, write_parquet
 
 TRAIN_START = dt.datetime(2023, 1, 1, 0)
 TRAIN_END = dt.datetime(2024, 12, 31, 23)
@@ -224,6 +227,34 @@ def grid_search(spark, tables_dir):
     return M.grid_search(spark, _train_rows(spark, tables_dir), _fold_dir(spark, tables_dir))
 
 
+def week_ahead_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly forecast replayed on every past week of every site."""
+    terms = BT.weekly_terms(JK.clean(spark, tables_dir), JC.site_weather_history(spark, tables_dir), JC.calendar_hourly(spark, tables_dir))
+    return BT.week_ahead_backtest(cut_lineage(terms))
+
+
+def pooled_region_model(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Train, judge and store one model for all regions; returns the evaluation per (site, target).
+
+    The model and the held-out predictions are stored under ``pooled_region_model/seed=<seed>``.
+    """
+    path = job_dir(spark, tables_dir, "pooled_region_model", f"seed={seed}")
+    drawn = PM.hold_out_tenth(PM.examples(JK.region_traffic_targets(spark, tables_dir), JC.site_weather_history(spark, tables_dir),
+                                          JC.calendar_hourly(spark, tables_dir)), ["site", "target", "ts"], seed)
+    rows = cut_lineage(PM.with_usual(cut_lineage(drawn)))
+    held_out = rows.where("held_out").fillna(-1.0, ["usual_hour"])
+    if rows.where("not held_out").isEmpty():
+        predicted = held_out.withColumn("predicted", F.lit(None).cast("double"))
+    else:
+        PM.fit(rows, seed).write().overwrite().save(f"{path}/model")
+        # a target without training rows has no usual value: the model sees -1, its baseline stays NULL
+        predicted = (PipelineModel.load(f"{path}/model").transform(held_out.withColumn("_usual", F.col("usual")).fillna(-1.0, ["usual"]))
+                     .withColumn("usual", F.col("_usual")))
+    write_parquet(predicted.select("site", "ts", "target", F.col("value").alias("actual"), "usual", "predicted"), f"{path}/held_out")
+    counted = rows.groupBy("site", "target").agg(F.count("*").alias("n_examples"), F.count_if("held_out").alias("n_test"))
+    return PM.evaluation(counted, spark.read.parquet(f"{path}/held_out"))
+
+
 def default_as_of(spark: SparkSession, tables_dir: str) -> dt.datetime:
     """The local midnight after the latest forecast issue of a site's nearest station whose
     calendar covers the following week (a single small aggregate)."""

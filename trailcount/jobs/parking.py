@@ -72,6 +72,10 @@ def rate_of_change_anomalies(spark, tables_dir, limit: float = 0.03):
     return P.rate_of_change_anomalies(history(spark, tables_dir), limit)
 
 
+def full_lot_episodes(spark, tables_dir, threshold: float = 80.0, max_gap_minutes: float = 60.0):
+    return P.full_lot_episodes(history(spark, tables_dir), threshold, max_gap_minutes)
+
+
 def lot_centroid(spark, tables_dir):
     return P.lot_centroid(Tables(spark, tables_dir).lots)
 

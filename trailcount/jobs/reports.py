@@ -109,6 +109,19 @@ def query_dataset(spark: SparkSession, tables_dir: str, dataset: str = "counts",
     return Q.query_dataset(datasets, dataset, **filters)
 
 
+def query_page(spark: SparkSession, tables_dir: str, dataset: str = "parking", **request) -> DataFrame:
+    """Answer one request of the query page; only the dataset asked for is read."""
+    sources = {
+        "parking": JP.history,
+        "counts": JK.clean,
+        "calendar": lambda *where: JC.calendar(*where).withColumn("ts", F.col("day")),
+        "weather": JC.weather,
+    }
+    if dataset not in sources:
+        raise ValueError(f"no dataset {dataset!r}; there are {sorted(sources)}")
+    return Q.query_page(sources[dataset](spark, tables_dir), dataset, **request)
+
+
 def forecast_per_series(spark, tables_dir, h: int = 336):
     from trailcount.plans.forecasting import forecast_per_series as fps
     return fps(JK.series(spark, tables_dir), h)

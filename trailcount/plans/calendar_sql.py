@@ -184,3 +184,48 @@ SELECT site, CAST(rank AS INTEGER) AS rank, station_id, distance_km FROM (
   SELECT *, row_number() OVER (PARTITION BY site ORDER BY distance_km, station_id) AS rank FROM pairs)
 WHERE rank <= 3
 """
+
+_CELLS = ["visitors_main", "visitors_second", "cars", "buses", "school_holiday", "school_holiday_abroad", "public_holiday",
+          "public_holiday_abroad", "centre_open", "hut_open", "foliage", "temp_mean", "precip_mm", "snow_cm", "sunshine_h"]
+_WHOLE = _CELLS[2:11]
+
+CORRECT_CALENDAR_SQL = f"""
+WITH named AS (SELECT *, lower(trim(field, E' \\t\\n\\r')) AS name FROM calendar_corrections),
+valid AS (
+  SELECT * FROM named
+  WHERE name IN {tuple(_CELLS)}
+    AND (value IS NULL OR (isfinite(value) AND (name NOT IN {tuple(_WHOLE)} OR (value = trunc(value) AND abs(value) < 9e18))))
+  QUALIFY row_number() OVER (PARTITION BY site, day, name ORDER BY entered_at DESC, correction_id DESC) = 1)
+SELECT s.site, s.row_no, s.day, s.weekday,
+       {", ".join(f"CASE WHEN {c}_.name IS NULL THEN s.{c} ELSE {c}_.value END AS {c}" for c in _CELLS)},
+       {" + ".join(f"CASE WHEN {c}_.name IS NULL THEN 0 ELSE 1 END" for c in _CELLS)} AS n_corrected
+FROM centre_days s
+{" ".join(f"LEFT JOIN valid {c}_ ON {c}_.site = s.site AND {c}_.day = s.day AND {c}_.name = '{c}'" for c in _CELLS)}
+"""
+
+INFER_FLAG_COLUMNS_SQL = " UNION ALL ".join(f"""
+SELECT site, '{c}' AS column_name, count(v) FILTER (v NOT IN (0, 1)) = 0 AS is_flag, count(*) - count(v) AS n_null,
+       count(*) FILTER (v = 0) AS n_zero, count(*) FILTER (v = 1) AS n_one, count(*) FILTER (v NOT IN (0, 1)) AS n_other
+FROM (SELECT site, CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN {c} END AS v FROM centre_days) GROUP BY site""" for c in _CELLS)
+
+WEATHER_FORECAST_ACCURACY_SQL = r"""
+WITH long AS (
+  SELECT station_id, obs_time, issued_at, kind,
+         CASE WHEN NOT isnan(temp) THEN temp END AS t, CASE WHEN NOT isnan(rhum) THEN rhum END AS h,
+         CASE WHEN NOT isnan(wspd) THEN wspd END AS w
+  FROM weather_obs),
+truth AS (
+  SELECT * FROM long WHERE kind = 'observed'
+  QUALIFY row_number() OVER (PARTITION BY station_id, obs_time
+    ORDER BY issued_at DESC, t DESC NULLS LAST, h DESC NULLS LAST, w DESC NULLS LAST) = 1),
+forecasts AS (
+  SELECT * FROM long WHERE kind = 'forecast' AND issued_at < obs_time
+  QUALIFY row_number() OVER (PARTITION BY station_id, obs_time, issued_at
+    ORDER BY t DESC NULLS LAST, h DESC NULLS LAST, w DESC NULLS LAST) = 1),
+errors AS (
+  SELECT f.station_id, CAST(ceil((epoch_us(f.obs_time) - epoch_us(f.issued_at)) / 864e8) AS INT) AS lead_day,
+         unnest([{'m': 'temperature', 'e': f.t - o.t}, {'m': 'humidity', 'e': f.h - o.h}, {'m': 'wind_speed', 'e': f.w - o.w}]) AS x
+  FROM forecasts f JOIN truth o USING (station_id, obs_time))
+SELECT station_id, x.m AS measure, lead_day, count(*) AS n, avg(x.e) AS bias, avg(abs(x.e)) AS mae, sqrt(avg(x.e * x.e)) AS rmse
+FROM errors WHERE x.e IS NOT NULL GROUP BY ALL
+"""

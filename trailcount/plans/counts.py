@@ -231,3 +231,21 @@ def stable_sensor_panel(series: DataFrame, at: dt.datetime) -> DataFrame:
             .groupBy("site", "ts")
             .agg(F.coalesce(F.sum(F.when(F.col("_member"), F.col("value"))), F.lit(0.0)).alias("panel_total"))
             .join(sizes, "site", "inner"))
+
+
+def mode_split(stitched: DataFrame, limit: float = COUNT_LIMIT) -> DataFrame:
+    """Monthly pedestrians and cyclists per sensor over the lines on which both were counted.
+
+    A line with only one of the two readings is left out, so an outage of one mode does
+    not shift the share.
+    """
+    def reading(mode):
+        return F.max(F.when(F.col("mode") == mode, F.col("value")))
+
+    lines = (mask_above(stitched.where(F.col("mode").isin("pedestrian", "cyclist")), "value", limit)
+             .groupBy("site", "sensor", "direction", "source_file", "line_no")
+             .agg(F.min("ts").alias("ts"), reading("pedestrian").alias("p"), reading("cyclist").alias("c"))
+             .where(F.col("p").isNotNull() & F.col("c").isNotNull()))
+    return (lines.groupBy("site", "sensor", F.trunc("ts", "month").alias("month"))
+            .agg(F.count("*").alias("n_pairs"), F.sum("p").alias("pedestrians"), F.sum("c").alias("cyclists"))
+            .withColumn("cyclist_share", F.try_divide(F.col("cyclists"), F.col("pedestrians") + F.col("cyclists"))))

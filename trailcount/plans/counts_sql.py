@@ -192,3 +192,13 @@ SELECT r.site, r.channel,
        EXISTS (SELECT 1 FROM channels c WHERE c.site = r.site AND c.channel = r.channel) AS in_registry
 FROM (SELECT DISTINCT site, channel FROM counter_rows) r
 """
+
+MODE_SPLIT_SQL = "WITH stitched AS (" + STITCH_DEVICES_SQL + r"""),
+pairs AS (
+  SELECT p.site, p.sensor, CAST(date_trunc('month', p.ts) AS DATE) AS month, p.value AS p, c.value AS c
+  FROM stitched p JOIN stitched c USING (site, sensor, direction, source_file, line_no)
+  WHERE p.mode = 'pedestrian' AND c.mode = 'cyclist' AND p.value <= 800 AND c.value <= 800)
+SELECT site, sensor, month, count(*) AS n_pairs, sum(p) AS pedestrians, sum(c) AS cyclists,
+       CASE WHEN sum(p) + sum(c) > 0 THEN sum(c) / (sum(p) + sum(c)) END AS cyclist_share
+FROM pairs GROUP BY site, sensor, month
+"""

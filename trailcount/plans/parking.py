@@ -135,3 +135,21 @@ def lot_status_map(snapshots: DataFrame, lots: DataFrame) -> DataFrame:
             .select("lot", "site", "polled_at", "latitude", "longitude", "occupancy", "capacity", "availability",
                     "status", display_rate(F.col("rate")).alias("display_rate"), rate_label(F.col("rate")).alias("rate_label"),
                     status_colour(F.col("rate")).alias("colour"), "site_latitude", "site_longitude"))
+
+
+def full_lot_episodes(history: DataFrame, threshold: float = 80.0, max_gap_minutes: float = 60.0) -> DataFrame:
+    """Longest runs of a lot's readings with a rate of at least ``threshold`` percent.
+
+    Readings without a rate are as if absent. Neighbours more than ``max_gap_minutes``
+    apart belong to different episodes.
+    """
+    by_time = Window.partitionBy("lot").orderBy("ts")
+    micros = F.unix_micros("ts")
+    rows = (history.where(F.col("rate").isNotNull())
+            .select("lot", "ts", "rate", F.lag("rate").over(by_time).alias("_rate"), (micros - F.lag(micros).over(by_time)).alias("_gap")))
+    starts = F.col("_rate").isNull() | (F.col("_rate") < threshold) | (F.col("_gap") > max_gap_minutes * 60e6)
+    full = rows.where(F.col("rate") >= threshold).withColumn("_episode", F.count_if(starts).over(by_time))
+    return (full.groupBy("lot", "_episode")
+            .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.max("rate").alias("peak_rate"), F.count("*").alias("n_readings"))
+            .select("lot", "started_at", "ended_at",
+                    ((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 60e6).alias("minutes"), "peak_rate", "n_readings"))

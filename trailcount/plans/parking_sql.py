@@ -144,3 +144,16 @@ SELECT l.lot, l.site, l.polled_at, l.latitude, l.longitude, l.occupancy, l.capac
        c.site_latitude, c.site_longitude
 FROM latest l LEFT JOIN centres c USING (site)
 """
+
+FULL_LOT_EPISODES_SQL = "WITH " + _HISTORY + r""",
+rated AS (
+  SELECT lot, ts, rate, lag(rate) OVER w AS rate_before, lag(ts) OVER w AS ts_before
+  FROM history WHERE rate IS NOT NULL WINDOW w AS (PARTITION BY lot ORDER BY ts)),
+numbered AS (
+  SELECT *, sum(CASE WHEN rate_before >= 80 AND ts - ts_before <= INTERVAL 60 MINUTE THEN 0 ELSE 1 END)
+            OVER (PARTITION BY lot ORDER BY ts) AS episode
+  FROM rated WHERE rate >= 80)
+SELECT lot, min(ts) AS started_at, max(ts) AS ended_at, (epoch_us(max(ts)) - epoch_us(min(ts))) / 6e7 AS minutes,
+       max(rate) AS peak_rate, count(*) AS n_readings
+FROM numbered GROUP BY lot, episode
+"""

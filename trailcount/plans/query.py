@@ -8,12 +8,14 @@ partitions are selected as well.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from trailcount.functions.calendar import month_name, season_code, season_months
-from trailcount.functions.zones import wall_clock
+from trailcount.functions.zones import local_to_utc, utc_to_local, wall_clock
 
 
 def _bounds(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
@@ -85,3 +87,38 @@ def query_dataset(datasets: dict[str, tuple[DataFrame, str]], dataset: str, *, s
     elif season is not None and year is not None:
         df = df.where((F.year(t) == year) & F.month(t).isin(*season_months(season)))
     return with_date_parts(df, time_col)
+
+
+#: What the query page offers: the column that names an entity, and the properties of each dataset.
+PAGE_DATASETS = {
+    "parking": ("lot", ["occupancy", "capacity", "rate"]),
+    "counts": ("site", ["in_count", "out_count", "total"]),
+    "calendar": ("site", ["visitors_main", "visitors_second", "cars", "buses"]),
+    "weather": ("station_id", ["temperature", "humidity", "wind_speed"]),
+}
+
+
+def query_page(rows: DataFrame, dataset: str, entity: str | None = None, properties: Sequence[str] | None = None,
+               start_date: dt.date | None = None, end_date: dt.date | None = None) -> DataFrame:
+    """Chosen properties of one entity or all, long, for local dates from ``start_date`` to ``end_date``.
+
+    ``rows`` has a time column ``ts``: an instant, a wall-clock time or a day. The bounds
+    are compared with it as stored, so they reach the scan. Unknown properties are an error.
+    """
+    entity_column, offered = PAGE_DATASETS[dataset]
+    chosen = list(dict.fromkeys(offered if properties is None else properties))
+    if unknown := set(chosen) - set(offered):
+        raise ValueError(f"{dataset} has no {sorted(unknown)}; it offers {offered}")
+    kind = rows.schema["ts"].dataType
+    bound = lambda day: local_to_utc(wall_clock(day)) if kind == TimestampType() else wall_clock(day).cast(kind)
+    if entity is not None:
+        rows = rows.where(F.col(entity_column) == entity)
+    if start_date is not None:
+        rows = rows.where(F.col("ts") >= bound(start_date))
+    if end_date is not None:
+        rows = rows.where(F.col("ts") < bound(end_date + dt.timedelta(days=1)))
+    local = utc_to_local(F.col("ts")) if kind == TimestampType() else F.col("ts").cast("timestamp_ntz")
+    values = F.array(*[F.struct(F.lit(p).alias("property"), F.col(p).cast("double").alias("value")) for p in chosen])
+    if not chosen:
+        values = F.array().cast("array<struct<property: string, value: double>>")
+    return rows.select(F.col(entity_column).alias("entity"), local.alias("ts"), F.explode(values).alias("p")).select("entity", "ts", "p.*")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailcount.functions.geo import haversine_km
-from trailcount.storage import cut_lineage
 from trailcount.operators.series import fill_backward, fill_forward, interpolate_by_position, local_peaks, rolling_zscore
+from trailcount.sources.weather import typed_weather
+from trailcount.storage import cut_lineage
 
 MEASURES = ["temperature", "humidity", "wind_speed"]
 
@@ -136,6 +137,35 @@ def nearest_stations(sensors: DataFrame, stations: DataFrame, k: int = 3,
     return out
 
 
+def site_weather_history(hours: DataFrame, station_hours: DataFrame, archive_hours: DataFrame) -> DataFrame:
+    """Weather of every (site, ts) of ``hours``: the station's measures, and the archive's where those lack.
+
+    ``from_archive`` counts the measures that the archive filled; nothing is interpolated.
+    """
+    measures = ["temperature", "humidity", "wind_speed", "condition"]
+    archive = archive_hours.select("site", "ts", *[F.col(m).alias(f"_{m}") for m in measures])
+    filled = sum(((F.col(m).isNull() & F.col(f"_{m}").isNotNull()).cast("int") for m in measures), F.lit(0))
+    return (hours.select("site", "ts").join(station_hours.select("site", "ts", *measures), ["site", "ts"], "left")
+            .join(archive, ["site", "ts"], "left")
+            .select("site", "ts", *[F.coalesce(m, f"_{m}").alias(m) for m in measures], filled.alias("from_archive")))
+
+
+def weather_forecast_accuracy(weather_obs: DataFrame) -> DataFrame:
+    """Error of every issued forecast against the observed hour, by station, measure and days ahead."""
+    measures = ["temperature", "humidity", "wind_speed"]
+    typed = typed_weather(weather_obs)
+    truth = (typed.where("kind = 'observed'").groupBy("station_id", "obs_time")
+             .agg(F.max(F.struct("issued_at", *measures)).alias("o")))
+    forecasts = (typed.where("kind = 'forecast' and issued_at < obs_time").groupBy("station_id", "obs_time", "issued_at")
+                 .agg(F.max(F.struct(*measures)).alias("f")))
+    ahead = F.ceil((F.unix_micros("obs_time") - F.unix_micros("issued_at")) / 86_400_000_000).cast("int")
+    pairs = forecasts.join(truth, ["station_id", "obs_time"]).select("station_id", ahead.alias("lead_day"), F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), (F.col(f"f.{m}") - F.col(f"o.{m}")).alias("e")) for m in measures])).alias("p"))
+    return (pairs.select("station_id", "p.measure", "lead_day", "p.e").where(F.col("e").isNotNull())
+            .groupBy("station_id", "measure", "lead_day")
+            .agg(F.count("*").alias("n"), F.avg("e").alias("bias"), F.avg(F.abs("e")).alias("mae"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse")))
+
+
 def rank1_station_weather(nearest: DataFrame, weather: DataFrame) -> DataFrame:
     """Each site's hourly weather from its nearest station."""
     first = nearest.where(F.col("rank") == 1).select("site", "station_id")

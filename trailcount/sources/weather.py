@@ -39,3 +39,10 @@ def ingest_weather(weather_obs: DataFrame) -> DataFrame:
     """Observed hours per station: latest issue wins, then the later UTC hour (autumn 02:00 twice)."""
     observed = typed_weather(weather_obs.where(F.col("kind") == "observed"))
     return latest_per_hour(observed, [F.col("issued_at"), F.col("obs_time")])
+
+
+def ingest_weather_archive(weather_archive: DataFrame) -> DataFrame:
+    """Archived hours per site, typed like observed ones: the latest fetch wins whole, then the later UTC hour."""
+    as_feed = weather_archive.select(F.col("site").alias("station_id"), F.lit("archive").alias("kind"), "obs_time",
+                                     F.col("fetched_at").alias("issued_at"), "temp", "rhum", "wspd", "coco")
+    return latest_per_hour(typed_weather(as_feed), [F.col("issued_at"), F.col("obs_time")]).withColumnRenamed("station_id", "site")
