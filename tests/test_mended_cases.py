@@ -76,3 +76,49 @@ def test_sensors_without_a_shared_month_are_a_pair(spark):
 def test_time_cells_are_trimmed_of_any_white_space(spark):
     rows = spark.createDataFrame([("\t2023-03-03 14:00:00 \n",), ("3. März 2023 4:00",)], "t string").select(parse_local_time(F.col("t")).cast("string").alias("t"))
     assert [r.t for r in rows.collect()] == ["2023-03-03 14:00:00", None]
+
+
+def test_a_merge_lost_while_replacing_partitions_is_completed(spark, tmp_path, monkeypatch):
+    from trailcount import storage
+    from trailcount.operators.merge import merge_latest
+
+    schema, store = "k long, v long, part string", str(tmp_path / "store")
+    merge = lambda rows: merge_latest(spark, spark.createDataFrame(rows, schema), store, ["k"], ["v"], ["part"], schema)
+    merge([(1, 1, "a"), (2, 1, "b")])
+    whole = storage.write_parquet
+
+    def lost(df, path, *args, **kwargs):
+        if path == store:
+            raise RuntimeError("lost")
+        whole(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(storage, "write_parquet", lost)
+    with pytest.raises(RuntimeError):
+        merge([(3, 1, "a")])
+    monkeypatch.setattr(storage, "write_parquet", whole)
+    spark.createDataFrame([(9, 9, "a")], schema).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{store}/part=a")
+    merge([(4, 1, "b")])
+    merge([(2, 5, "b")])
+    assert {tuple(r) for r in spark.read.schema(schema).parquet(store).collect()} == {(1, 1, "a"), (2, 5, "b"), (3, 1, "a"), (4, 1, "b")}
+
+
+def test_the_newest_routing_decides_an_uploads_status(spark, sf001, tmp_path):
+    from trailcount.jobs.uploads import Tables, route_batch
+
+    t = Tables(spark, sf001)
+    upload = t.upload_files.where("category = 'counts'").limit(3).cache()
+    stores = {n: str(tmp_path / n) for n in ("archive", "quarantine", "counts", "calendar", "weather", "status")}
+    before = {r.upload_id: r.status for r in route_batch(spark, upload, t.channels.limit(0), stores).collect()}
+    after = {r.upload_id: r.status for r in route_batch(spark, upload, t.channels, stores).collect()}
+    assert set(before.values()) == {"quarantined"} and "accepted" in after.values()
+
+
+def test_the_forecast_board_keeps_unscored_hours(spark):
+    from trailcount.plans.board import forecast_board
+
+    hours = spark.createDataFrame([("s", dt.datetime(2024, 1, 1, h)) for h in range(3)], "site string, ts timestamp_ntz")
+    sensors = spark.createDataFrame([("s", "North"), ("s", "North"), ("t", "South")], "site string, region string")
+    scored = spark.createDataFrame([("s", dt.datetime(2024, 1, 1, h), x, 5 * h) for h in (0, 1) for x in ("North IN", "North OUT", "in", "out")],
+                                   "site string, ts timestamp_ntz, target string, prediction long")
+    found = {(r.area, r.ts.hour): r.traffic for r in forecast_board(scored, hours, sensors).collect()}
+    assert found == {(a, h): v for a in ("site", "North") for h, v in ((0, 0.0), (1, 10.0), (2, None))}

@@ -25,7 +25,7 @@ from trailcount.plans import inference as INF
 from trailcount.plans import models as M
 from trailcount.plans import pooled as PM
 from trailcount.plans import weather as W
-from trailcount.storage import cut_lineage, input_version, job_dir, materialize, path_exists, write_parquet
+from trailcount.storage import cut_lineage, job_dir, materialize, path_exists, write_parquet
 
 TRAIN_START = dt.datetime(2023, 1, 1, 0)
 TRAIN_END = dt.datetime(2024, 12, 31, 23)
@@ -158,18 +158,13 @@ def train_traffic_models(spark: SparkSession, tables_dir: str, run_id: str = DEF
     write_parquet(stats, rd + "/stats")
     result = M.train_models(spark, _labelled(spark, tables_dir), rd, run_id)
     write_parquet(result, rd + "/evaluation")
-    spark.createDataFrame([(input_version(spark, _inputs(tables_dir)),)], "v string").coalesce(1) \
-        .write.mode("overwrite").text(rd + "/_inputs")
     return spark.read.parquet(rd + "/evaluation")
 
 
 def ensure_run(spark: SparkSession, tables_dir: str, run_id: str) -> str:
-    """The folder of a stored run; the default run is trained first when absent or out of date."""
+    """The folder of a stored run. Only training replaces a run; the default one is trained here if there is none."""
     rd = run_dir(spark, tables_dir, run_id)
-    current = path_exists(spark, rd + "/manifest/_SUCCESS") and path_exists(spark, rd + "/_inputs")
-    if current:
-        current = spark.read.text(rd + "/_inputs").first()[0] == input_version(spark, _inputs(tables_dir))
-    if not current and run_id == DEFAULT_RUN:
+    if run_id == DEFAULT_RUN and not path_exists(spark, rd + "/evaluation/_SUCCESS"):
         train_traffic_models(spark, tables_dir, run_id)
     return rd
 
@@ -311,7 +306,8 @@ def weekly_forecast_board(spark: SparkSession, tables_dir: str, run_id: str = DE
     """Features, scoring and the regional board for the coming week, written keyed by run and as_of."""
     as_of = as_of or default_as_of(spark, tables_dir)
     fc = score_forecast(spark, tables_dir, run_id, as_of)
-    board = B.board_from_targets(fc.select("site", "ts", "target", F.col("prediction").cast("double").alias("value")))
+    hours = INF.inference_hours(JC.calendar_hourly(spark, tables_dir), as_of)
+    board = B.forecast_board(fc, hours, Tables(spark, tables_dir).sensors)
     path = job_dir(spark, tables_dir, "boards", f"run_id={run_id}", f"as_of={as_of:%Y-%m-%d}")
     write_parquet(board, path)
     return spark.read.parquet(path)

@@ -3,19 +3,18 @@
 A merge reads only the stored partitions the incoming rows touch, keeps per key
 the row that is greatest by the given order columns, writes the result to a
 staging folder made by this call, and swaps it in with a dynamic partition
-overwrite. Merging the same rows twice gives the same table, so a replayed
-micro-batch is harmless.
+overwrite. A swap that a lost run left half done is completed by the next merge.
+Merging the same rows twice gives the same table, so a replayed micro-batch is harmless.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcount.storage import delete_own_path, path_exists, write_parquet
+from trailcount.storage import finish_replacements, path_exists, replace_partitions
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,15 +30,12 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, store: str, keys: Seq
     """Merge ``incoming`` into the table at ``store`` (created if absent); returns the stored table."""
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     incoming = incoming.select(*columns)
+    finish_replacements(spark, store, list(partition_by), schema)
     if path_exists(spark, store):
         touched = incoming.select(*partition_by).distinct()
         stored = spark.read.schema(schema).parquet(store).join(touched, list(partition_by), "left_semi")
         rows = stored.select(*columns).unionByName(incoming)
     else:
         rows = incoming
-    merged = latest_by_key(rows, keys, order)
-    staging = f"{store.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    write_parquet(merged, staging, list(partition_by))
-    write_parquet(spark.read.schema(schema).parquet(staging), store, list(partition_by), only_touched=True)
-    delete_own_path(spark, staging)
+    replace_partitions(latest_by_key(rows, keys, order), store, list(partition_by), schema)
     return spark.read.schema(schema).parquet(store).select(*columns)

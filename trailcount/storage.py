@@ -56,6 +56,34 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.save(path)
 
 
+def replace_partitions(df: DataFrame, store: str, partition_by: list[str], schema: str) -> None:
+    """Put ``df`` in place of the partitions it reaches in the table at ``store``.
+
+    The rows are staged whole beside the store first. A run that is lost while partitions
+    are being replaced leaves that staging folder, and ``finish_replacements`` completes it.
+    """
+    spark, staging = df.sparkSession, f"{store.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    write_parquet(df, staging, partition_by)
+    write_parquet(spark.read.schema(schema).parquet(staging), store, partition_by, only_touched=True)
+    delete_own_path(spark, staging)
+
+
+def finish_replacements(spark: SparkSession, store: str, partition_by: list[str], schema: str) -> None:
+    """Complete replacements that an earlier run staged whole but did not finish.
+
+    Call it before reading the store for a merge; a store has one writer at a time. A
+    completed staging folder of another run is marked as done and left in place.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}_staging")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        staging = status.getPath().toString()
+        if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/_DONE"):
+            write_parquet(spark.read.schema(schema).parquet(staging), store, partition_by, only_touched=True)
+            fs.create(jvm.org.apache.hadoop.fs.Path(f"{staging}/_DONE")).close()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared folder."""
     shared_root(df.sparkSession)
