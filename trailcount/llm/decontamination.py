@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailcount.llm.text_arrays import LETTERS, slices, windows, words
+from trailcount.llm.text_arrays import LETTERS, slices, words
 from trailcount.storage import cut_lineage
 
 #: Benchmark windows held by a task at a time (about 100 bytes each); more are taken in blocks.
