@@ -27,6 +27,10 @@ from trailcount.storage import cut_lineage
 #: Distinct words whose token ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
 
+#: New words encoded in one call, with ``MARK`` between them: a call costs more than a word.
+WORDS_A_CALL = 200
+MARK = "\u266a"
+
 
 class _WordIds(dict):
     """Token ids (little-endian, 4 bytes each) of white-space separated chunks of text.
@@ -38,14 +42,27 @@ class _WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, chunks: Iterable[bytes]) -> None:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = list(set(chunks).difference(self))
-        for chunk, got in zip(new, self.tokenizer.encode_batch_fast(
-                [x.decode("utf-8", "replace") for x in new], add_special_tokens=False)):
-            self[chunk] = np.array(got.ids, "<u4").tobytes()
+        new = [x for x in set(chunks) if x not in self]
+        groups = [new[i: i + WORDS_A_CALL] for i in range(0, len(new), WORDS_A_CALL)]
+        alone = []
+        for group, ids in zip(groups, self._encode([f" {MARK} ".encode().join(g).decode("utf-8", "replace") for g in groups])):
+            cuts = np.flatnonzero(ids == self.mark) if self.mark is not None else ()
+            if len(cuts) != len(group) - 1:  # a word holds the mark itself
+                alone += group
+                continue
+            raw, ends = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
+            self.update(zip(group, (raw[a:b] for a, b in zip([0, *(x + 4 for x in ends[:-1])], ends))))
+        for chunk, ids in zip(alone, self._encode([x.decode("utf-8", "replace") for x in alone])):
+            self[chunk] = ids.tobytes()
 
 
 @cache
