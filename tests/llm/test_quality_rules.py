@@ -44,5 +44,14 @@ def test_limits_follow_the_source(spark):
     assert sum(kept.values()) == 601
 
 
+def test_a_small_source_keeps_its_own_style(spark):
+    rng = random.Random(3)
+    prose = lambda letters: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, letters))) for _ in range(60))
+    rows = [(i, prose(8), "en", "blog") for i in range(300)] + [(300 + i, prose(24), "en", "chemistry") for i in range(150)]
+    rows += [(900, " ".join("ab#$%*" for _ in range(60)), "en", "chemistry"), (901, " ".join("ab#$%*" for _ in range(60)), "en", "only one text")]
+    kept = {r.doc_id: r.kept for r in quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert {i for i, k in kept.items() if not k} == {900, 901}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert quality_verdicts(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0

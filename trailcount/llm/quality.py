@@ -16,8 +16,8 @@ from trailcount.storage import cut_lineage
 #: in which nearly every document has the same value does not reject the next best one.
 MEASURES = {"symbol_share": 0.01, "word_length": 0.35, "repeat_run_share": 0.04}
 
-#: Groups with fewer documents take the thresholds of their whole language.
-LEAST_GROUP = 200
+#: The limits of the whole language weigh as much in a group's limits as this many of its documents.
+LANGUAGE_WEIGHT = 10
 
 _SPACE = r"[\\x20\\x09-\\x0D]+"
 _SYMBOLS = "#*$%&|<>"
@@ -80,17 +80,22 @@ def thresholds(documents: DataFrame, text: str = "text", language: str = "lang",
 
     A limit is the median plus ``reach`` times the distance from the 5th percentile to the
     median. The lower half is used because junk raises these measures: a group stays
-    protected while less than half of it is junk.
+    protected while less than half of it is junk. The fewer documents a group has, the less
+    they tell about its style, and the more its limits lean towards those of its language.
     """
     seen = measures(documents.select(text, F.col(language).alias("_lang"), F.col(source).alias("_source")), text, False)
     by_source = cut_lineage(seen.where("n_words > 0").groupBy("_lang", "_source").agg(
         F.count("*").alias("_n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]))
     by_language = by_source.groupBy("_lang").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES])
+
+    def limit(sketch: str, least: float) -> Column:
+        low, mid = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.05, 0.5))
+        return mid + reach * F.greatest(mid - low, F.lit(least))
+
     limits = []
     for name, least in MEASURES.items():
-        sketch = F.when(F.col("_n") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"{name}_all"))
-        low, mid = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.05, 0.5))
-        limits.append((mid + reach * F.greatest(mid - low, F.lit(least))).alias(f"_max_{name}"))
+        own, whole = (limit(sketch, least) for sketch in (name, f"{name}_all"))
+        limits.append(((F.col("_n") * own + LANGUAGE_WEIGHT * whole) / (F.col("_n") + LANGUAGE_WEIGHT)).alias(f"_max_{name}"))
     return (by_source.join(by_language.withColumnRenamed("_lang", "_of"), F.col("_lang").eqNullSafe(F.col("_of")))
             .select("_lang", "_source", *limits))
 
