@@ -51,7 +51,7 @@ def test_components_equal_all_pairs(spark, monkeypatch, size, percent, frequent,
 
 
 def test_null_ids_repeated_rows_and_an_empty_table(spark):
-    docs = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (None, "x y z"), (None, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (4, "p q r s"), (None, "x y z"), (None, "x y z"), (None, "u v w"), (None, None), (None, None)], "doc_id long, text string")
     kept = sorted(((r.doc_id, r.text) for r in one_of_each(similar_documents(docs)).collect()), key=str)
-    assert kept == sorted([(4, "a b c d"), (4, "a b c d"), (None, "x y z"), (None, None)], key=str)
+    assert kept == sorted([(4, "a b c d"), (4, "p q r s"), (None, "x y z"), (None, "u v w"), (None, None), (None, None)], key=str)
     assert similar_documents(docs.limit(0)).count() == 0

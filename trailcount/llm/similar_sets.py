@@ -205,26 +205,32 @@ def linked_sets(documents: DataFrame, text: str, size: int, percent: int) -> Dat
 
 def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
                       percent: int = 80) -> DataFrame:
-    """``documents`` with ``n_shingles``, ``set_key`` and ``component_id``.
+    """``documents`` with ``n_shingles``, ``set_key``, ``component_id`` and ``component_key``.
 
     Shingles are ``size`` consecutive words (white-space separated, A-Z lower-cased), a
     text of fewer words being one shingle. Two documents are linked when ``100 *
     intersection >= percent * union``; ``component_id`` is the least id that links lead to.
     Texts without words (null, empty, blank) are linked with nothing and keep their own id.
     Ids may repeat or be null: a null id never names a component that has another one.
+    ``component_key`` tells components apart whatever their ids; it is null for a row alone.
     """
-    keyed = with_set_key(documents.drop("component_id"), text, size)
+    keyed = with_set_key(documents.drop("component_id", "component_key"), text, size)
     roots = linked_sets(documents, text, size, percent)
     slim = keyed.where("n_shingles > 0").select(F.col(doc_id).alias("_id"), "set_key")
     named = slim.groupBy("set_key").agg(F.min("_id").alias("_id"), F.count("*").alias("_n"))
     named = named.join(roots, named.set_key == roots.node, "left").withColumn("_root", F.coalesce("root", "set_key"))
     least = named.groupBy("_root").agg(F.min("_id").alias("component_id"), F.sum("_n").alias("_n")).where("_n > 1")
-    names = sized(named.select("set_key", "_root").join(least, "_root").select("set_key", F.col("component_id").alias("_least")))
+    names = sized(named.select("set_key", "_root").join(least, "_root")
+                  .select("set_key", F.col("component_id").alias("_least"), F.col("_root").alias("component_key")))
     return (keyed.join(names, "set_key", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.coalesce("_least", doc_id)).otherwise(F.col(doc_id)))
-            .select(*keyed.columns, "component_id"))
+            .withColumn("component_key", F.when(F.col("n_shingles") > 0, F.col("component_key")))
+            .select(*keyed.columns, "component_id", "component_key"))
 
 
 def one_of_each(found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The documents of ``similar_documents`` that name their component; rows with one id stay together."""
-    return found.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).drop("n_shingles", "set_key", "component_id")
+    """One row of every component of ``similar_documents``, one with the least id; rows without words all stay."""
+    named = found.where(F.col(doc_id).eqNullSafe(F.col("component_id")))
+    # several rows can have the least id, or none; only components of more than one row are looked at for that
+    shared = named.where("component_key is not null").dropDuplicates(["component_key"])
+    return named.where("component_key is null").union(shared).drop("n_shingles", "set_key", "component_id", "component_key")
