@@ -22,6 +22,16 @@ def test_only_the_article_is_kept():
         assert text == "\n".join([ARTICLE[0], ARTICLE[1], ARTICLE[2], ARTICLE[3]])
 
 
+def test_lines_beside_left_out_ones_stay():
+    aside = "<aside><p>Other</p><p>pages</p><p>to read</p><p>now</p></aside>"
+    prose = "<p>" + "A long paragraph of prose. " * 20 + "</p>"
+    links = "".join(f"<li><a href='/{i}'>Source {i}</a></li>" for i in range(4))
+    for body in ("article", "div"):
+        lines = main_text(f"<{body}><h1>News</h1>{aside}{prose}{aside}<ul>{links}</ul>{prose}{aside}<p>The end.</p></{body}>").split("\n")
+        assert [x[:8] for x in lines] == ["News", "A long p", *["Source " + str(i) for i in range(4)], "A long p", "The end."]
+    assert main_text(f"<article>{prose}<ul>{links}</ul><p>The end.</p></article>").endswith("Source 3\nThe end.")
+
+
 def test_odd_pages_give_a_defined_text(spark):
     rows = [(1, None), (2, ""), (3, "no markup at all"), (4, "<nav>menu</nav>"), (5, "<p>a<p>b" * 3000), (6, "<script>unclosed"), (7, "5 < 6 & 7 > 3"), (7, "<article><p>One word</article>")]
     got = [r.text for r in extract_text(spark.createDataFrame([(*r, "old") for r in rows], "page_id long, html string, text string")).orderBy("page_id", "html").collect()]

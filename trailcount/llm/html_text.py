@@ -2,8 +2,9 @@
 
 Markup is stripped to lines, one per block element. Text lengths are summed over a
 sliding window of lines: the sum surges where the article begins and dives where it
-ends. Lines in between are kept. Menus, notices and the like are known by their elements
-and names; they weigh nothing and are left out wherever they stand.
+ends. All lines between the first surge and the last dive are kept, and all of an article
+or main element. Menus, notices and the like are known by their elements and names; they
+are left out wherever they stand, and the lines around them count as neighbours.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ _HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s
 
 _CONTAINERS = frozenset("div section main article nav header footer aside form ul ol dl table blockquote figure details dialog body".split())
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr address figcaption caption summary fieldset legend head html".split())
+_ARTICLE = frozenset(("article", "main"))
 _OUTSIDE = frozenset("nav footer aside form dialog".split())
 #: Words in a class, id or role that mark something other than the article.
 _OUTSIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu menubar
@@ -35,9 +37,9 @@ _OUTSIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising sp
     recommended recommendations pagination pager widget toolbar copyright""".split())
 
 
-def _lines(html: str) -> list[tuple[str, int]]:
-    """Text lines with their weight: characters outside links; lines of known surroundings are left out as ('', 0)."""
-    lines: list[tuple[str, int]] = []
+def _lines(html: str) -> list[tuple[str, int, bool]]:
+    """Text lines without known surroundings: text, characters outside links, and whether an article or main element holds it."""
+    lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     opened: list[tuple[str, bool]] = []
     linked, in_link, outside, at = 0, False, False, 0
@@ -45,8 +47,8 @@ def _lines(html: str) -> list[tuple[str, int]]:
     def end_line() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
-        if text:
-            lines.append(("", 0) if outside else (text, max(0, len(text) - linked)))
+        if text and not outside:
+            lines.append((text, max(0, len(text) - linked), any(x in _ARTICLE for x, _ in opened)))
         parts.clear()
         linked = 0
 
@@ -98,18 +100,18 @@ def main_text(html: str) -> str:
     The surge threshold is a share of the page's own largest window, so short articles count too.
     """
     lines = _lines(html)
-    weights = [w for _, w in lines] + [0] * WINDOW
+    weights = [w for _, w, _ in lines] + [0] * WINDOW
     sums = [sum(weights[i: i + WINDOW]) for i in range(len(lines))]
     surge = min(80, max(sums, default=0) / 5)
-    kept, inside = [], False
-    for (text, weight), ahead in zip(lines, sums):
+    found, inside = [], False
+    for i, ahead in enumerate(sums):
         if not inside:
-            inside = ahead >= surge and weight > 0
+            inside = ahead >= surge and weights[i] > 0
         elif not ahead:
             inside = False
-        if inside and text:
-            kept.append(text)
-    return "\n".join(kept)
+        if inside:
+            found.append(i)
+    return "\n".join(text for i, (text, _, marked) in enumerate(lines) if marked or found and found[0] <= i <= found[-1])
 
 
 def extract_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
