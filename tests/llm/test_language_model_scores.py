@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+from trailcount.llm import lm_scoring
 from trailcount.llm.lm_scoring import score_likeness
 
 
@@ -33,5 +34,16 @@ def test_losses_equal_plain_counts_and_separate_held_out_texts(spark):
     assert max(near) < min(far)
 
 
+def test_rare_words_count_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_WORDS", 100_000)
+    rows = [(i, "sun moon sea sky " * 2500, False) for i in range(80)]
+    rows += [(100, "sun quorum writ", True), (101, "sun quorum writ", False), (102, "sun dribble offside", False), (103, "sun dribble offside", False)]
+    got = {r.doc_id: r for r in score_likeness(spark.createDataFrame(rows, "doc_id long, text string, wanted boolean"), "wanted").collect()}
+    assert len(got) == len(rows) and got[101].score < got[102].score - 1
+    plain = lambda n: 0.4 * (n + 1) / (800_012 + 8 + 1)
+    want = [0.6 * 84 + plain(200_004), 0.6 * 2 / 200_004 + plain(2), 0.6 * 2 / 2 + plain(2)]  # "writ" follows "quorum" in two texts
+    assert math.isclose(got[101].corpus_loss, -sum(map(math.log, want)) / 3, rel_tol=1e-9)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert score_likeness(spark.createDataFrame([], "doc_id long, text string, wanted boolean"), "wanted").count() == 0

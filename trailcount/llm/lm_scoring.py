@@ -1,83 +1,104 @@
 """How much more a text resembles target documents than the corpus: cross-entropy difference.
 
 Two n-gram models, one of the target documents and one of all, share their vocabulary,
-n-gram list and smoothing, so their losses differ only by what the texts say. Counts
-cover every document. Vocabulary and word pairs are kept by their share of the corpus,
-which bounds the models at any corpus size; rarer pairs back off to single words.
+n-gram list and smoothing, so their losses differ only by what the texts say. Every word
+and word pair of the corpus counts, however rare. The counts are too many for one machine:
+documents are dealt into blocks, each block sends its n-grams to be added up by ranges of
+their hash, and gets back the totals of just those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailcount.llm.text_arrays import mix, slices, words
-from trailcount.storage import cut_lineage
 
-#: A word or pair stays in the models when it makes up one part in this many: at most so many entries.
-PARTS = 1 << 18
+#: Words of about one block of documents, which bounds a task's memory; results do not depend on it.
+BLOCK_WORDS = 1 << 20
 
-_OTHER = np.uint64(1)  # every word outside the vocabulary
 
+def _pairs(word: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Each word with the one before it; a text's first word follows a mark of its own."""
+    before = np.concatenate((np.zeros(1, np.uint64), word[:-1])) if len(word) else word
+    before[np.flatnonzero(np.diff(row, prepend=-1))] = 0
+    return mix(before * np.uint64(3) + word)
 
-@dataclass
-class Counts:
-    """Sorted n-gram hashes with their counts in all documents and in target documents."""
 
-    keys: np.ndarray
-    count: np.ndarray
-    total: np.ndarray
+def _grams(texts: pa.ChunkedArray):
+    """Sorted distinct hashes of words and pairs; for each word its place there, its pair's place, and its row."""
+    parts = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for first, data, offsets in slices(texts):
+        word, row, _, _ = words(data, offsets)
+        parts.append((word, _pairs(word, row), first + row))
+    word, pair, row = map(np.concatenate, zip(*parts))
+    keys, at = np.unique(np.concatenate((word, pair)), return_inverse=True)
+    return keys, at[: len(word)], at[len(word):], row
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros((2, len(keys)))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.count[:, at], 0)
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers by byte place: the high bytes of counts and gaps, nearly all zero, stand together and compress well."""
+    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def _in_vocabulary(vocabulary: np.ndarray, word: np.ndarray) -> np.ndarray:
-    if not len(vocabulary):
-        return np.full(len(word), _OTHER)
-    at = np.minimum(np.searchsorted(vocabulary, word), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == word, word, _OTHER)
 
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    parts = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for x in packed]
+    return np.concatenate([np.empty(0, np.int64), *parts])
 
-def _pairs(word: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Each word with the one before it; a text's first word follows a mark of its own."""
-    before = np.concatenate((np.zeros(1, np.uint64), word[:-1])) if len(word) else word
-    before[np.flatnonzero(np.diff(row, prepend=-1))] = 0
-    return before
 
+def _marked(table: pa.Table | pa.RecordBatch, target: str) -> np.ndarray:
+    return np.array([bool(x) for x in table.column(target).to_pylist()], bool)
 
-def _count(documents: DataFrame, text: str, target: str, vocabulary: np.ndarray | None) -> Counts:
-    """Count words, or pairs of vocabulary words, over all documents."""
+
+def _totals(documents: DataFrame, text: str, target: str) -> tuple[int, int, int]:
+    """Words of all documents, words of target documents, and distinct words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            aimed = np.array([bool(x) for x in batch.column(1).to_pylist()], bool)
+            aimed = _marked(batch, target)
             for first, data, offsets in slices(batch.column(0)):
                 word, row, _, _ = words(data, offsets)
-                if vocabulary is not None:
-                    word = _in_vocabulary(vocabulary, word)
-                    word = mix(_pairs(word, row) * np.uint64(3) + word)
                 keys, at = np.unique(word, return_inverse=True)
-                counts = [np.bincount(at, minlength=len(keys)), np.bincount(at, weights=aimed[first + row], minlength=len(keys)).astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, counts)], ["gram", "n", "aimed"])
-
-    counted = (documents.select(F.col(text), F.col(target)).mapInArrow(run, "gram long, n long, aimed long")
-               .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("aimed").alias("aimed")))
-    counted = cut_lineage(counted)
-    total = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("aimed"), F.lit(0))).first()
-    kept = counted.where(F.col("n") * PARTS >= total[0]).toArrow()
-    keys = kept.column("gram").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return Counts(keys[order], np.stack([kept.column(c).to_numpy()[order] for c in ("n", "aimed")]).astype(float), np.array(total, float))
+                counts = [np.bincount(at, weights=w, minlength=len(keys)).astype(np.int64) for w in (None, aimed[first + row])]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, counts)], ["word", "n", "aimed"])
+
+    counted = (documents.select(text, target).mapInArrow(run, "word long, n long, aimed long")
+               .groupBy("word").agg(F.sum("n").alias("n"), F.sum("aimed").alias("aimed")))
+    return tuple(x or 0 for x in counted.agg(F.sum("n"), F.sum("aimed"), F.count("*")).first())
+
+
+def _corpus_counts(blocks: DataFrame, text: str, target: str, n_ranges: int) -> DataFrame:
+    """For each block and hash range: the corpus counts of the block's n-grams, in the order of their hashes."""
+
+    def send(block: pa.Table) -> pa.Table:
+        keys, word, pair, row = _grams(block.column(text))
+        at, aimed = np.concatenate((word, pair)), np.tile(_marked(block, target)[row], 2)
+        n, n_aimed = np.bincount(at, minlength=len(keys)), np.bincount(at[aimed], minlength=len(keys))
+        of = (keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+        ends = np.searchsorted(of, np.arange(n_ranges + 1, dtype=np.uint64))
+        filled = np.flatnonzero(np.diff(ends))
+        parts = [slice(ends[i], ends[i + 1]) for i in filled]
+        return pa.table({
+            "range": pa.array(filled, pa.int32()), "_block": pa.array([block.column("_block")[0].as_py()] * len(filled), pa.int32()),
+            "keys": pa.array([_pack(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+            "n": pa.array([_pack(n[p]) for p in parts], pa.binary()), "aimed": pa.array([_pack(n_aimed[p]) for p in parts], pa.binary())})
+
+    def add_up(sent: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpack([x]).view(np.uint64), dtype=np.uint64) for x in sent.column("keys").to_pylist()]
+        _, at = np.unique(np.concatenate(keys), return_inverse=True)
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        totals = [np.bincount(at, weights=_unpack(sent.column(c).to_pylist()))[at] for c in ("n", "aimed")]
+        return pa.table({"range": sent.column("range"), "_block": sent.column("_block"),
+                         **{c: pa.array([_pack(x) for x in np.split(t, ends)], pa.binary()) for c, t in zip(("n", "aimed"), totals)}})
+
+    sent = blocks.groupBy("_block").applyInArrow(send, "range int, _block int, keys binary, n binary, aimed binary")
+    return sent.groupBy("range").applyInArrow(add_up, "range int, _block int, n binary, aimed binary")
 
 
 def score_likeness(documents: DataFrame, target: str, text: str = "text", share: float = 0.6) -> DataFrame:
@@ -91,31 +112,32 @@ def score_likeness(documents: DataFrame, target: str, text: str = "text", share:
     like a result are replaced.
     """
     documents = documents.drop("n_tokens", "target_loss", "corpus_loss", "score")
-    single = _count(documents, text, target, None)
-    pairs = _count(documents, text, target, single.keys)
-    other = single.total - single.count.sum(axis=1)  # all words outside the vocabulary together
-    at = documents.columns.index(text)
+    n_words, n_aimed, vocabulary = _totals(documents, text, target)
+    n_blocks = 1 + n_words // BLOCK_WORDS
+    # all columns take part, so copies of one text are spread over the blocks
+    hashed = [f.name for f in documents.schema.fields if "map<" not in f.dataType.simpleString()]
+    blocks = documents.withColumn("_block", F.pmod(F.xxhash64(*hashed), F.lit(n_blocks)).cast("int"))
+    counts = _corpus_counts(blocks, text, target, n_blocks)
+    documents_columns = documents.columns
     schema = StructType(documents.schema.fields + StructType.fromDDL(
         "n_tokens long, target_loss double, corpus_loss double, score double").fields)
 
-    def losses(word: np.ndarray, row: np.ndarray) -> np.ndarray:
-        word = _in_vocabulary(single.keys, word)
-        alone = np.where(word == _OTHER, other[:, None], single.of(word))
-        plain = (alone + 1) / (single.total + len(single.keys) + 1)[:, None]
-        before = _pairs(word, row)
-        context = np.where(before == _OTHER, other[:, None], single.of(before))
-        both = pairs.of(mix(before * np.uint64(3) + word))
-        return -np.log(share * both / np.maximum(context, 1) + (1 - share) * plain)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in slices(batch.column(at)):
-                n = len(offsets) - 1
-                word, row, _, _ = words(data, offsets)
-                corpus, aimed = losses(word, row)
-                count = np.bincount(row, minlength=n)
-                mean = [np.bincount(row, weights=x, minlength=n) / np.maximum(count, 1) for x in (aimed, corpus, aimed - corpus)]
-                rows = batch.slice(first, n)
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(count, pa.int64()), *map(pa.array, mean)], schema.names)
-
-    return documents.mapInArrow(run, schema)
+    def score(rows: pa.Table) -> pa.Table:
+        of_counts = rows.column("_range").is_valid()
+        counted = rows.select(["_range", "_n", "_aimed"]).filter(of_counts).sort_by("_range")
+        block = rows.select(documents_columns).filter(pc.invert(of_counts))
+        _, word, pair, row = _grams(block.column(text))
+        begins = np.diff(row, prepend=-1) != 0
+        count = np.bincount(row, minlength=len(block))
+        losses = []
+        for name, total in (("_aimed", n_aimed), ("_n", n_words)):
+            seen = _unpack(counted.column(name).to_pylist())
+            alone = seen[word]
+            context = np.where(begins, 0, np.roll(alone, 1))
+            losses.append(-np.log(share * seen[pair] / np.maximum(context, 1) + (1 - share) * (alone + 1) / (total + vocabulary + 1)))
+        aimed, corpus = losses
+        mean = [np.bincount(row, weights=x, minlength=len(block)) / np.maximum(count, 1) for x in (aimed, corpus, aimed - corpus)]
+        return pa.table([*block.columns, pa.array(count, pa.int64()), *map(pa.array, mean)], schema.names)
+
+    counts = counts.select("_block", *[F.col(c).alias(f"_{c}") for c in ("range", "n", "aimed")])
+    return blocks.unionByName(counts, allowMissingColumns=True).groupBy("_block").applyInArrow(score, schema)
