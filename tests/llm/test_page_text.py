@@ -32,6 +32,16 @@ def test_lines_beside_left_out_ones_stay():
     assert main_text(f"<article>{prose}<ul>{links}</ul><p>The end.</p></article>").endswith("Source 3\nThe end.")
 
 
+def test_names_of_a_layout_do_not_exclude_its_content():
+    prose = "A long paragraph of prose. " * 5
+    for wrapper in ("div class='layout has-sidebar'", "div id='page' class='with-header'", "form id='whole-page'", "section id='related-work'"):
+        assert main_text(f"<{wrapper}><article><p>{prose}</p></article></{wrapper.split()[0]}>") == prose.strip()
+    assert main_text(f"<div class='sidebar'><main><p>{prose}</p></main></div>") == prose.strip()
+    assert main_text(f"<article><p>{prose}</p><section id='related-work'><p>Others</p></section></article>").endswith("Others")
+    for name in ("site-footer", "related-posts", "comment-list", "ad-300x250", "wide sidebar"):
+        assert main_text(f"<article><p>{prose}</p></article><div class='{name}'><article><p>{prose}</p></article></div>") == prose.strip()
+
+
 def test_odd_pages_give_a_defined_text(spark):
     rows = [(1, None), (2, ""), (3, "no markup at all"), (4, "<nav>menu</nav>"), (5, "<p>a<p>b" * 3000), (6, "<script>unclosed"), (7, "5 < 6 & 7 > 3"), (7, "<article><p>One word</article>")]
     got = [r.text for r in extract_text(spark.createDataFrame([(*r, "old") for r in rows], "page_id long, html string, text string")).orderBy("page_id", "html").collect()]

@@ -30,6 +30,13 @@ _CONTAINERS = frozenset("div section main article nav header footer aside form u
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr address figcaption caption summary fieldset legend head html".split())
 _ARTICLE = frozenset(("article", "main"))
 _OUTSIDE = frozenset("nav footer aside form dialog".split())
+#: How sure an excluded container is: a form may wrap a whole page, a name may belong to its layout.
+_FORM, _NAMED, _SURE = 1, 2, 3
+#: The surest exclusion that these elements end, as they say where the content is.
+_RESETS = {"article": _FORM, "main": _NAMED}
+#: Words that may stand beside those below in a compound name, as in "site-footer"; "has-sidebar" names a layout.
+_PLACES = frozenset("""site page main global top bottom left right primary secondary bar box block wrap wrapper container inner outer list section area
+    links posts articles stories items item body form unit slot buttons icons""".split())
 #: Words in a class, id or role that mark something other than the article.
 _OUTSIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu menubar
     breadcrumb breadcrumbs header masthead topbar footer contentinfo sidebar aside complementary cookie cookies consent gdpr notice notices alert popup
@@ -41,8 +48,8 @@ def _lines(html: str) -> list[tuple[str, int, bool]]:
     """Text lines without known surroundings: text, characters outside links, and whether an article or main element holds it."""
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool]] = []
-    linked, in_link, outside, at = 0, False, False, 0
+    opened: list[tuple[str, int]] = []
+    linked, in_link, outside, at = 0, False, 0, 0
 
     def end_line() -> None:
         nonlocal linked
@@ -81,14 +88,21 @@ def _lines(html: str) -> list[tuple[str, int, bool]]:
                 del opened[places[-1]:]
             continue
         opened.append((name, outside))
-        if name in ("article", "main", "body"):
+        if name in _ARTICLE or name == "body":
+            if outside <= _RESETS.get(name, 0):
+                outside = 0
             continue
         in_article = any(x == "article" for x, _ in opened)
-        words = set(re.split(r"[^a-z]+", " ".join("".join(m) for m in _NAMES.findall(rest)).lower()))
-        if in_article:
-            words -= {"header"}  # the headline block of the article itself
-        outside = (outside or name in _OUTSIDE or name == "header" and not in_article
-                   or bool(words & _OUTSIDE_NAMES) or bool(_HIDDEN.search(rest)))
+        known = _OUTSIDE_NAMES - {"header"} if in_article else _OUTSIDE_NAMES  # an article's header is its own headline block
+        names = [set(re.findall("[a-z]{2,}", x)) for x in " ".join("".join(m) for m in _NAMES.findall(rest)).lower().split()]
+        if name == "form":
+            outside = max(outside, _FORM)
+        elif name in _OUTSIDE or name == "header" and not in_article:
+            outside = _SURE
+        if _HIDDEN.search(rest):
+            outside = _SURE
+        elif any(x & known and x <= known | _PLACES for x in names):
+            outside = max(outside, _NAMED)
     add(html[at:])
     end_line()
     return lines
