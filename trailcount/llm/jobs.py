@@ -5,13 +5,14 @@ Every job takes ``(spark, tables_dir)`` and works on all rows and whole texts.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcount.llm import (decontamination, html_text, lm_scoring, packing, quality, repeats, sharding, similar_sets, toxicity,
-                            warc)
+from trailcount.llm import (centroids, decontamination, html_text, lm_scoring, packing, quality, repeats, sharding, similar_sets,
+                            toxicity, warc)
 from trailcount.llm.frames import sized, table, tokenizer_file
 from trailcount.storage import job_dir
 
@@ -97,3 +98,14 @@ def score_documents_for_likeness(spark: SparkSession, tables_dir: str) -> DataFr
     good = sized(table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True)))
     documents = table(spark, tables_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
     return lm_scoring.score_likeness(documents, "good").select("doc_id", "n_tokens", "target_loss", "corpus_loss", "score")
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with its distance and the spread of its cluster and of all."""
+    placed, centres = centroids.cluster_vectors(table(spark, tables_dir, "embeddings"))
+    spread = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    whole = spread.agg(F.sum("cluster_inertia").alias("inertia"))
+    digests = [hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest() for centre in centres.tolist()]
+    digest = F.array(*map(F.lit, digests))[F.col("cluster")] if digests else F.lit(None).cast("string")
+    return placed.join(F.broadcast(spread), "cluster").join(F.broadcast(whole)).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
