@@ -8,11 +8,11 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcount.llm import (centroids, decontamination, html_text, lm_scoring, packing, quality, repeats, sharding, similar_sets,
-                            toxicity, warc)
+from trailcount.llm import (centroids, decontamination, html_text, language, lm_scoring, packing, quality, repeats, sharding,
+                            similar_sets, toxicity, warc)
 from trailcount.llm.frames import sized, table, tokenizer_file
 from trailcount.storage import job_dir
 
@@ -79,18 +79,30 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def _held_out(doc_id: str) -> Column:
+    """A quarter of all documents, from which nothing is learned."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) == 2
+
+
+def predict_document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the rest can test it."""
+    documents = table(spark, tables_dir, "documents")
+    network = language.fit_network(language.labelled_words(documents.where(~_held_out("doc_id")), "doc_id", "text", "lang"))
+    found = language.predict_language(documents.select("doc_id", "text"), network)
+    return found.select("doc_id", _held_out("doc_id").alias("held_out"), "lang_pred", "score", "shares")
+
+
 #: Toxic texts that the chain learns from (and twice as many others), whatever the corpus size.
 LABELLED_TEXTS = 3000
 
 
 def score_documents_for_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labels; the rest can test it."""
-    held_out = lambda c: F.pmod(F.crc32(F.col(c).cast("string")), F.lit(4)) == 2
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = table(spark, tables_dir, "labels").where(~held_out("doc_id"))
+    labels = table(spark, tables_dir, "labels").where(~_held_out("doc_id"))
     chain = toxicity.fit_chain(*toxicity.labelled_sample(documents, labels, "doc_id", "text", "toxic", LABELLED_TEXTS))
     scored = toxicity.score_toxicity(documents, chain)
-    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "offences")
+    return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "offences")
 
 
 def score_documents_for_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
