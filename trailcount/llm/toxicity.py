@@ -81,7 +81,7 @@ def _marginals(chain: Chain, places: np.ndarray, evidence: np.ndarray, n: int) -
     return out
 
 
-def fit_chain(texts: list[str], toxic: list[int], rounds: int = 60) -> Chain:
+def fit_chain(texts: list[str], toxic: list[int], rounds: int = 40) -> Chain:
     """Learn features and weights from labelled texts; without toxic ones nothing is ever toxic."""
     labels = np.array(toxic, bool)
     column, known = pa.array(texts, pa.large_string()), {}
@@ -110,47 +110,86 @@ def fit_chain(texts: list[str], toxic: list[int], rounds: int = 60) -> Chain:
     sequences = []
     for first, data, offsets in slices(column):
         row, _, _, kinds = _features(data, offsets)
-        evidence, bad = _evidence(chain, kinds), labels[first + row]
-        for r in np.unique(row[evidence > 0])[:200]:
-            own = row == r
-            sequences.append((evidence[own][:512], (evidence[own] > 0)[:512] & bad[own][:512]))
-    if sequences:
-        _learn_weights(chain, sequences[:400], rounds)
+        evidence = _evidence(chain, kinds)
+        marked, begin = np.flatnonzero(evidence), np.searchsorted(row, np.arange(len(offsets)))
+        for r in np.unique(row[marked]):
+            own = marked[np.searchsorted(marked, begin[r]): np.searchsorted(marked, begin[r + 1])]
+            sequences.append((own - begin[r], evidence[own], labels[first + r], int(begin[r + 1] - begin[r])))
+    if any(bad for _, _, bad, _ in sequences):
+        _learn_weights(chain, sequences, rounds)
     return chain
 
 
-def _learn_weights(chain: Chain, sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int) -> None:
-    """Gradient ascent on the tags' likelihood: observed minus expected counts of each weight's feature."""
-    longest = max(len(e) for e, _ in sequences)
-    evidence, tag, real = (np.zeros((longest, len(sequences))) for _ in range(3))
-    for i, (e, t) in enumerate(sequences):
-        evidence[: len(e), i], tag[: len(e), i], real[: len(e), i] = e, t, 1
-    moment = np.zeros(3)
+class _TaggedTexts:
+    """Whole texts as their words with evidence and the number of other words between them.
+
+    Texts are ordered by their number of such words, so the n-th ones of all texts that have
+    so many lie side by side.
+    """
+
+    def __init__(self, sequences: list[tuple[np.ndarray, np.ndarray, bool, int]]):
+        sequences = sorted(sequences, key=lambda s: -len(s[0]))
+        sizes = np.array([len(places) for places, *_ in sequences])
+        flat = lambda parts: np.concatenate([np.asarray(part, np.float64) for part in parts])
+        turn = flat(np.arange(n) for n in sizes).astype(np.int64)
+        order = np.argsort(turn, kind="stable")
+        gaps = flat(np.diff(places, prepend=-1) - 1 for places, *_ in sequences)
+        cuts = np.cumsum(np.bincount(turn))[:-1]
+        self.gaps = np.split(gaps[order], cuts)
+        self.evidence = np.split(flat(evidence for _, evidence, *_ in sequences)[order], cuts)
+        self.rest = np.array([n - places[-1] - 1 for places, _, _, n in sequences], np.float64)
+        tagged = [(places, evidence) for places, evidence, bad, _ in sequences if bad]
+        #: Evidence, number and neighbours of the tagged words.
+        self.observed = np.array([sum(e.sum() for _, e in tagged), sum(len(p) for p, _ in tagged), sum((np.diff(p) == 1).sum() for p, _ in tagged)])
+
+    def log_total(self, weights: np.ndarray) -> np.ndarray:
+        """Log of the summed weight of all tag sequences of all texts, per row (strength, bias, stay) of ``weights``."""
+        strength, bias, stay = weights.T[..., None]
+        plain, keep = np.exp(np.clip(bias, -30, 30)), np.exp(stay)
+        # k words without evidence are the k-th power of one 2 x 2 matrix, taken by its eigenvalues
+        root = np.sqrt((1 - keep * plain) ** 2 + 4 * plain)
+        top, low = (1 + keep * plain + root) / 2, (1 + keep * plain - root) / 2
+
+        def skip(a, b, k):
+            x, y, faded = a + b, plain * (a + keep * b), (low / top) ** k
+            return ((x - low * a) + faded * (top * a - x)) / root, ((y - low * b) + faded * (top * b - y)) / root
+
+        clean, toxic = np.ones((len(weights), len(self.rest))), np.zeros((len(weights), len(self.rest)))
+        logs = np.zeros(len(weights))
+        for gap, evidence in zip(self.gaps, self.evidence):
+            n = len(gap)
+            a, b = skip(clean[:, :n], toxic[:, :n], gap)
+            a, b = a + b, (a + keep * b) * np.exp(np.clip(bias + strength * evidence, -30, 30))
+            logs += np.log(a + b).sum(axis=1) + (np.log(top) * gap).sum(axis=1)
+            clean[:, :n], toxic[:, :n] = a / (a + b), b / (a + b)
+        a, b = skip(clean, toxic, self.rest)
+        return logs + np.log(a + b).sum(axis=1) + (np.log(top) * self.rest).sum(axis=1)
+
+
+def _learn_weights(chain: Chain, sequences: list[tuple[np.ndarray, np.ndarray, bool, int]], rounds: int) -> None:
+    """The weights that make the tags of all texts likeliest, less a small penalty on large weights.
+
+    The likelihood has one peak, which damped Newton steps over its three weights climb.
+    """
+    texts, step = _TaggedTexts(sequences), 1e-3
+    worth = lambda weights: (weights @ texts.observed - texts.log_total(weights)) / texts.observed[1] - 0.005 * (weights ** 2).sum(axis=1)
+    sides = step * np.array([[x, y, z] for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)], np.float64)
+    near = lambda *at: 13 + sum(s * {0: 9, 1: 3, 2: 1}[i] for i, s in at)
+    weights = np.array([chain.strength, chain.bias, chain.stay])
     for _ in range(rounds):
-        emit = np.where(real, chain.emissions(evidence), 1.0)
-        stay = np.exp(chain.stay)
-        forward = np.empty((longest, 2, len(sequences)))
-        a, b = np.ones(len(sequences)), np.zeros(len(sequences))
-        for t in range(longest):
-            a, b = a + b, (a + stay * b) * emit[t]
-            a, b = a / (a + b), b / (a + b)
-            forward[t] = a, b
-        expected = np.zeros(3)
-        a, b = np.ones(len(sequences)), np.ones(len(sequences))
-        for t in range(longest - 1, -1, -1):
-            p = forward[t, 1] * b / (forward[t, 0] * a + forward[t, 1] * b) * real[t]
-            expected += [np.sum(p * evidence[t]), p.sum(), 0]
-            if t:
-                before = forward[t - 1]
-                pairs = before[0] * a + before[1] * a + (before[0] + stay * before[1]) * emit[t] * b
-                expected[2] += np.sum(stay * before[1] * emit[t] * b / pairs * real[t])
-            a, b = a + emit[t] * b, a + stay * emit[t] * b
-            a, b = a / (a + b), b / (a + b)
-        observed = np.array([np.sum(tag * evidence), tag.sum(), np.sum(tag[1:] * tag[:-1])])
-        weights = np.array([chain.strength, chain.bias, chain.stay])
-        step = (observed - expected) / max(1.0, tag.sum()) - 0.01 * weights
-        moment = 0.8 * moment + step
-        chain.strength, chain.bias, chain.stay = weights + 0.2 * moment
+        value = worth(weights + sides)
+        slope = np.array([value[near((i, 1))] - value[near((i, -1))] for i in range(3)]) / (2 * step)
+        bend = np.array([[value[near((i, 1))] - 2 * value[13] + value[near((i, -1))] if i == j else
+                          (value[near((i, 1), (j, 1))] - value[near((i, 1), (j, -1))] - value[near((i, -1), (j, 1))] + value[near((i, -1), (j, -1))]) / 4
+                          for j in range(3)] for i in range(3)]) / step ** 2
+        way = np.linalg.solve(np.eye(3) * 1e-3 - bend, slope)
+        tries = weights + way * (0.5 ** np.arange(12))[:, None]
+        reached = worth(tries)
+        best = int(reached.argmax())
+        if not reached[best] > value[13] + 1e-9:
+            break
+        weights = tries[best]
+    chain.strength, chain.bias, chain.stay = map(float, weights)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, rows: int) -> tuple[list[str], list[int]]:
