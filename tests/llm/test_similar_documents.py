@@ -3,10 +3,11 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from trailcount.llm import similar_sets
-from trailcount.llm.similar_sets import one_of_each, similar_documents
+from trailcount.llm.similar_sets import _signatures, one_of_each, similar_documents
 
 
 def plain(rows, size, percent):
@@ -55,3 +56,33 @@ def test_null_ids_repeated_rows_and_an_empty_table(spark):
     kept = sorted(((r.doc_id, r.text) for r in one_of_each(similar_documents(docs)).collect()), key=str)
     assert kept == sorted([(4, "a b c d"), (4, "p q r s"), (None, "x y z"), (None, "u v w"), (None, None), (None, None)], key=str)
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def keys_of(sets, held, percent):
+    """Keys of each set, given how many sets hold each shingle."""
+    shared = [[{"held": held[t], "token": t} for t in sorted(s, key=lambda t: (held[t], t))] for s in sets]
+    kind = pa.list_(pa.struct([("held", pa.int64()), ("token", pa.int64())]))
+    batch = pa.RecordBatch.from_arrays([pa.array([len(s) for s in sets]), pa.array(range(len(sets))), pa.array(shared, kind)], ["n", "set_key", "shared"])
+    out = next(_signatures(percent)(iter([batch]))).to_pydict()
+    return [{s for s, k in zip(out["signature"], out["set_key"]) if k == i} for i in range(len(sets))]
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_linked_sets_share_a_key_however_frequent_their_shingles(percent):
+    rng = random.Random(percent)
+    for _ in range(3000):
+        common = rng.choice([rng.randint(1, 12), rng.randint(1, 300)])
+        apart = common * (100 - percent) // percent
+        if not apart:
+            continue  # equal sets are one set
+        left = rng.randint(0, apart)
+        numbers = rng.sample(range(1, 2**40), common + apart)
+        held = {t: rng.choice([2, 20, 40, 10**6, 10**6 + rng.randint(0, 50)]) for t in numbers}
+        a, b = keys_of([numbers[:common + left], numbers[:common] + numbers[common + left:]], held, percent)
+        assert a & b, (common, apart, left)
+
+
+def test_keys_grow_in_step_with_a_set_of_frequent_shingles():
+    sets = [range(1, n + 1) for n in (800, 8000)]
+    few, many = keys_of(sets, dict.fromkeys(range(1, 8001), 10**7), 80)
+    assert len(few) < 2 * 800 and len(many) < 2 * 8000

@@ -2,8 +2,8 @@
 
 Two sets that reach the similarity share their rarest common shingle inside a short
 prefix of both (rare shingles first). A shingle that few sets hold is a good key by
-itself. One that many hold is not: for it the prefix is one shingle longer and the key is
-a pair of shingles. Sets that share a key form candidate clusters, in which overlaps are
+itself. One that many hold is not: for it the prefix is longer and the key is a pair of
+neighbouring shingles. Sets that share a key form candidate clusters, in which overlaps are
 counted exactly. Links are never written pair by pair, only as stars.
 """
 
@@ -101,30 +101,42 @@ def _with_partners(documents: DataFrame, text: str, size: int, percent: int) ->
 
 
 def _signatures(percent: int):
-    """Keys of a set: single rare shingles of its prefix, pairs that begin with a frequent one."""
-    ratio = 100 / percent * 1.0001
+    """Keys of a set: single rare shingles of its prefix, pairs of neighbours from the first frequent one on.
+
+    Let two linked sets have prefixes of p and q shingles. Then they hold at most p - 1 and
+    q - 1 shingles that the other lacks, too few to stand in each of the p + q - 1 gaps between
+    their first p + q common shingles. So some pair stands side by side in both, within the first
+    2p + q - 1 shingles. Sets too small to have so many in common use all pairs of a prefix longer by one.
+    """
+    ratio, apart = 100 / percent * 1.0001, (100 - percent) / 100
+    enough = 2 / (1 - 3 * apart) + 1 if apart < 0.33 else math.inf
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, found = [], []
-            for r in batch.to_pylist():
-                n, shared = r["n"], r["shared"]
+            lists = batch.column("shared")
+            bounds, values = lists.offsets.to_numpy(), lists.values
+            all_held, all_tokens = (values.field(name).to_numpy() for name in ("held", "token"))
+            for n, key, a, b in zip(batch.column("n").to_pylist(), batch.column("set_key").to_pylist(), bounds[:-1], bounds[1:]):
                 # shingles of one set alone come first in the order, so they use up the prefix
-                room = n - -(-n * percent // 100) + 1 - (n - len(shared))
+                room = n - -(-n * percent // 100) + 1 - (n - int(b - a))
                 if room <= 0:
                     continue
-                held = np.array([x["held"] for x in shared[: room + 1]])
-                token = np.array([x["token"] for x in shared[: room + 1]], np.int64).view(np.uint64)
+                largest = n * 100 // percent
+                reach = 2 * room + largest - -(-largest * percent // 100)
+                held, token = all_held[a: b][:reach], all_tokens[a: b][:reach].view(np.uint64)
                 level = int(math.log(n) / math.log(ratio))
                 for of in (level, level + 1):  # the partner may be one size class larger
                     salt = np.uint64(of + 1)
-                    frequent = held[:room] > max(FREQUENT, (100 - percent) / 50 * ratio**of)
-                    own = [mix(token[:room][~frequent] + salt)]
-                    for i in np.flatnonzero(frequent):
-                        own.append(mix(mix(token[i] + salt) * np.uint64(3) + token[i + 1:]))
+                    rare = int(np.searchsorted(held, max(FREQUENT, 2 * apart * ratio**of), "right"))
+                    own = [mix(token[: min(room, rare)] + salt)]
+                    if ratio ** (of - 1) >= enough and rare < room:
+                        own.append(mix(mix(token[rare: -1] + salt) * np.uint64(3) + token[rare + 1:]))
+                    else:
+                        own += [mix(mix(token[i] + salt) * np.uint64(3) + token[i + 1: room + 1]) for i in range(rare, min(room, len(token)))]
                     own = np.concatenate(own)
                     found.append(own)
-                    keys.append(np.full(len(own), r["set_key"]))
+                    keys.append(np.full(len(own), key))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in ([f.view(np.int64) for f in found], keys)],
                 ["signature", "set_key"])
