@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcount.catalog import SCHEMAS, Tables, table_path
+from trailcount.functions.zones import utc_to_local
 from trailcount.plans import calendar as K
 from trailcount.plans import sheet as SH
 from trailcount.plans import weather as W
@@ -147,11 +148,12 @@ def align_hourly_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def common_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hours in both a site's clean counts and its nearest station's weather; fails when there are none."""
+    """Hours in both a site's clean counts and its weather, from the nearest station or the archive; fails when there are none."""
     from trailcount.jobs.counters import clean
     first = nearest_stations(spark, tables_dir).where(F.col("rank") == 1).select("site", "station_id")
-    w = first.join(weather(spark, tables_dir).select("station_id", "ts"), "station_id").select("site", "ts")
-    both = clean(spark, tables_dir).select("site", "ts").join(w, ["site", "ts"], "left_semi")
+    station = first.join(weather(spark, tables_dir).select("station_id", "ts"), "station_id").select("site", "ts")
+    archive = Tables(spark, tables_dir).weather_archive.select("site", utc_to_local(F.col("obs_time")).alias("ts"))
+    both = clean(spark, tables_dir).select("site", "ts").join(station.union(archive), ["site", "ts"], "left_semi")
     if both.isEmpty():
-        raise ValueError("no site has an hour in both its clean counts and its nearest station's weather")
+        raise ValueError("no site has an hour in both its clean counts and its weather")
     return both

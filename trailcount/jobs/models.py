@@ -25,7 +25,7 @@ from trailcount.plans import inference as INF
 from trailcount.plans import models as M
 from trailcount.plans import pooled as PM
 from trailcount.plans import weather as W
-from trailcount.storage import cut_lineage, job_dir, materialize, path_exists, write_parquet
+from trailcount.storage import cut_lineage, input_version, job_dir, materialize, path_exists, write_parquet
 
 TRAIN_START = dt.datetime(2023, 1, 1, 0)
 TRAIN_END = dt.datetime(2024, 12, 31, 23)
@@ -156,7 +156,7 @@ def train_traffic_models(spark: SparkSession, tables_dir: str, run_id: str = DEF
     rd = run_dir(spark, tables_dir, run_id)
     _, stats = _feature_tables(spark, tables_dir)
     write_parquet(stats, rd + "/stats")
-    result = M.train_models(spark, _labelled(spark, tables_dir), rd, run_id)
+    result = M.train_models(spark, _labelled(spark, tables_dir), rd, run_id, version=input_version(spark, _inputs(tables_dir)))
     write_parquet(result, rd + "/evaluation")
     return spark.read.parquet(rd + "/evaluation")
 
@@ -202,24 +202,22 @@ def feature_importance(spark: SparkSession, tables_dir: str, run_id: str = DEFAU
     return M.feature_importance(spark, rd)
 
 
-def _train_rows(spark, tables_dir):
-    return _labelled(spark, tables_dir).where(F.col("split") == "train")
-
-
-def _fold_dir(spark, tables_dir):
-    return job_dir(spark, tables_dir, "cross_validation")
+def _cross_validated(spark, tables_dir, judge, **how):
+    """``judge`` over the train rows of every (site, target), pairs with test rows alone included."""
+    rows = _labelled(spark, tables_dir)
+    return judge(spark, rows.where(F.col("split") == "train"), job_dir(spark, tables_dir, "cross_validation"), pairs=M.pairs_of(rows), **how)
 
 
 def cross_validate(spark, tables_dir, k: int = 5):
-    return M.cross_validate(spark, _train_rows(spark, tables_dir), _fold_dir(spark, tables_dir), k)
+    return _cross_validated(spark, tables_dir, M.cross_validate, k=k)
 
 
 def compare_models(spark, tables_dir, k: int = 5):
-    return M.compare_models(spark, _train_rows(spark, tables_dir), _fold_dir(spark, tables_dir), k)
+    return _cross_validated(spark, tables_dir, M.compare_models, k=k)
 
 
 def grid_search(spark, tables_dir):
-    return M.grid_search(spark, _train_rows(spark, tables_dir), _fold_dir(spark, tables_dir))
+    return _cross_validated(spark, tables_dir, M.grid_search)
 
 
 def week_ahead_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

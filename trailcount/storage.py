@@ -107,11 +107,16 @@ _CODE_VERSION: list[str] = []
 
 
 def code_version() -> str:
-    """A fingerprint of this package's source, so stored results of older code are rebuilt."""
+    """A fingerprint of this package's source, so stored results of older code are rebuilt.
+
+    The corpus operators keep no tables between runs and are left out.
+    """
     if not _CODE_VERSION:
         digest = hashlib.sha1()
         package = os.path.dirname(os.path.abspath(__file__))
         for folder, _, files in sorted(os.walk(package)):
+            if os.path.basename(folder) == "llm":
+                continue
             for name in sorted(files):
                 if name.endswith(".py"):
                     with open(os.path.join(folder, name), "rb") as f:
