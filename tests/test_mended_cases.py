@@ -78,30 +78,6 @@ def test_time_cells_are_trimmed_of_any_white_space(spark):
     assert [r.t for r in rows.collect()] == ["2023-03-03 14:00:00", None]
 
 
-def test_a_merge_lost_while_replacing_partitions_is_completed(spark, tmp_path, monkeypatch):
-    from trailcount import storage
-    from trailcount.operators.merge import merge_latest
-
-    schema, store = "k long, v long, part string", str(tmp_path / "store")
-    merge = lambda rows: merge_latest(spark, spark.createDataFrame(rows, schema), store, ["k"], ["v"], ["part"], schema)
-    merge([(1, 1, "a"), (2, 1, "b")])
-    whole = storage.write_parquet
-
-    def lost(df, path, *args, **kwargs):
-        if path == store:
-            raise RuntimeError("lost")
-        whole(df, path, *args, **kwargs)
-
-    monkeypatch.setattr(storage, "write_parquet", lost)
-    with pytest.raises(RuntimeError):
-        merge([(3, 1, "a")])
-    monkeypatch.setattr(storage, "write_parquet", whole)
-    spark.createDataFrame([(9, 9, "a")], schema).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{store}/part=a")
-    merge([(4, 1, "b")])
-    merge([(2, 5, "b")])
-    assert {tuple(r) for r in spark.read.schema(schema).parquet(store).collect()} == {(1, 1, "a"), (2, 5, "b"), (3, 1, "a"), (4, 1, "b")}
-
-
 def test_the_newest_routing_decides_an_uploads_status(spark, sf001, tmp_path):
     from trailcount.jobs.uploads import Tables, route_batch
 

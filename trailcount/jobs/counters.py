@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcount.catalog import Tables
+from trailcount.catalog import Tables, table_path
 from trailcount.plans import counts as C
 from trailcount.sources import counters as S
-from trailcount.catalog import table_path
-from trailcount.storage import job_dir, materialize, version_folder
+from trailcount.snapshots import refresh
+from trailcount.storage import job_dir
 
 READINGS_SCHEMA = "site string, source_file string, line_no int, ts timestamp_ntz, channel string, reading double, month string"
 CLEAN_SCHEMA = "site string, ts timestamp_ntz, in_count double, out_count double, total double, month string"
@@ -27,32 +27,35 @@ def _by_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.date_format("ts", "yyyy-MM"))
 
 
-def _readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rejected = Observation("counter_time_rejects")
+def _current(spark: SparkSession, tables_dir: str, name: str, others: tuple[str, ...], schema: str, build) -> DataFrame:
+    """A stored table by site and month; new export files build only the sites they hold."""
+    counter_rows, *others = _inputs(tables_dir, "counter_rows", *others)
+    return refresh(spark, job_dir(spark, tables_dir, f"{name}_by_site"), counter_rows, others, "site", ["site", "month"], schema,
+                   lambda sites: _by_month(build(sites)))
+
 
-    def record(folder: str) -> None:
-        n = rejected.get.get("rejected_time_cells", 0)
-        spark.createDataFrame([(int(n),)], "rejected_time_cells long").coalesce(1).write.mode("overwrite") \
-            .json(folder.replace("/readings/", "/readings_rejected/"))
+def _of(rows: DataFrame, sites: list[str] | None) -> DataFrame:
+    return rows if sites is None else rows.where(F.col("site").isin(sites))
 
-    return materialize(
-        spark, job_dir(spark, tables_dir, "readings"), _inputs(tables_dir, "counter_rows"),
-        lambda: _by_month(S.ingest_counter_exports(Tables(spark, tables_dir).counter_rows, rejected)),
-        READINGS_SCHEMA, ["site", "month"], record).drop("month")
+
+def _readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, and under an empty month the cells whose time could not be read."""
+    def build(sites):
+        cells = S.latest_landed_cells(_of(Tables(spark, tables_dir).counter_rows, sites))
+        return S.readable_cells(cells).unionByName(S.rejected_cells(cells))
+    return _current(spark, tables_dir, "readings", (), READINGS_SCHEMA, build)
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored readings table, built by the ingest job when missing or out of date."""
-    return _readings_table(spark, tables_dir)
+    return _readings_table(spark, tables_dir).where("month is not null").drop("month")
 
 
 def _series_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    def build():
+    def build(sites):
         t = Tables(spark, tables_dir)
-        return _by_month(C.sensor_series(readings(spark, tables_dir), t.channels, t.devices))
-    return materialize(spark, job_dir(spark, tables_dir, "sensor_series"),
-                       _inputs(tables_dir, "counter_rows", "channels", "devices"), build, SERIES_SCHEMA,
-                       ["site", "month"]).drop("month")
+        return C.sensor_series(_of(readings(spark, tables_dir), sites), t.channels, t.devices)
+    return _current(spark, tables_dir, "sensor_series", ("channels", "devices"), SERIES_SCHEMA, build).drop("month")
 
 
 def series(spark: SparkSession, tables_dir: str, start: dt.datetime | None = C.DEFAULT_START) -> DataFrame:
@@ -64,10 +67,8 @@ def series(spark: SparkSession, tables_dir: str, start: dt.datetime | None = C.D
 
 
 def _clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(spark, job_dir(spark, tables_dir, "clean_counts"),
-                       _inputs(tables_dir, "counter_rows", "channels", "devices"),
-                       lambda: _by_month(C.site_totals(series(spark, tables_dir))), CLEAN_SCHEMA,
-                       ["site", "month"])
+    return _current(spark, tables_dir, "clean_counts", ("channels", "devices"), CLEAN_SCHEMA,
+                    lambda sites: C.site_totals(_of(series(spark, tables_dir), sites)))
 
 
 def clean(spark: SparkSession, tables_dir: str, start: dt.datetime | None = C.DEFAULT_START) -> DataFrame:
@@ -82,17 +83,15 @@ def parse_counter_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_counter_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The readings table partitioned by site and month, built once per input version.
+    """The readings table partitioned by site and month, brought up to date with the landed files.
 
-    The number of rejected time cells is written beside it under ``readings_rejected``.
+    Cells whose time cannot be read are kept with it, out of the readings' months.
     """
-    return _readings_table(spark, tables_dir)
+    return readings(spark, tables_dir)
 
 
 def rejected_time_cells(spark: SparkSession, tables_dir: str) -> int:
-    _readings_table(spark, tables_dir)
-    folder = version_folder(spark, job_dir(spark, tables_dir, "readings"), _inputs(tables_dir, "counter_rows"))
-    return int(spark.read.json(folder.replace("/readings/", "/readings_rejected/")).first()[0])
+    return _readings_table(spark, tables_dir).where("month is null").count()
 
 
 def canonical_channel_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

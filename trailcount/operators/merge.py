@@ -1,10 +1,9 @@
 """Keyed merges into stored Parquet tables, for upserts and stream sinks.
 
 A merge reads only the stored partitions the incoming rows touch, keeps per key
-the row that is greatest by the given order columns, writes the result to a
-staging folder made by this call, and swaps it in with a dynamic partition
-overwrite. A swap that a lost run left half done is completed by the next merge.
-Merging the same rows twice gives the same table, so a replayed micro-batch is harmless.
+the row that is greatest by the given order columns, and puts the result in place of
+those partitions all at once (see ``trailcount.snapshots``). A lost merge changes nothing,
+and merging the same rows twice gives the same table, so a replayed micro-batch is harmless.
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcount.storage import finish_replacements, path_exists, replace_partitions
+from trailcount.snapshots import merge
+from trailcount.storage import schema_names
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -28,14 +28,7 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def merge_latest(spark: SparkSession, incoming: DataFrame, store: str, keys: Sequence[str], order: Sequence[str],
                  partition_by: Sequence[str], schema: str) -> DataFrame:
     """Merge ``incoming`` into the table at ``store`` (created if absent); returns the stored table."""
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-    incoming = incoming.select(*columns)
-    finish_replacements(spark, store, list(partition_by), schema)
-    if path_exists(spark, store):
-        touched = incoming.select(*partition_by).distinct()
-        stored = spark.read.schema(schema).parquet(store).join(touched, list(partition_by), "left_semi")
-        rows = stored.select(*columns).unionByName(incoming)
-    else:
-        rows = incoming
-    replace_partitions(latest_by_key(rows, keys, order), store, list(partition_by), schema)
-    return spark.read.schema(schema).parquet(store).select(*columns)
+    def combine(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        return latest_by_key(new if stored is None else stored.unionByName(new), keys, order)
+
+    return merge(spark, store, incoming.select(*schema_names(schema)), partition_by, schema, combine)

@@ -8,7 +8,7 @@ on the map side, no sort), so the result does not depend on landing order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailcount.functions.timeparse import parse_local_time
@@ -60,17 +60,18 @@ def _drop_empty_unnamed(cells: DataFrame) -> DataFrame:
     return cells.join(empty, ["site", "channel"], "left_anti")
 
 
-def ingest_counter_exports(counter_rows: DataFrame, rejected: Observation | None = None) -> DataFrame:
-    """Typed readings: site, source_file (base name), line_no, ts, channel, reading.
+def ingest_counter_exports(counter_rows: DataFrame) -> DataFrame:
+    """Typed readings: site, source_file (base name), line_no, ts, channel, reading; cells whose time cannot be read are rejected."""
+    return readable_cells(latest_landed_cells(counter_rows))
 
-    Cells whose time cannot be read are rejected; when ``rejected`` is given it
-    counts them (``rejected_time_cells``) once the result is computed.
-    """
-    cells = latest_landed_cells(counter_rows)
-    if rejected is not None:
-        cells = cells.observe(rejected, F.count_if(F.col("ts").isNull()).alias("rejected_time_cells"))
-    kept = cells.where(F.col("ts").isNotNull())
-    return _drop_empty_unnamed(kept).select(*READING_COLUMNS)
+
+def readable_cells(cells: DataFrame) -> DataFrame:
+    return _drop_empty_unnamed(cells.where(F.col("ts").isNotNull())).select(*READING_COLUMNS)
+
+
+def rejected_cells(cells: DataFrame) -> DataFrame:
+    """Cells whose time cannot be read, in the shape of readings."""
+    return cells.where(F.col("ts").isNull()).select(*READING_COLUMNS)
 
 
 def _numbered_duplicates(names):

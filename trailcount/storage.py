@@ -40,56 +40,29 @@ def job_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return "/".join([shared_root(spark), "trailcount", key, *parts])
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, only_touched: bool = False) -> None:
-    """Replace the table at ``path``.
-
-    With ``only_touched`` the partitions the data does not reach are left in place
-    (dynamic partition overwrite); otherwise the whole table is replaced.
-    """
-    mode = "dynamic" if only_touched else "static"
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the table at ``path``."""
     if partition_by:
         # AQE merges small partitions and splits skewed ones before files are written
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", mode)
+    writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def replace_partitions(df: DataFrame, store: str, partition_by: list[str], schema: str) -> None:
-    """Put ``df`` in place of the partitions it reaches in the table at ``store``.
-
-    The rows are staged whole beside the store first. A run that is lost while partitions
-    are being replaced leaves that staging folder, and ``finish_replacements`` completes it.
-    """
-    spark, staging = df.sparkSession, f"{store.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    write_parquet(df, staging, partition_by)
-    write_parquet(spark.read.schema(schema).parquet(staging), store, partition_by, only_touched=True)
-    delete_own_path(spark, staging)
-
-
-def finish_replacements(spark: SparkSession, store: str, partition_by: list[str], schema: str) -> None:
-    """Complete replacements that an earlier run staged whole but did not finish.
-
-    Call it before reading the store for a merge; a store has one writer at a time. A
-    completed staging folder of another run is marked as done and left in place.
-    """
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}_staging")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.listStatus(folder) if fs.exists(folder) else []:
-        staging = status.getPath().toString()
-        if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/_DONE"):
-            write_parquet(spark.read.schema(schema).parquet(staging), store, partition_by, only_touched=True)
-            fs.create(jvm.org.apache.hadoop.fs.Path(f"{staging}/_DONE")).close()
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared folder."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -141,8 +114,8 @@ def input_version(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename a folder unless the target exists; a plain file system rename would move it inside."""
+def rename_if_free(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename a file or folder unless the target exists; a plain file system rename would move it inside."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     a, b = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
@@ -175,7 +148,7 @@ def materialize(spark: SparkSession, path: str, inputs: list[str], build, schema
     if not path_exists(spark, target + "/_SUCCESS"):
         staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
         write_parquet(build(), staging, partition_by)
-        if _rename(spark, staging, target):
+        if rename_if_free(spark, staging, target):
             if on_built is not None:
                 on_built(target)
         else:
@@ -183,10 +156,6 @@ def materialize(spark: SparkSession, path: str, inputs: list[str], build, schema
     return read_ordered(spark, target, schema)
 
 
-def version_folder(spark: SparkSession, path: str, inputs: list[str]) -> str:
-    return f"{path.rstrip('/')}/v={input_version(spark, inputs)[:20]}"
-
-
 def schema_names(schema: str) -> list[str]:
     return [c.strip().split(" ")[0] for c in schema.split(",")]
 
