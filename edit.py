@@ -1,0 +1,29 @@
+R='/root/repo/trailcount/'
+p=R+'plans/query.py'
+s=open(p).read()
+s=s.replace('''    if "month" not in df.columns:
+        return df
+''','''    if not _by_month(df):
+        return df
+''')
+s=s.replace('''def _month_filter(''','''def _by_month(df: DataFrame) -> bool:
+    return "month" in df.columns and df.schema["month"].dataType == StringType()
+
+
+def _month_filter(''')
+s=s.replace("import TimestampType","import StringType, TimestampType")
+s=s.replace("    return with_date_parts(df, time_col)\n\n\n#:","    return with_date_parts(df.drop(\"month\") if _by_month(df) else df, time_col)\n\n\n#:")
+open(p,'w').write(s)
+p=R+'plans/reports.py'
+s=open(p).read()
+s=s.replace("import math\nimport datetime as dt\n","import datetime as dt\nimport math\n")
+open(p,'w').write(s)
+p=R+'jobs/calendar.py'
+s=open(p).read()
+s=s.replace('''REVIEW_SCHEMA = (''','''NEAREST_SCHEMA = "site string, rank int, station_id string, distance_km double"
+REVIEW_SCHEMA = (''',1)
+open(p,'w').write(s)
+p='/root/repo/tests/test_forecasting.py'
+s=open(p).read()
+s=s.replace('Q.query_dataset({"counts": (df, "ts")}, "counts", month=2, year=2024)','Q.query_dataset(df, "ts", "site", month=2, year=2024)')
+open(p,'w').write(s)

@@ -79,5 +79,5 @@ def test_query_page_filters(spark):
     assert Q.query_month(df, 1, 2024, site="t").count() == 1
     winter = sorted(r.ts for r in Q.query_season(df, "Winter", 2024).collect())
     assert winter == [T(2024, 1, 1, 0), T(2024, 1, 15, 12), T(2024, 1, 31, 23), T(2024, 2, 1, 0), T(2024, 12, 5, 1)]
-    page = Q.query_dataset({"counts": (df, "ts")}, "counts", month=2, year=2024).collect()
+    page = Q.query_dataset(df, "ts", "site", month=2, year=2024).collect()
     assert [(r.ts, r.day_of_month, r.season) for r in page] == [(T(2024, 2, 1, 0), 1, 1)]

@@ -240,3 +240,38 @@ def test_latest_snapshot_and_manifest(spark, tmp_path):
             os.utime(tmp_path / "new" / f)
     assert file_manifest(spark, str(tmp_path / "*" / "*.parquet")).count() == 2
     assert read_latest_snapshot(spark, str(tmp_path / "*" / "*.parquet")).first().a == 2
+
+
+def test_exact_quartiles_equal_percentile_on_uneven_values(spark):
+    import random
+
+    from trailcount.plans.reports import profile_columns
+
+    rng = random.Random(6)
+    rows = [(rng.choice([0.0, 1e-9, 5.5]), 10.0 ** rng.randint(-300, 300), rng.gauss(0, 1), None) for _ in range(997)]
+    df = spark.createDataFrame(rows + [(None, None, None, None)], "many_equal double, far_apart double, even double, missing double")
+    found = {r["column"]: (r.q25, r.median, r.q75) for r in profile_columns(df, df.columns).collect()}
+    for column in df.columns[:3]:
+        assert found[column] == tuple(df.selectExpr(f"percentile({column}, array(0.25, 0.5, 0.75))").first()[0])
+    assert found["missing"] == (None, None, None)
+    single = profile_columns(spark.createDataFrame([(3.5,)], "one double"), ["one"]).first()
+    assert (single.q25, single.median, single.q75) == (3.5, 3.5, 3.5)
+
+
+def test_a_week_of_the_board_reads_only_its_months(spark, sf0001):
+    import datetime as dt
+
+    from trailcount.jobs import board
+
+    plan = board.traffic_board(spark, sf0001, dt.date(2024, 4, 29))._jdf.queryExecution().toString()
+    assert "month" in plan.split("PartitionFilters:")[1].split("]")[0] and "2024-04" in plan
+
+
+def test_query_dataset_picks_one_entity(spark, sf0001):
+    from trailcount.jobs import reports
+
+    for dataset, entity in (("counts", "site"), ("parking", "lot"), ("calendar", "site"), ("weather", "station_id")):
+        whole = reports.query_dataset(spark, sf0001, dataset)
+        one = whole.agg({entity: "min"}).first()[0]
+        found = reports.query_dataset(spark, sf0001, dataset, one)
+        assert found.columns == whole.columns and found.count() == whole.where(whole[entity] == one).count() > 0

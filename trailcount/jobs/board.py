@@ -19,10 +19,16 @@ def latest_week(spark: SparkSession, tables_dir: str) -> dt.date:
     return last - dt.timedelta(days=last.weekday())
 
 
+def _week_targets(spark: SparkSession, tables_dir: str, week_start: dt.date) -> DataFrame:
+    """Targets of the one or two months that a week touches."""
+    months = sorted({(week_start + dt.timedelta(days=d)).strftime("%Y-%m") for d in range(7)})
+    return region_traffic_targets(spark, tables_dir, months)
+
+
 def traffic_board(spark: SparkSession, tables_dir: str, week_start: dt.date | None = None) -> DataFrame:
     """The board for the week from ``week_start`` (default: the latest week with counts)."""
     week_start = week_start or latest_week(spark, tables_dir)
-    return B.traffic_board(region_traffic_targets(spark, tables_dir), week_start)
+    return B.traffic_board(_week_targets(spark, tables_dir, week_start), week_start)
 
 
 def forecast_day_view(spark: SparkSession, tables_dir: str, site: str | None = None, area: str = B.SITE_AREA,
@@ -38,4 +44,4 @@ def forecast_day_view(spark: SparkSession, tables_dir: str, site: str | None = N
 
 def horizon_peak(spark: SparkSession, tables_dir: str, week_start: dt.date | None = None) -> DataFrame:
     week_start = week_start or latest_week(spark, tables_dir)
-    return B.horizon_peak(region_traffic_targets(spark, tables_dir), week_start)
+    return B.horizon_peak(_week_targets(spark, tables_dir, week_start), week_start)

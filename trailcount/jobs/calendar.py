@@ -18,6 +18,7 @@ WEATHER_SCHEMA = ("station_id string, ts timestamp_ntz, temperature double, humi
 
 SITE_WEATHER_SCHEMA = ("site string, ts timestamp_ntz, temperature double, humidity double, wind_speed double, "
                        "condition int, from_archive int")
+NEAREST_SCHEMA = "site string, rank int, station_id string, distance_km double"
 REVIEW_SCHEMA = ("correction_id long, site string, day date, field string, value double, entered_at timestamp, "
                  "reason string")
 CORRECTED_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["centre_days"].fields) + ", n_corrected int"
@@ -114,8 +115,11 @@ def fill_forward_backward(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_stations(spark: SparkSession, tables_dir: str, k: int = 3, countries=("DE", "AT", "CZ")) -> DataFrame:
+    """The ``k`` nearest stations of each site; searched once per version of sensors and stations."""
     t = Tables(spark, tables_dir)
-    return W.nearest_stations(t.sensors, t.stations, k, countries)
+    return materialize(spark, job_dir(spark, tables_dir, "nearest_stations", "-".join([str(k), *countries])),
+                       [table_path(tables_dir, n) for n in ("sensors", "stations")],
+                       lambda: W.nearest_stations(t.sensors, t.stations, k, countries), NEAREST_SCHEMA)
 
 
 def site_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,13 +55,18 @@ def _series_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build(sites):
         t = Tables(spark, tables_dir)
         return C.sensor_series(_of(readings(spark, tables_dir), sites), t.channels, t.devices)
-    return _current(spark, tables_dir, "sensor_series", ("channels", "devices"), SERIES_SCHEMA, build).drop("month")
+    return _current(spark, tables_dir, "sensor_series", ("channels", "devices"), SERIES_SCHEMA, build)
+
+
+def _in_months(stored: DataFrame, months: list[str] | None) -> DataFrame:
+    """Rows of some months ('yyyy-MM') of a stored table, read from those partitions alone."""
+    return (stored if months is None else stored.where(F.col("month").isin(months))).drop("month")
 
 
 def series(spark: SparkSession, tables_dir: str, start: dt.datetime | None = C.DEFAULT_START) -> DataFrame:
     """Cleaned per-sensor series; the stored side table of the cleaning job for the default start."""
     if start == C.DEFAULT_START:
-        return _series_table(spark, tables_dir)
+        return _series_table(spark, tables_dir).drop("month")
     t = Tables(spark, tables_dir)
     return C.sensor_series(readings(spark, tables_dir), t.channels, t.devices, start)
 
@@ -125,8 +130,10 @@ def mode_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.mode_split(stitch_devices(spark, tables_dir))
 
 
-def region_traffic_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.region_traffic_targets(series(spark, tables_dir), clean(spark, tables_dir), Tables(spark, tables_dir).sensors)
+def region_traffic_targets(spark: SparkSession, tables_dir: str, months: list[str] | None = None) -> DataFrame:
+    """Hourly targets of every site and region, of all months or some."""
+    return C.region_traffic_targets(_in_months(_series_table(spark, tables_dir), months), _in_months(_clean_table(spark, tables_dir), months),
+                                    Tables(spark, tables_dir).sensors)
 
 
 def counter_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

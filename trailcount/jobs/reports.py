@@ -98,15 +98,16 @@ def query_season(spark, tables_dir, season: str = "winter", year: int = 2024, si
     return Q.query_season(stored_clean_counts(spark, tables_dir), season, year, site)
 
 
-def query_dataset(spark: SparkSession, tables_dir: str, dataset: str = "counts", **filters) -> DataFrame:
-    """The query page over clean counts, clean calendar, hourly weather or parking history."""
-    datasets = {
-        "counts": (stored_clean_counts(spark, tables_dir).drop("month"), "ts"),
-        "calendar": (JC.calendar(spark, tables_dir), "day"),
-        "weather": (JC.weather(spark, tables_dir), "ts"),
-        "parking": (JP.history(spark, tables_dir).withColumn("ts", F.col("ts")), "ts"),
-    }
-    return Q.query_dataset(datasets, dataset, **filters)
+def query_dataset(spark: SparkSession, tables_dir: str, dataset: str = "counts", entity: str | None = None, **filters) -> DataFrame:
+    """The query page over clean counts, clean calendar, hourly weather or parking history; only the one asked for is read.
+
+    ``entity`` picks one site (counts, calendar), weather station or parking lot.
+    """
+    sources = {"counts": (stored_clean_counts, "ts"), "calendar": (JC.calendar, "day"), "weather": (JC.weather, "ts"), "parking": (JP.history, "ts")}
+    if dataset not in sources:
+        raise ValueError(f"no dataset {dataset!r}; there are {sorted(sources)}")
+    read, time_column = sources[dataset]
+    return Q.query_dataset(read(spark, tables_dir), time_column, Q.PAGE_DATASETS[dataset][0], entity, **filters)
 
 
 def query_page(spark: SparkSession, tables_dir: str, dataset: str = "parking", **request) -> DataFrame:

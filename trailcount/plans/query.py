@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StringType, TimestampType
 
 from trailcount.functions.calendar import month_name, season_code, season_months
 from trailcount.functions.zones import local_to_utc, utc_to_local, wall_clock
@@ -22,9 +22,13 @@ def _bounds(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
     return (ts >= wall_clock(start)) & (ts < wall_clock(end))
 
 
+def _by_month(df: DataFrame) -> bool:
+    return "month" in df.columns and df.schema["month"].dataType == StringType()
+
+
 def _month_filter(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Prune ``month`` ('yyyy-MM') partitions of a stored table to the months touched."""
-    if "month" not in df.columns:
+    if not _by_month(df):
         return df
     return df.where((F.col("month") >= first.strftime("%Y-%m")) & (F.col("month") <= last.strftime("%Y-%m")))
 
@@ -67,26 +71,27 @@ def with_date_parts(df: DataFrame, time_col: str) -> DataFrame:
                            "season": season_code(t)})
 
 
-def query_dataset(datasets: dict[str, tuple[DataFrame, str]], dataset: str, *, start_date: dt.date | None = None,
+def query_dataset(df: DataFrame, time_col: str, entity_col: str, entity: str | None = None, *, start_date: dt.date | None = None,
                   end_date: dt.date | None = None, month: int | None = None, year: int | None = None,
                   season: str | None = None) -> DataFrame:
-    """Pick one dataset (name -> (frame, time column)), add date parts and season, apply one filter.
+    """One entity of a dataset or all, with date parts and season, under one time filter.
 
     With start/end dates the closed date range is kept; with month and year that
     month; with season and year that season; with none of them every row.
     """
-    df, time_col = datasets[dataset]
     t = F.col(time_col)
+    if entity is not None:
+        df = df.where(F.col(entity_col) == entity)
     if start_date is not None and end_date is not None:
         lo = dt.datetime.combine(start_date, dt.time())
         hi = dt.datetime.combine(end_date + dt.timedelta(days=1), dt.time())
         kind = df.schema[time_col].dataType
-        df = df.where((t >= wall_clock(lo).cast(kind)) & (t < wall_clock(hi).cast(kind)))
+        df = _month_filter(df, start_date, end_date).where((t >= wall_clock(lo).cast(kind)) & (t < wall_clock(hi).cast(kind)))
     elif month is not None and year is not None:
-        df = df.where((F.year(t) == year) & (F.month(t) == month))
+        df = _month_filter(df, dt.date(year, month, 1), dt.date(year, month, 1)).where((F.year(t) == year) & (F.month(t) == month))
     elif season is not None and year is not None:
-        df = df.where((F.year(t) == year) & F.month(t).isin(*season_months(season)))
-    return with_date_parts(df, time_col)
+        df = _month_filter(df, dt.date(year, 1, 1), dt.date(year, 12, 31)).where((F.year(t) == year) & F.month(t).isin(*season_months(season)))
+    return with_date_parts(df.drop("month") if _by_month(df) else df, time_col)
 
 
 #: What the query page offers: the column that names an entity, and the properties of each dataset.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,6 +158,43 @@ def location_totals(detections: DataFrame) -> DataFrame:
             .select("location_id", "n", F.col("p.x").alias("x"), F.col("p.y").alias("y")))
 
 
+#: Bins of one narrowing step of ``values_at_ranks``.
+RANK_BINS = 1024
+
+
+def values_at_ranks(values: DataFrame, wanted: dict[str, list[int]], extent: dict[str, tuple[float, float]]) -> dict[tuple[str, int], float]:
+    """The exact value at given ranks (from 0) of each column of ``values`` (column, v), without sorting a column.
+
+    ``extent`` holds each column's least and greatest value. Each step counts the values around
+    every rank in bins and goes on inside the rank's bin, until that holds one value. A
+    task never holds more than counts, and the driver sees ``RANK_BINS`` rows per rank at most.
+    """
+    spark, found = values.sparkSession, {}
+    # (column, rank) -> how many values lie below the range, and the range
+    open_ranks = {(c, r): (0, *extent[c]) for c, ranks in wanted.items() for r in ranks}
+    while open_ranks:
+        found |= {key: low for key, (_, low, high) in open_ranks.items() if low / 2 == high / 2}
+        open_ranks = {key: at for key, at in open_ranks.items() if key not in found}
+        if not open_ranks:
+            break
+        ranges = sorted({(c, low, high) for (c, _), (_, low, high) in open_ranks.items()})
+        share = (F.col("v") / 2 - F.col("low") / 2) / (F.col("high") / 2 - F.col("low") / 2)
+        counted = (values.join(F.broadcast(spark.createDataFrame(ranges, "column string, low double, high double")), "column")
+                   .where("v between low and high")
+                   .groupBy("column", "low", "high", F.least(F.floor(share * RANK_BINS), F.lit(RANK_BINS - 1)).alias("bin"))
+                   .agg(F.count("*").alias("n"), F.min("v").alias("least"), F.max("v").alias("greatest")))
+        bins: dict[tuple, list] = {}
+        for row in counted.orderBy("bin").collect():
+            bins.setdefault((row["column"], row["low"], row["high"]), []).append(row)
+        for (column, rank), (below, low, high) in open_ranks.items():
+            for row in bins[column, low, high]:
+                if rank < below + row["n"]:
+                    open_ranks[column, rank] = (below, row["least"], row["greatest"])
+                    break
+                below += row["n"]
+    return found
+
+
 def profile_columns(df: DataFrame, columns: list[str], approximate: bool = False, rsd: float = 0.01,
                     accuracy: int = 100000) -> DataFrame:
     """Per-column statistics: type, rows, NULLs, distinct, zeros, range, mean, sd and quartiles."""
@@ -164,19 +202,27 @@ def profile_columns(df: DataFrame, columns: list[str], approximate: bool = False
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("spark_type"), F.col(c).cast("double").alias("v"))
         for c in columns])).alias("s")).select("s.*")
-    v = F.col("v")
-    if approximate:
-        distinct = F.approx_count_distinct(v, rsd)
-        q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-    else:
-        distinct = F.count_distinct(v)
-        q = F.percentile(v, [0.25, 0.5, 0.75])
+    v, quarters = F.col("v"), {"q25": 0.25, "median": 0.5, "q75": 0.75}
+    distinct = F.approx_count_distinct(v, rsd) if approximate else F.count_distinct(v)
+    estimate = [F.percentile_approx(v, list(quarters.values()), accuracy).alias("_q")] if approximate else []
     out = stacked.groupBy("column", "spark_type").agg(
         F.count("*").alias("n_rows"), F.count_if(v.isNull()).alias("nulls"), distinct.cast("long").alias("distinct"),
         F.count_if(v == 0).alias("zeros"), F.min(v).alias("min"), F.max(v).alias("max"), F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("sd"), q.alias("_q"))
-    return out.select("column", "spark_type", "n_rows", "nulls", "distinct", "zeros", "min", "max", "mean", "sd",
-                      *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["q25", "median", "q75"])])
+        F.stddev_samp(v).alias("sd"), *estimate)
+    if approximate:
+        return out.select(*[c for c in out.columns if c != "_q"], *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(quarters)])
+    rows = out.collect()  # one row per column
+    place = {r["column"]: {n: p * (r["n_rows"] - r["nulls"] - 1) for n, p in quarters.items()} for r in rows if r["n_rows"] > r["nulls"]}
+    at = values_at_ranks(stacked.select("column", "v").where("v is not null"),
+                         {c: sorted({r for p in places.values() for r in (math.floor(p), math.ceil(p))}) for c, places in place.items()},
+                         {r["column"]: (r["min"], r["max"]) for r in rows if r["column"] in place})
+
+    def between(column: str, p: float) -> float:
+        low, high = at[column, math.floor(p)], at[column, math.ceil(p)]
+        return low if low == high else (math.ceil(p) - p) * low + (p - math.floor(p)) * high
+
+    found = [(*r, *[between(r["column"], place[r["column"]][n]) if r["column"] in place else None for n in quarters]) for r in rows]
+    return df.sparkSession.createDataFrame(found, out.schema.add("q25", "double").add("median", "double").add("q75", "double"))
 
 
 def running_occupancy(counts: DataFrame) -> DataFrame:
