@@ -1,29 +1,53 @@
 R='/root/repo/trailcount/'
-p=R+'plans/query.py'
+p=R+'streaming/jobs.py'
 s=open(p).read()
-s=s.replace('''    if "month" not in df.columns:
-        return df
-''','''    if not _by_month(df):
-        return df
-''')
-s=s.replace('''def _month_filter(''','''def _by_month(df: DataFrame) -> bool:
-    return "month" in df.columns and df.schema["month"].dataType == StringType()
+a=s.index("def stream_detection_counts("); b=s.index("def read_detection_counts(")
+s=s[:a]+'''def stream_detection_counts(spark: SparkSession, detections: DataFrame, out: str, checkpoint: str,
+                            available_now: bool = True):
+    """Distinct detections per (location, day), with no late-data cut-off.
 
+    Ids already counted are kept on disk by day, beside the counts, so the stream carries no
+    state: a batch reads and rewrites the days it reaches, however late, and counts those anew.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        seen = batch.select("detection_id", "location_id", F.to_date("recorded_at").alias("day")).distinct().persist()
+        counted = merge_latest(s, seen, f"{out}_ids", ["detection_id"], ["location_id"], ["day"], DETECTION_ID_SCHEMA)
+        counts = (counted.join(seen.select("day").distinct(), "day", "left_semi")
+                  .groupBy("location_id", "day").agg(F.count("*").alias("n"), F.date_format("day", "yyyy-MM").alias("month")))
+        # a count only grows, so the larger one is the newer
+        merge_latest(s, counts, out, ["location_id", "day"], ["n"], ["month"], DETECTION_SCHEMA + ", month string")
+        seen.unpersist()
 
-def _month_filter(''')
-s=s.replace("import TimestampType","import StringType, TimestampType")
-s=s.replace("    return with_date_parts(df, time_col)\n\n\n#:","    return with_date_parts(df.drop(\"month\") if _by_month(df) else df, time_col)\n\n\n#:")
-open(p,'w').write(s)
-p=R+'plans/reports.py'
-s=open(p).read()
-s=s.replace("import math\nimport datetime as dt\n","import datetime as dt\nimport math\n")
-open(p,'w').write(s)
-p=R+'jobs/calendar.py'
-s=open(p).read()
-s=s.replace('''REVIEW_SCHEMA = (''','''NEAREST_SCHEMA = "site string, rank int, station_id string, distance_km double"
-REVIEW_SCHEMA = (''',1)
+    return _run(detections.writeStream.foreachBatch(merge), checkpoint, available_now)
+
+
+'''+s[b:]
+s=s.replace('''DETECTION_SCHEMA = "location_id string, day date, n long"
+''','''DETECTION_SCHEMA = "location_id string, day date, n long"
+DETECTION_ID_SCHEMA = "detection_id long, location_id string, day date"
+''')
 open(p,'w').write(s)
-p='/root/repo/tests/test_forecasting.py'
+p='/root/repo/tests/test_streams.py'
 s=open(p).read()
-s=s.replace('Q.query_dataset({"counts": (df, "ts")}, "counts", month=2, year=2024)','Q.query_dataset(df, "ts", "site", month=2, year=2024)')
+s+='''
+
+def test_late_duplicates_are_not_counted_twice(spark, folders, tmp_path):
+    """Made-up detections over many days; a copy of the first day's lands last."""
+    import datetime as dt
+
+    schema = "detection_id long, recorded_at timestamp_ntz, location_id string, category string, x double, y double"
+    landed = str(tmp_path / "landed")
+    row = lambda i, day: (i, dt.datetime(2024, 5, day, 12), "gate", None, None, None)
+    stores = []
+    for rows in ([row(i, day) for day in range(1, 15) for i in range(10 * day, 10 * day + 3)], [row(10, 1), row(11, 1), row(19, 1)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landed)
+        SJ.stream_detection_counts(spark, SJ.landed_stream(spark, landed, "detections"), folders["out"], folders["checkpoint"])
+        stores.append(current(spark, folders["out"] + "_ids").parts)
+    found = {r.day.day: r.n for r in SJ.read_detection_counts(spark, folders["out"]).collect()}
+    assert found == {1: 4} | {day: 3 for day in range(2, 15)}
+    assert {part for part, commit in stores[1].items() if stores[0][part] != commit} == {"day=2024-05-01"}
+    assert not os.path.exists(folders["checkpoint"] + "/state")
+'''
+s=s.replace("from trailcount.snapshots import read_snapshot\n","from trailcount.snapshots import current, read_snapshot\n")
 open(p,'w').write(s)
