@@ -1,53 +1,159 @@
 R='/root/repo/trailcount/'
-p=R+'streaming/jobs.py'
-s=open(p).read()
-a=s.index("def stream_detection_counts("); b=s.index("def read_detection_counts(")
-s=s[:a]+'''def stream_detection_counts(spark: SparkSession, detections: DataFrame, out: str, checkpoint: str,
-                            available_now: bool = True):
-    """Distinct detections per (location, day), with no late-data cut-off.
-
-    Ids already counted are kept on disk by day, beside the counts, so the stream carries no
-    state: a batch reads and rewrites the days it reaches, however late, and counts those anew.
+def add(p, text):
+    s=open(R+p).read().rstrip("\n"); open(R+p,'w').write(s+"\n\n\n"+text.lstrip("\n"))
+def sub(p,*pairs):
+    s=open(R+p).read()
+    for a,b in pairs:
+        assert a in s,(p,a); s=s.replace(a,b,1)
+    open(R+p,'w').write(s)
+
+add('plans/counts.py','''
+def entry_exit_gaps(by_direction: DataFrame) -> DataFrame:
+    """Per sensor: how far entries and exits differ over the hours that have both, its share of the site's gaps and its rank.
+
+    ``by_direction`` are rows of ``pivot_direction``. An hour without one direction is left
+    out, so an outage makes no gap. A negative gap means that more people leave than enter.
+    """
+    site = Window.partitionBy("site")
+    both = by_direction.where(F.col("in_count").isNotNull() & F.col("out_count").isNotNull())
+    sums = both.groupBy("site", "sensor").agg(F.count("*").alias("n_hours"), F.sum("in_count").alias("in_total"), F.sum("out_count").alias("out_total"))
+    return (sums.withColumn("gap", F.col("in_total") - F.col("out_total"))
+            .withColumn("gap_share", F.try_divide(F.abs("gap"), F.sum(F.abs("gap")).over(site)))
+            .withColumn("rank", F.row_number().over(site.orderBy(F.abs("gap").desc(), "sensor")).cast("int")))
+''')
+sub('plans/counts.py',("from pyspark.sql import DataFrame\n","from pyspark.sql import DataFrame, Window\n")) if "Window" not in open(R+'plans/counts.py').read().split("def ")[0] else None
+sub('jobs/counters.py',('''def sensor_monthly_availability(''','''def entry_exit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.entry_exit_gaps(pivot_direction(spark, tables_dir))
+
+
+def sensor_monthly_availability('''))
+sub('plans/calendar.py',('''    content = [c for c in centre_days.columns if c not in ("site", "row_no")]
+    rows = centre_days.where(F.greatest(*[F.col(c).isNotNull() for c in content]))
+    rows = rows.where(F.col("day").isNotNull())
+    by_row = Window.partitionBy("site").orderBy("row_no")
+    rows = rows.withColumn("day", F.when(F.col("day") == F.lag("day").over(by_row), F.date_add("day", 1))
+                           .otherwise(F.col("day")))
+''','''    rows = dated_rows(centre_days)
+'''),('''def clean_calendar(centre_days''','''def dated_rows(centre_days: DataFrame) -> DataFrame:
+    """Sheet rows that have a day; a day typed twice becomes the next day on its second row."""
+    by_row = Window.partitionBy("site").orderBy("row_no")
+    return centre_days.where(F.col("day").isNotNull()).withColumn(
+        "day", F.when(F.col("day") == F.lag("day").over(by_row), F.date_add("day", 1)).otherwise(F.col("day")))
+
+
+def clean_calendar(centre_days'''))
+add('plans/calendar.py','''
+HOLIDAY_FLAGS = ["school_holiday", "school_holiday_abroad", "public_holiday", "public_holiday_abroad"]
+
+
+def holiday_check(centre_days: DataFrame) -> DataFrame:
+    """Holiday cells that are empty or contradict what most sites say of that day.
+
+    Holidays are the same everywhere, so each sheet row votes: 1 (or the typing error 11)
+    for yes, 0 for no. Days without a majority settle nothing.
+    """
+    cells = dated_rows(centre_days).select("site", "row_no", "day", F.explode(F.array(*[
+        F.struct(F.lit(flag).alias("field"), F.col(flag).cast("long").alias("value")) for flag in HOLIDAY_FLAGS])).alias("c")).select("site", "row_no", "day", "c.*")
+    yes, no = F.coalesce(F.col("value").isin(1, 11), F.lit(False)), F.coalesce(F.col("value") == 0, F.lit(False))
+    votes = (cells.groupBy("day", "field").agg(F.count_if(yes).alias("n_yes"), F.count_if(no).alias("n_no")).where("n_yes <> n_no")
+             .withColumn("agreed", (F.col("n_yes") > F.col("n_no")).cast("int")))
+    return (cells.join(votes, ["day", "field"]).where(~F.when(F.col("agreed") == 1, yes).otherwise(no))
+            .select("site", "row_no", "day", "field", "value", "agreed", "n_yes", "n_no"))
+''')
+sub('jobs/calendar.py',('''def site_weather(spark''','''def holiday_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.holiday_check(Tables(spark, tables_dir).centre_days)
+
+
+def site_weather(spark'''))
+add('plans/parking.py','''
+HOURLY_SCHEMA = "lot string, hour timestamp, local_hour timestamp_ntz, covered_minutes double, mean_occupancy double, max_occupancy double"
+
+
+def hourly_parking(history: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
+    """Hourly occupancy of each lot, weighted by time.
+
+    A reading holds until the lot's next one, but for ``max_gap_minutes`` at most. Hours
+    in which no reading holds have no row; nothing is interpolated.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        seen = batch.select("detection_id", "location_id", F.to_date("recorded_at").alias("day")).distinct().persist()
-        counted = merge_latest(s, seen, f"{out}_ids", ["detection_id"], ["location_id"], ["day"], DETECTION_ID_SCHEMA)
-        counts = (counted.join(seen.select("day").distinct(), "day", "left_semi")
-                  .groupBy("location_id", "day").agg(F.count("*").alias("n"), F.date_format("day", "yyyy-MM").alias("month")))
-        # a count only grows, so the larger one is the newer
-        merge_latest(s, counts, out, ["location_id", "day"], ["n"], ["month"], DETECTION_SCHEMA + ", month string")
-        seen.unpersist()
-
-    return _run(detections.writeStream.foreachBatch(merge), checkpoint, available_now)
-
-
-'''+s[b:]
-s=s.replace('''DETECTION_SCHEMA = "location_id string, day date, n long"
-''','''DETECTION_SCHEMA = "location_id string, day date, n long"
-DETECTION_ID_SCHEMA = "detection_id long, location_id string, day date"
+    hour = 3_600_000_000
+    readings = history.where(F.col("occupancy").isNotNull()).select("lot", "occupancy", F.unix_micros("ts").alias("start"))
+    following = F.lead("start").over(Window.partitionBy("lot").orderBy("start"))
+    gap = F.col("start") + max_gap_minutes * 60_000_000
+    held = readings.withColumn("end", F.least(gap, F.coalesce(following, gap))).where("end > start")
+    pieces = held.withColumn("h", F.explode(F.sequence(F.expr(f"start div {hour}"), F.expr(f"(end - 1) div {hour}")))).withColumn(
+        "held", F.least("end", (F.col("h") + 1) * hour) - F.greatest("start", F.col("h") * hour))
+    start = F.timestamp_micros(F.col("h") * hour)
+    return (pieces.groupBy("lot", "h").agg(
+        (F.sum("held") / 60_000_000).alias("covered_minutes"), (F.sum(F.col("occupancy") * F.col("held")) / F.sum("held")).alias("mean_occupancy"),
+        F.max("occupancy").alias("max_occupancy"))
+        .select("lot", start.alias("hour"), utc_to_local(start).alias("local_hour"), "covered_minutes", "mean_occupancy", "max_occupancy"))
 ''')
-open(p,'w').write(s)
-p='/root/repo/tests/test_streams.py'
-s=open(p).read()
+sub('jobs/parking.py',('''def cap_occupancy(spark''','''def hourly_parking(spark: SparkSession, tables_dir: str, max_gap_minutes: int = 60) -> DataFrame:
+    """The hourly occupancy table, stored by lot once per input version."""
+    return materialize(spark, job_dir(spark, tables_dir, "hourly_parking", f"max_gap={max_gap_minutes}"), [table_path(tables_dir, "lot_history")],
+                       lambda: P.hourly_parking(history(spark, tables_dir), max_gap_minutes), P.HOURLY_SCHEMA, ["lot"])
+
+
+def cap_occupancy(spark'''))
+add('plans/parking_sql.py','''
+HOURLY_PARKING_SQL = "WITH " + _HISTORY + """,
+readings AS (SELECT lot, occupancy, epoch_us(ts) AS a, lead(epoch_us(ts)) OVER (PARTITION BY lot ORDER BY ts) AS following FROM history WHERE occupancy IS NOT NULL),
+held AS (SELECT lot, occupancy, a, least(a + 3600000000, coalesce(following, a + 3600000000)) AS b FROM readings),
+pieces AS (SELECT *, unnest(range(a // 3600000000, (b - 1) // 3600000000 + 1)) AS h FROM held),
+timed AS (SELECT lot, h, occupancy, least(b, (h + 1) * 3600000000) - greatest(a, h * 3600000000) AS us FROM pieces)
+SELECT lot, to_timestamp(h * 3600) AS hour, timezone('Europe/Berlin', to_timestamp(h * 3600)) AS local_hour, sum(us) / 60000000 AS covered_minutes,
+       sum(occupancy * us) / sum(us) AS mean_occupancy, max(occupancy) AS max_occupancy
+FROM timed GROUP BY lot, h
+"""
+''')
+add('plans/reports_sql.py','''
+ENTRY_EXIT_GAPS_SQL = "WITH hours AS (" + PIVOT_DIRECTION_SQL + """),
+sums AS (SELECT site, sensor, count(*) AS n_hours, sum(in_count) AS in_total, sum(out_count) AS out_total FROM hours
+         WHERE in_count IS NOT NULL AND out_count IS NOT NULL GROUP BY site, sensor)
+SELECT *, in_total - out_total AS gap, abs(in_total - out_total) / nullif(sum(abs(in_total - out_total)) OVER (PARTITION BY site), 0) AS gap_share,
+       CAST(row_number() OVER (PARTITION BY site ORDER BY abs(in_total - out_total) DESC, sensor) AS INTEGER) AS rank
+FROM sums
+"""
+''')
+add('plans/calendar_sql.py','''
+HOLIDAY_CHECK_SQL = """
+WITH dated AS (
+  SELECT * REPLACE (CASE WHEN day = lag(day) OVER (PARTITION BY site ORDER BY row_no) THEN CAST(day + 1 AS DATE) ELSE day END AS day)
+  FROM centre_days WHERE day IS NOT NULL),
+cells AS (
+""" + " UNION ALL ".join(f"SELECT site, row_no, day, '{flag}' AS field, {flag} AS value FROM dated" for flag in (
+    "school_holiday", "school_holiday_abroad", "public_holiday", "public_holiday_abroad")) + """),
+votes AS (SELECT day, field, count(*) FILTER (WHERE value IN (1, 11)) AS n_yes, count(*) FILTER (WHERE value = 0) AS n_no FROM cells GROUP BY ALL)
+SELECT site, row_no, day, field, value, CAST(n_yes > n_no AS INTEGER) AS agreed, n_yes, n_no FROM cells JOIN votes USING (day, field)
+WHERE n_yes > n_no AND (value IS NULL OR value NOT IN (1, 11)) OR n_yes < n_no AND (value IS NULL OR value <> 0)
+"""
+''')
+R='/root/repo/'
+sub('tests/test_parking_against_sql.py',('''    ("full_lot_episodes",''','''    ("hourly_parking", Q.HOURLY_PARKING_SQL),
+    ("full_lot_episodes",'''))
+sub('tests/test_calendar_against_sql.py',('''    ("nearest_stations",''','''    ("holiday_check", Q.HOLIDAY_CHECK_SQL),
+    ("nearest_stations",'''))
+sub('tests/test_report_against_sql.py',('''    (counters, "pivot_direction", Q.PIVOT_DIRECTION_SQL),''','''    (counters, "pivot_direction", Q.PIVOT_DIRECTION_SQL),
+    (counters, "entry_exit_gaps", Q.ENTRY_EXIT_GAPS_SQL),'''))
+sub('__spark_entry__.py',('''        "sensor_monthly_availability": counters''','''        "entry_exit_gaps": counters.entry_exit_gaps,
+        "sensor_monthly_availability": counters'''),('''        "common_timestamps":''','''        "holiday_check": calendar.holiday_check,
+        "common_timestamps":'''),('''        "cap_occupancy": parking''','''        "hourly_parking": parking.hourly_parking,
+        "cap_occupancy": parking'''),('''        "cap_occupancy": P.''','''        "hourly_parking": P.HOURLY_PARKING_SQL,
+        "holiday_check": K.HOLIDAY_CHECK_SQL,
+        "entry_exit_gaps": R.ENTRY_EXIT_GAPS_SQL,
+        "cap_occupancy": P.'''))
+s=open(R+'tests/test_operators.py').read()
 s+='''
 
-def test_late_duplicates_are_not_counted_twice(spark, folders, tmp_path):
-    """Made-up detections over many days; a copy of the first day's lands last."""
+def test_hourly_parking_weights_readings_by_time(spark):
     import datetime as dt
 
-    schema = "detection_id long, recorded_at timestamp_ntz, location_id string, category string, x double, y double"
-    landed = str(tmp_path / "landed")
-    row = lambda i, day: (i, dt.datetime(2024, 5, day, 12), "gate", None, None, None)
-    stores = []
-    for rows in ([row(i, day) for day in range(1, 15) for i in range(10 * day, 10 * day + 3)], [row(10, 1), row(11, 1), row(19, 1)]):
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landed)
-        SJ.stream_detection_counts(spark, SJ.landed_stream(spark, landed, "detections"), folders["out"], folders["checkpoint"])
-        stores.append(current(spark, folders["out"] + "_ids").parts)
-    found = {r.day.day: r.n for r in SJ.read_detection_counts(spark, folders["out"]).collect()}
-    assert found == {1: 4} | {day: 3 for day in range(2, 15)}
-    assert {part for part, commit in stores[1].items() if stores[0][part] != commit} == {"day=2024-05-01"}
-    assert not os.path.exists(folders["checkpoint"] + "/state")
+    from trailcount.plans.parking import hourly_parking
+
+    at = lambda h, m: dt.datetime(2024, 7, 1, h, m, tzinfo=dt.timezone.utc)
+    rows = [("p", at(8, 50), 10.0), ("p", at(9, 30), 20.0), ("p", at(9, 40), None), ("q", at(3, 0), 5.0)]
+    found = hourly_parking(spark.createDataFrame(rows, "lot string, ts timestamp, occupancy double")).orderBy("lot", "hour").collect()
+    assert [(r.lot, r.local_hour.hour, r.covered_minutes, r.mean_occupancy, r.max_occupancy) for r in found] == [
+        ("p", 10, 10.0, 10.0, 10.0), ("p", 11, 60.0, 15.0, 20.0), ("p", 12, 30.0, 20.0, 20.0), ("q", 5, 60.0, 5.0, 5.0)]
 '''
-s=s.replace("from trailcount.snapshots import read_snapshot\n","from trailcount.snapshots import current, read_snapshot\n")
-open(p,'w').write(s)
+open(R+'tests/test_operators.py','w').write(s)

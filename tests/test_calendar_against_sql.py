@@ -18,6 +18,7 @@ CASES = [
     ("rolling_weather_zscore", Q.ROLLING_WEATHER_ZSCORE_SQL),
     ("fill_forward_backward", Q.FILL_FORWARD_BACKWARD_SQL),
     ("impute_weather", Q.IMPUTE_WEATHER_SQL),
+    ("holiday_check", Q.HOLIDAY_CHECK_SQL),
     ("nearest_stations", Q.NEAREST_STATIONS_SQL),
 ]
 

@@ -275,3 +275,15 @@ def test_query_dataset_picks_one_entity(spark, sf0001):
         one = whole.agg({entity: "min"}).first()[0]
         found = reports.query_dataset(spark, sf0001, dataset, one)
         assert found.columns == whole.columns and found.count() == whole.where(whole[entity] == one).count() > 0
+
+
+def test_hourly_parking_weights_readings_by_time(spark):
+    import datetime as dt
+
+    from trailcount.plans.parking import hourly_parking
+
+    at = lambda h, m: dt.datetime(2024, 7, 1, h, m, tzinfo=dt.timezone.utc)
+    rows = [("p", at(8, 50), 10.0), ("p", at(9, 30), 20.0), ("p", at(9, 40), None), ("q", at(3, 0), 5.0)]
+    found = hourly_parking(spark.createDataFrame(rows, "lot string, ts timestamp, occupancy double")).orderBy("lot", "hour").collect()
+    assert [(r.lot, r.local_hour.hour, r.covered_minutes, r.mean_occupancy, r.max_occupancy) for r in found] == [
+        ("p", 10, 10.0, 10.0, 10.0), ("p", 11, 60.0, 15.0, 20.0), ("p", 12, 30.0, 20.0, 20.0), ("q", 5, 60.0, 5.0, 5.0)]

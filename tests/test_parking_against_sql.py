@@ -22,6 +22,7 @@ CASES = [
     ("parking_quality_check", Q.PARKING_QUALITY_CHECK_SQL),
     ("floor_time", Q.FLOOR_TIME_SQL),
     ("store_history_by_lot", Q.STORE_HISTORY_BY_LOT_SQL),
+    ("hourly_parking", Q.HOURLY_PARKING_SQL),
     ("full_lot_episodes", Q.FULL_LOT_EPISODES_SQL),
     ("lot_status_map", Q.LOT_STATUS_MAP_SQL),
 ]

@@ -26,6 +26,7 @@ CASES = [
     (reports, "query_month", Q.QUERY_MONTH_SQL),
     (reports, "query_season", Q.QUERY_SEASON_SQL),
     (counters, "pivot_direction", Q.PIVOT_DIRECTION_SQL),
+    (counters, "entry_exit_gaps", Q.ENTRY_EXIT_GAPS_SQL),
     (counters, "sensor_monthly_availability", Q.SENSOR_MONTHLY_AVAILABILITY_SQL),
     (counters, "stable_sensor_panel", Q.STABLE_SENSOR_PANEL_SQL),
     (board, "traffic_board", Q.TRAFFIC_BOARD_SQL),

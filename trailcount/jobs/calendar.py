@@ -122,6 +122,10 @@ def nearest_stations(spark: SparkSession, tables_dir: str, k: int = 3, countries
                        lambda: W.nearest_stations(t.sensors, t.stations, k, countries), NEAREST_SCHEMA)
 
 
+def holiday_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.holiday_check(Tables(spark, tables_dir).centre_days)
+
+
 def site_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Imputed hourly weather of each site's nearest station."""
     return W.rank1_station_weather(nearest_stations(spark, tables_dir), W.impute_weather(weather(spark, tables_dir)))

@@ -170,6 +170,10 @@ def pivot_direction(spark: SparkSession, tables_dir: str, fill_zero: bool = Fals
     return C.pivot_direction(series(spark, tables_dir), fill_zero)
 
 
+def entry_exit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.entry_exit_gaps(pivot_direction(spark, tables_dir))
+
+
 def sensor_monthly_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.sensor_monthly_availability(series(spark, tables_dir))
 

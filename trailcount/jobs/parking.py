@@ -39,6 +39,12 @@ def ingest_occupancy_snapshots(spark: SparkSession, tables_dir: str) -> DataFram
     return SP.ingest_occupancy_snapshots(t.lot_polls, t.lots)
 
 
+def hourly_parking(spark: SparkSession, tables_dir: str, max_gap_minutes: int = 60) -> DataFrame:
+    """The hourly occupancy table, stored by lot once per input version."""
+    return materialize(spark, job_dir(spark, tables_dir, "hourly_parking", f"max_gap={max_gap_minutes}"), [table_path(tables_dir, "lot_history")],
+                       lambda: P.hourly_parking(history(spark, tables_dir), max_gap_minutes), P.HOURLY_SCHEMA, ["lot"])
+
+
 def cap_occupancy(spark, tables_dir):
     return P.cap_occupancy(history(spark, tables_dir))
 

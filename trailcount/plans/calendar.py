@@ -43,6 +43,13 @@ def mask_sigma_outliers(df: DataFrame, keys: list[str], columns: list[str], k: f
     return df.withColumns(masked)
 
 
+def dated_rows(centre_days: DataFrame) -> DataFrame:
+    """Sheet rows that have a day; a day typed twice becomes the next day on its second row."""
+    by_row = Window.partitionBy("site").orderBy("row_no")
+    return centre_days.where(F.col("day").isNotNull()).withColumn(
+        "day", F.when(F.col("day") == F.lag("day").over(by_row), F.date_add("day", 1)).otherwise(F.col("day")))
+
+
 def clean_calendar(centre_days: DataFrame, k: float = 7.0) -> DataFrame:
     """One clean row per site and day.
 
@@ -51,12 +58,7 @@ def clean_calendar(centre_days: DataFrame, k: float = 7.0) -> DataFrame:
     fractional visitor counts round up; weekday, weekend, month, year and season are
     derived from the day; outlying counts per site are blanked.
     """
-    content = [c for c in centre_days.columns if c not in ("site", "row_no")]
-    rows = centre_days.where(F.greatest(*[F.col(c).isNotNull() for c in content]))
-    rows = rows.where(F.col("day").isNotNull())
-    by_row = Window.partitionBy("site").orderBy("row_no")
-    rows = rows.withColumn("day", F.when(F.col("day") == F.lag("day").over(by_row), F.date_add("day", 1))
-                           .otherwise(F.col("day")))
+    rows = dated_rows(centre_days)
     typed = {f: F.coalesce(F.when(F.col(f) == 11, 1).otherwise(F.col(f)) == 1, F.lit(False)) for f in FLAGS}
     typed.update({c: F.ceil(c).cast("long") for c in VISITOR_COUNTS})
     d = F.col("day")
@@ -88,3 +90,21 @@ def nearest_holiday_distance(calendar: DataFrame) -> DataFrame:
         out = fill_backward(out, ["site"], ["day"], "_h", "_after")
         out = out.withColumn(name, F.least(F.datediff("day", "_before"), F.datediff("_after", "day")).cast("int"))
     return out.select("site", "day", "days_to_holiday", "days_to_holiday_abroad")
+
+
+HOLIDAY_FLAGS = ["school_holiday", "school_holiday_abroad", "public_holiday", "public_holiday_abroad"]
+
+
+def holiday_check(centre_days: DataFrame) -> DataFrame:
+    """Holiday cells that are empty or contradict what most sites say of that day.
+
+    Holidays are the same everywhere, so each sheet row votes: 1 (or the typing error 11)
+    for yes, 0 for no. Days without a majority settle nothing.
+    """
+    cells = dated_rows(centre_days).select("site", "row_no", "day", F.explode(F.array(*[
+        F.struct(F.lit(flag).alias("field"), F.col(flag).cast("long").alias("value")) for flag in HOLIDAY_FLAGS])).alias("c")).select("site", "row_no", "day", "c.*")
+    yes, no = F.coalesce(F.col("value").isin(1, 11), F.lit(False)), F.coalesce(F.col("value") == 0, F.lit(False))
+    votes = (cells.groupBy("day", "field").agg(F.count_if(yes).alias("n_yes"), F.count_if(no).alias("n_no")).where("n_yes <> n_no")
+             .withColumn("agreed", (F.col("n_yes") > F.col("n_no")).cast("int")))
+    return (cells.join(votes, ["day", "field"]).where(~F.when(F.col("agreed") == 1, yes).otherwise(no))
+            .select("site", "row_no", "day", "field", "value", "agreed", "n_yes", "n_no"))

@@ -229,3 +229,16 @@ errors AS (
 SELECT station_id, x.m AS measure, lead_day, count(*) AS n, avg(x.e) AS bias, avg(abs(x.e)) AS mae, sqrt(avg(x.e * x.e)) AS rmse
 FROM errors WHERE x.e IS NOT NULL GROUP BY ALL
 """
+
+
+HOLIDAY_CHECK_SQL = """
+WITH dated AS (
+  SELECT * REPLACE (CASE WHEN day = lag(day) OVER (PARTITION BY site ORDER BY row_no) THEN CAST(day + 1 AS DATE) ELSE day END AS day)
+  FROM centre_days WHERE day IS NOT NULL),
+cells AS (
+""" + " UNION ALL ".join(f"SELECT site, row_no, day, '{flag}' AS field, {flag} AS value FROM dated" for flag in (
+    "school_holiday", "school_holiday_abroad", "public_holiday", "public_holiday_abroad")) + """),
+votes AS (SELECT day, field, count(*) FILTER (WHERE value IN (1, 11)) AS n_yes, count(*) FILTER (WHERE value = 0) AS n_no FROM cells GROUP BY ALL)
+SELECT site, row_no, day, field, value, CAST(n_yes > n_no AS INTEGER) AS agreed, n_yes, n_no FROM cells JOIN votes USING (day, field)
+WHERE n_yes > n_no AND (value IS NULL OR value NOT IN (1, 11)) OR n_yes < n_no AND (value IS NULL OR value <> 0)
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailcount.functions.zones import wall_clock
@@ -249,3 +249,17 @@ def mode_split(stitched: DataFrame, limit: float = COUNT_LIMIT) -> DataFrame:
     return (lines.groupBy("site", "sensor", F.trunc("ts", "month").alias("month"))
             .agg(F.count("*").alias("n_pairs"), F.sum("p").alias("pedestrians"), F.sum("c").alias("cyclists"))
             .withColumn("cyclist_share", F.try_divide(F.col("cyclists"), F.col("pedestrians") + F.col("cyclists"))))
+
+
+def entry_exit_gaps(by_direction: DataFrame) -> DataFrame:
+    """Per sensor: how far entries and exits differ over the hours that have both, its share of the site's gaps and its rank.
+
+    ``by_direction`` are rows of ``pivot_direction``. An hour without one direction is left
+    out, so an outage makes no gap. A negative gap means that more people leave than enter.
+    """
+    site = Window.partitionBy("site")
+    both = by_direction.where(F.col("in_count").isNotNull() & F.col("out_count").isNotNull())
+    sums = both.groupBy("site", "sensor").agg(F.count("*").alias("n_hours"), F.sum("in_count").alias("in_total"), F.sum("out_count").alias("out_total"))
+    return (sums.withColumn("gap", F.col("in_total") - F.col("out_total"))
+            .withColumn("gap_share", F.try_divide(F.abs("gap"), F.sum(F.abs("gap")).over(site)))
+            .withColumn("rank", F.row_number().over(site.orderBy(F.abs("gap").desc(), "sensor")).cast("int")))

@@ -153,3 +153,26 @@ def full_lot_episodes(history: DataFrame, threshold: float = 80.0, max_gap_minut
             .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.max("rate").alias("peak_rate"), F.count("*").alias("n_readings"))
             .select("lot", "started_at", "ended_at",
                     ((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 60e6).alias("minutes"), "peak_rate", "n_readings"))
+
+
+HOURLY_SCHEMA = "lot string, hour timestamp, local_hour timestamp_ntz, covered_minutes double, mean_occupancy double, max_occupancy double"
+
+
+def hourly_parking(history: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
+    """Hourly occupancy of each lot, weighted by time.
+
+    A reading holds until the lot's next one, but for ``max_gap_minutes`` at most. Hours
+    in which no reading holds have no row; nothing is interpolated.
+    """
+    hour = 3_600_000_000
+    readings = history.where(F.col("occupancy").isNotNull()).select("lot", "occupancy", F.unix_micros("ts").alias("start"))
+    following = F.lead("start").over(Window.partitionBy("lot").orderBy("start"))
+    gap = F.col("start") + max_gap_minutes * 60_000_000
+    held = readings.withColumn("end", F.least(gap, F.coalesce(following, gap))).where("end > start")
+    pieces = held.withColumn("h", F.explode(F.sequence(F.expr(f"start div {hour}"), F.expr(f"(end - 1) div {hour}")))).withColumn(
+        "held", F.least("end", (F.col("h") + 1) * hour) - F.greatest("start", F.col("h") * hour))
+    start = F.timestamp_micros(F.col("h") * hour)
+    return (pieces.groupBy("lot", "h").agg(
+        (F.sum("held") / 60_000_000).alias("covered_minutes"), (F.sum(F.col("occupancy") * F.col("held")) / F.sum("held")).alias("mean_occupancy"),
+        F.max("occupancy").alias("max_occupancy"))
+        .select("lot", start.alias("hour"), utc_to_local(start).alias("local_hour"), "covered_minutes", "mean_occupancy", "max_occupancy"))

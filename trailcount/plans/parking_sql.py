@@ -157,3 +157,14 @@ SELECT lot, min(ts) AS started_at, max(ts) AS ended_at, (epoch_us(max(ts)) - epo
        max(rate) AS peak_rate, count(*) AS n_readings
 FROM numbered GROUP BY lot, episode
 """
+
+
+HOURLY_PARKING_SQL = "WITH " + _HISTORY + """,
+readings AS (SELECT lot, occupancy, epoch_us(ts) AS a, lead(epoch_us(ts)) OVER (PARTITION BY lot ORDER BY ts) AS following FROM history WHERE occupancy IS NOT NULL),
+held AS (SELECT lot, occupancy, a, least(a + 3600000000, coalesce(following, a + 3600000000)) AS b FROM readings),
+pieces AS (SELECT *, unnest(range(a // 3600000000, (b - 1) // 3600000000 + 1)) AS h FROM held),
+timed AS (SELECT lot, h, occupancy, least(b, (h + 1) * 3600000000) - greatest(a, h * 3600000000) AS us FROM pieces)
+SELECT lot, to_timestamp(h * 3600) AS hour, timezone('Europe/Berlin', to_timestamp(h * 3600)) AS local_hour, sum(us) / 60000000 AS covered_minutes,
+       sum(occupancy * us) / sum(us) AS mean_occupancy, max(occupancy) AS max_occupancy
+FROM timed GROUP BY lot, h
+"""

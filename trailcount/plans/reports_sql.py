@@ -279,3 +279,12 @@ LEFT JOIN aligned a ON a.site = s.site AND a.ts = s.ts
 WHERE r.region IS NOT NULL
 GROUP BY s.site, r.region, s.ts
 """
+
+
+ENTRY_EXIT_GAPS_SQL = "WITH hours AS (" + PIVOT_DIRECTION_SQL + """),
+sums AS (SELECT site, sensor, count(*) AS n_hours, sum(in_count) AS in_total, sum(out_count) AS out_total FROM hours
+         WHERE in_count IS NOT NULL AND out_count IS NOT NULL GROUP BY site, sensor)
+SELECT *, in_total - out_total AS gap, abs(in_total - out_total) / nullif(sum(abs(in_total - out_total)) OVER (PARTITION BY site), 0) AS gap_share,
+       CAST(row_number() OVER (PARTITION BY site ORDER BY abs(in_total - out_total) DESC, sensor) AS INTEGER) AS rank
+FROM sums
+"""
