@@ -60,7 +60,8 @@ def cut_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeats.repeated_spans(table(spark, tables_dir, "documents").select("doc_id", "text"), length=400)
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start)
     return found.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), removed.alias("n_removed"),
-                        F.size("repeats").cast("long").alias("n_spans"), F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"))
+                        F.size("repeats").cast("long").alias("n_spans"), F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"),
+                        F.make_valid_utf8(repeats.kept_bytes().cast("string")).alias("text"))
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

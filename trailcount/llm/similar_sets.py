@@ -133,7 +133,7 @@ def _signatures(percent: int):
                     if ratio ** (of - 1) >= enough and rare < room:
                         own.append(mix(mix(token[rare: -1] + salt) * np.uint64(3) + token[rare + 1:]))
                     else:
-                        own += [mix(mix(token[i] + salt) * np.uint64(3) + token[i + 1: room + 1]) for i in range(rare, min(room, len(token)))]
+                        own += [mix(mix(token[i: i + 1] + salt) * np.uint64(3) + token[i + 1: room + 1]) for i in range(rare, min(room, len(token)))]
                     own = np.concatenate(own)
                     found.append(own)
                     keys.append(np.full(len(own), key))
