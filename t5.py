@@ -1,0 +1,6 @@
+from trailcount.session import build_session
+s=build_session("local[8]",8); s.sparkContext.setCheckpointDir('/tmp/w/ck'); s.sparkContext.setLogLevel("ERROR")
+from trailcount.llm import jobs
+from pyspark.sql import functions as F
+d=jobs.cut_repeated_strings(s,'/root/testdata/odd'); d.printSchema()
+print(d.selectExpr("count(*)","count_if(n_removed>0)","count_if(sha2(text,256)=kept_sha256)","count_if(octet_length(text)=n_bytes-n_removed)").first())
