@@ -12,16 +12,16 @@ from trailcount.functions.zones import local_to_utc, utc_to_local
 from trailcount.plans.board import pivot_forecast
 from trailcount.plans.reports import sensor_correlation
 from trailcount.sources.uploads import split_uploads
-from trailcount.storage import _rename, input_version, materialize
+from trailcount.storage import rename_if_free, input_version, materialize
 
 
 def test_of_two_builds_one_is_published_whole(spark, tmp_path):
     for name in ("a", "b", "target"):
         (tmp_path / name).mkdir()
         (tmp_path / name / "part").write_text(name)
-    assert not _rename(spark, str(tmp_path / "a"), str(tmp_path / "target"))
+    assert not rename_if_free(spark, str(tmp_path / "a"), str(tmp_path / "target"))
     assert os.listdir(tmp_path / "target") == ["part"] and (tmp_path / "target" / "part").read_text() == "target"
-    assert _rename(spark, str(tmp_path / "b"), str(tmp_path / "new" / "v"))
+    assert rename_if_free(spark, str(tmp_path / "b"), str(tmp_path / "new" / "v"))
 
 
 def test_a_replaced_file_of_equal_size_rebuilds_the_table(spark, tmp_path):
