@@ -1,4 +1,4 @@
-"""Losses against plain counting, and held-out texts told apart, on invented rows."""
+"""Losses against plain counting, and texts told apart, on invented rows."""
 
 import math
 import random
@@ -20,18 +20,21 @@ def test_losses_equal_plain_counts_and_separate_held_out_texts(spark):
     assert len(got) == len(rows) and got[900].score == got[901].score == 0
     single, pair = [Counter(), Counter()], [Counter(), Counter()]
     tokens = {i: (t or "").lower().split() for i, t, *_ in rows}
+    marked = {i: bool(wanted) for i, _, wanted, _ in rows}
     for i, _, wanted, _ in rows:
         for m in range(1 + bool(wanted)):
             single[m].update(tokens[i])
             pair[m].update(zip(["^", *tokens[i]], tokens[i]))
     for i, own in tokens.items():
         for m, name in enumerate(("corpus_loss", "target_loss")):
-            all_words, size = sum(single[m].values()), len(single[0])
-            want = [-math.log(0.6 * pair[m][a, b] / max(1, single[m][a]) + 0.4 * (single[m][b] + 1) / (all_words + size + 1)) for a, b in zip(["^", *own], own)]
+            texts = [t for j, t in tokens.items() if t and j != i and (not m or marked[j])]  # a text's own words are left out
+            mine = own if not m or marked[i] else []
+            alone, both = single[m] - Counter(mine), pair[m] - Counter(zip(["^", *mine], mine))
+            alone["^"], size, all_words = len(texts), len(single[0]), sum(map(len, texts))
+            want = [-math.log(0.6 * both[a, b] / max(1, alone[a]) + 0.4 * (alone[b] + 1) / (all_words + size + 1)) for a, b in zip(["^", *own], own)]
             assert math.isclose(getattr(got[i], name), sum(want) / max(1, len(want)), rel_tol=1e-9, abs_tol=1e-12)
-    held = [i for i in range(300, 450) if len(tokens[i]) > 5]
-    near, far = ([got[i].score for i in held if (i % 3 == 0) == kind] for kind in (True, False))
-    assert max(near) < min(far)
+    near, far = ([r.score for i, r in got.items() if len(tokens[i]) > 5 and (i % 3 == 0) == kind] for kind in (True, False))
+    assert max(near) < min(far)  # marked texts and those held out alike
 
 
 def test_rare_words_count_in_a_large_corpus(spark, monkeypatch):
@@ -40,8 +43,8 @@ def test_rare_words_count_in_a_large_corpus(spark, monkeypatch):
     rows += [(100, "sun quorum writ", True), (101, "sun quorum writ", False), (102, "sun dribble offside", False), (103, "sun dribble offside", False)]
     got = {r.doc_id: r for r in score_likeness(spark.createDataFrame(rows, "doc_id long, text string, wanted boolean"), "wanted").collect()}
     assert len(got) == len(rows) and got[101].score < got[102].score - 1
-    plain = lambda n: 0.4 * (n + 1) / (800_012 + 8 + 1)
-    want = [0.6 * 84 + plain(200_004), 0.6 * 2 / 200_004 + plain(2), 0.6 * 2 / 2 + plain(2)]  # "writ" follows "quorum" in two texts
+    plain = lambda n: 0.4 * (n + 1) / (800_009 + 8 + 1)
+    want = [0.6 * 83 / 83 + plain(200_003), 0.6 * 1 / 200_003 + plain(1), 0.6 * 1 / 1 + plain(1)]  # one other text says "quorum writ"
     assert math.isclose(got[101].corpus_loss, -sum(map(math.log, want)) / 3, rel_tol=1e-9)
 
 

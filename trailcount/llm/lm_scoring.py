@@ -2,9 +2,10 @@
 
 Two n-gram models, one of the target documents and one of all, share their vocabulary,
 n-gram list and smoothing, so their losses differ only by what the texts say. Every word
-and word pair of the corpus counts, however rare. The counts are too many for one machine:
-documents are dealt into blocks, each block sends its n-grams to be added up by ranges of
-their hash, and gets back the totals of just those.
+and word pair of the corpus counts, however rare; only a text's own words are left out of
+both models when it is scored, so marked and unmarked texts can be ranked together. The
+counts are too many for one machine: documents are dealt into blocks once, each block sends
+its n-grams to be added up by ranges of their hash, and gets back the totals of just those.
 """
 
 from __future__ import annotations
@@ -56,8 +57,14 @@ def _marked(table: pa.Table | pa.RecordBatch, target: str) -> np.ndarray:
     return np.array([bool(x) for x in table.column(target).to_pylist()], bool)
 
 
-def _totals(documents: DataFrame, text: str, target: str) -> tuple[int, int, int]:
-    """Words of all documents, words of target documents, and distinct words."""
+def _own(gram: np.ndarray, row: np.ndarray, n_grams: int) -> np.ndarray:
+    """For each word: how often its own text holds the same n-gram."""
+    _, at, n = np.unique(row * n_grams + gram, return_inverse=True, return_counts=True)
+    return n[at]
+
+
+def _totals(documents: DataFrame, text: str, target: str) -> tuple[int, ...]:
+    """Words and texts with words of all documents, the same of target documents, and distinct words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,12 +72,17 @@ def _totals(documents: DataFrame, text: str, target: str) -> tuple[int, int, int
             for first, data, offsets in slices(batch.column(0)):
                 word, row, _, _ = words(data, offsets)
                 keys, at = np.unique(word, return_inverse=True)
-                counts = [np.bincount(at, weights=w, minlength=len(keys)).astype(np.int64) for w in (None, aimed[first + row])]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, counts)], ["word", "n", "aimed"])
+                begins = np.diff(row, prepend=-1) != 0
+                counts = [np.append(np.bincount(at, weights=w, minlength=len(keys)), w[begins].sum()).astype(np.int64)
+                          for w in (np.ones(len(row)), aimed[first + row])]
+                # the line without a word counts texts
+                yield pa.RecordBatch.from_arrays([pa.array([*keys.view(np.int64).tolist(), None], pa.int64()), *map(pa.array, counts)],
+                                                 ["word", "n", "aimed"])
 
     counted = (documents.select(text, target).mapInArrow(run, "word long, n long, aimed long")
                .groupBy("word").agg(F.sum("n").alias("n"), F.sum("aimed").alias("aimed")))
-    return tuple(x or 0 for x in counted.agg(F.sum("n"), F.sum("aimed"), F.count("*")).first())
+    sums = [F.sum(F.when(lines, F.col(c))) for c in ("n", "aimed") for lines in (F.col("word").isNotNull(), F.col("word").isNull())]
+    return tuple(x or 0 for x in counted.agg(*sums, F.count("word")).first())
 
 
 def _corpus_counts(blocks: DataFrame, text: str, target: str, n_ranges: int) -> DataFrame:
@@ -107,16 +119,17 @@ def score_likeness(documents: DataFrame, target: str, text: str = "text", share:
     ``target`` is a boolean column that marks the documents to resemble (null: not marked).
     ``score`` is the mean of the words' loss differences, target minus corpus: the lower,
     the closer to the target. Words are separated by white space, A-Z lower-cased. ``share``
-    is the weight of word pairs against single words. Texts without words score 0; without
+    is the weight of word pairs against single words. A text's own words count in neither
+    model when it is scored; other copies of it do. Texts without words score 0; without
     target documents all words are equally likely under the target model. Columns named
     like a result are replaced.
     """
     documents = documents.drop("n_tokens", "target_loss", "corpus_loss", "score")
-    n_words, n_aimed, vocabulary = _totals(documents, text, target)
+    n_words, n_texts, n_aimed, n_aimed_texts, vocabulary = _totals(documents, text, target)
     n_blocks = 1 + n_words // BLOCK_WORDS
     # all columns take part, so copies of one text are spread over the blocks
     hashed = [f.name for f in documents.schema.fields if "map<" not in f.dataType.simpleString()]
-    blocks = documents.withColumn("_block", F.pmod(F.xxhash64(*hashed), F.lit(n_blocks)).cast("int"))
+    blocks = documents.withColumn("_block", F.pmod(F.xxhash64(*hashed), F.lit(n_blocks)).cast("int")).repartition(2 * n_blocks, "_block")
     counts = _corpus_counts(blocks, text, target, n_blocks)
     documents_columns = documents.columns
     schema = StructType(documents.schema.fields + StructType.fromDDL(
@@ -129,15 +142,18 @@ def score_likeness(documents: DataFrame, target: str, text: str = "text", share:
         _, word, pair, row = _grams(block.column(text))
         begins = np.diff(row, prepend=-1) != 0
         count = np.bincount(row, minlength=len(block))
+        n_grams = 1 + max(word.max(initial=0), pair.max(initial=0))
+        own_word, own_pair = _own(word, row, n_grams), _own(pair, row, n_grams)
         losses = []
-        for name, total in (("_aimed", n_aimed), ("_n", n_words)):
+        for name, total, texts, inside in (("_aimed", n_aimed, n_aimed_texts, _marked(block, target)[row]), ("_n", n_words, n_texts, True)):
             seen = _unpack(counted.column(name).to_pylist())
-            alone = seen[word]
-            context = np.where(begins, 0, np.roll(alone, 1))
-            losses.append(-np.log(share * seen[pair] / np.maximum(context, 1) + (1 - share) * (alone + 1) / (total + vocabulary + 1)))
+            alone, both = seen[word] - inside * own_word, seen[pair] - inside * own_pair
+            context = np.where(begins, texts - np.int64(1) * inside, np.roll(alone, 1))
+            losses.append(-np.log(share * both / np.maximum(context, 1) + (1 - share) * (alone + 1) / (total - inside * count[row] + vocabulary + 1)))
         aimed, corpus = losses
         mean = [np.bincount(row, weights=x, minlength=len(block)) / np.maximum(count, 1) for x in (aimed, corpus, aimed - corpus)]
         return pa.table([*block.columns, pa.array(count, pa.int64()), *map(pa.array, mean)], schema.names)
 
-    counts = counts.select("_block", *[F.col(c).alias(f"_{c}") for c in ("range", "n", "aimed")])
+    # dealt out like the documents, which then stay where they are
+    counts = counts.select("_block", *[F.col(c).alias(f"_{c}") for c in ("range", "n", "aimed")]).repartition(2 * n_blocks, "_block")
     return blocks.unionByName(counts, allowMissingColumns=True).groupBy("_block").applyInArrow(score, schema)
