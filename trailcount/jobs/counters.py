@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from trailcount.catalog import Tables, table_path
 from trailcount.plans import counts as C
+from trailcount.plans import outages as O
+from trailcount.plans import revisions as R
 from trailcount.sources import counters as S
 from trailcount.snapshots import refresh
-from trailcount.storage import job_dir
+from trailcount.storage import cut_lineage, job_dir, read_ordered, write_parquet
 
 READINGS_SCHEMA = "site string, source_file string, line_no int, ts timestamp_ntz, channel string, reading double, month string"
 CLEAN_SCHEMA = "site string, ts timestamp_ntz, in_count double, out_count double, total double, month string"
 SERIES_SCHEMA = ("site string, sensor string, direction string, source_file string, line_no int, ts timestamp_ntz, "
                  "value double, month string")
+FILLED_SCHEMA = ("site string, sensor string, direction string, source_file string, line_no int, ts timestamp_ntz, "
+                 "value double, estimated boolean")
 
 
 def _inputs(tables_dir: str, *names: str) -> list[str]:
@@ -126,6 +130,20 @@ def clean_counts(spark: SparkSession, tables_dir: str, start: dt.datetime | None
     return _clean_table(spark, tables_dir).drop("month")
 
 
+def count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a month's total since its first export file landed."""
+    t = Tables(spark, tables_dir)
+    return R.count_revisions(cut_lineage(R.cell_history(t.counter_rows)), t.channels, t.devices)
+
+
+def outage_adjusted_totals(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Write the sensor series with outages filled in and marked; return monthly totals with them."""
+    rows = O.known_or_missing(series(spark, tables_dir), Tables(spark, tables_dir).devices)
+    path = job_dir(spark, tables_dir, "series_without_outages")
+    write_parquet(O.fill_outages(rows).transform(_by_month), path, ["site", "month"])
+    return O.outage_adjusted_totals(read_ordered(spark, path, FILLED_SCHEMA), O.hidden_errors(rows, seed))
+
+
 def mode_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.mode_split(stitch_devices(spark, tables_dir))
 
