@@ -145,6 +145,20 @@ def site_weather_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                        build, SITE_WEATHER_SCHEMA)
 
 
+def complete_site_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hour that a site's nearest station or its archive knows, each measure from the station if it has it."""
+    def build() -> DataFrame:
+        first = nearest_stations(spark, tables_dir).where(F.col("rank") == 1).select("site", "station_id")
+        station = first.join(weather(spark, tables_dir), "station_id")
+        archive = SW.ingest_weather_archive(Tables(spark, tables_dir).weather_archive)
+        hours = station.select("site", "ts").union(archive.select("site", "ts")).distinct()
+        return W.site_weather_history(hours, station, archive)
+
+    return materialize(spark, job_dir(spark, tables_dir, "complete_site_weather"),
+                       [table_path(tables_dir, n) for n in ("sensors", "stations", "weather_obs", "weather_archive")],
+                       build, SITE_WEATHER_SCHEMA)
+
+
 def weather_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.weather_forecast_accuracy(Tables(spark, tables_dir).weather_obs)
 

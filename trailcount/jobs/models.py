@@ -30,7 +30,7 @@ from trailcount.storage import cut_lineage, input_version, job_dir, materialize,
 TRAIN_START = dt.datetime(2023, 1, 1, 0)
 TRAIN_END = dt.datetime(2024, 12, 31, 23)
 DEFAULT_RUN = "baseline"
-FEATURE_INPUTS = ["counter_rows", "channels", "devices", "sensors", "centre_days", "weather_obs", "stations"]
+FEATURE_INPUTS = ["counter_rows", "channels", "devices", "sensors", "centre_days", "weather_obs", "weather_archive", "stations"]
 INT_FEATURES = set(FT.FLAGS + FT.CONDITIONS + FT.SEASONS)
 FEATURE_SCHEMA = "site string, ts timestamp_ntz, " + ", ".join(
     f"{c} {'int' if c in INT_FEATURES else 'double'}" for c in FT.FEATURES) + ", label double"
@@ -44,9 +44,9 @@ def _inputs(tables_dir: str) -> list[str]:
     return [table_path(tables_dir, n) for n in FEATURE_INPUTS]
 
 
-def site_zscores(spark: SparkSession, tables_dir: str, weather: DataFrame | None = None) -> DataFrame:
+def site_zscores(spark: SparkSession, tables_dir: str, weather: DataFrame) -> DataFrame:
     """Daily weather z-scores of each site's nearest station, keyed by (site, day)."""
-    z = W.rolling_weather_zscore(weather if weather is not None else JC.weather(spark, tables_dir))
+    z = W.rolling_weather_zscore(weather)
     first = JC.nearest_stations(spark, tables_dir).where(F.col("rank") == 1).select("site", "station_id")
     return first.join(z, "station_id", "inner").drop("station_id")
 
@@ -58,10 +58,14 @@ def _feature_tables(spark: SparkSession, tables_dir: str, train_start: dt.dateti
     if (train_start, train_end) != (TRAIN_START, TRAIN_END):
         base = job_dir(spark, tables_dir, "features", f"{train_start:%Y%m%d%H}-{train_end:%Y%m%d%H}")
     inputs = _inputs(tables_dir)
-    raw = materialize(spark, base + "/unscaled", inputs, lambda: FT.training_rows(
-        JC.align_hourly_sources(spark, tables_dir), JC.nearest_holiday_distance(spark, tables_dir),
-        site_zscores(spark, tables_dir), JC.calendar_hourly(spark, tables_dir), train_start, train_end),
-        FEATURE_SCHEMA)
+
+    def build() -> DataFrame:
+        weather = JC.complete_site_weather(spark, tables_dir).drop("from_archive")
+        hours = JK.clean(spark, tables_dir).select("site", "ts", "total").join(W.impute_weather(weather, ["site"]), ["site", "ts"], "left")
+        return FT.training_rows(hours, JC.nearest_holiday_distance(spark, tables_dir), W.rolling_weather_zscore(weather, key="site"),
+                                JC.calendar_hourly(spark, tables_dir), train_start, train_end)
+
+    raw = materialize(spark, base + "/unscaled", inputs, build, FEATURE_SCHEMA)
     stats = materialize(spark, base + "/stats", inputs,
                         lambda: FT.fit_standardizer(raw, ["site"], FT.STANDARDIZED), STATS_SCHEMA)
     rows = materialize(spark, base + "/rows", inputs, lambda: FT.scale_rows(raw, stats), FEATURE_SCHEMA)

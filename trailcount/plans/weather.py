@@ -48,16 +48,16 @@ def weather_peaks(weather: DataFrame, hot_above: float = 26.0) -> DataFrame:
             .select("station_id", "ts", "temperature", (F.col("temperature") > hot_above).alias("hot")))
 
 
-def daily_maxima(weather: DataFrame) -> DataFrame:
-    return (weather.groupBy("station_id", F.to_date("ts").alias("day"))
+def daily_maxima(weather: DataFrame, key: str = "station_id") -> DataFrame:
+    return (weather.groupBy(key, F.to_date("ts").alias("day"))
             .agg(*[F.max(c).alias(f"max_{c}") for c in MEASURES]))
 
 
-def rolling_weather_zscore(weather: DataFrame, rows: int = 5) -> DataFrame:
-    """Daily maxima per station and their z-scores against the last ``rows`` daily rows."""
-    daily = daily_maxima(weather)
-    z = rolling_zscore(daily, ["station_id"], ["day"], [f"max_{c}" for c in MEASURES], rows=rows, prefix="z_")
-    return z.select("station_id", "day", *[f"max_{c}" for c in MEASURES],
+def rolling_weather_zscore(weather: DataFrame, rows: int = 5, key: str = "station_id") -> DataFrame:
+    """Daily maxima per station (or other ``key``) and their z-scores against the last ``rows`` daily rows."""
+    daily = daily_maxima(weather, key)
+    z = rolling_zscore(daily, [key], ["day"], [f"max_{c}" for c in MEASURES], rows=rows, prefix="z_")
+    return z.select(key, "day", *[f"max_{c}" for c in MEASURES],
                     *[F.col(f"z_max_{c}").alias(f"z_{c}") for c in MEASURES])
 
 
