@@ -221,7 +221,8 @@ def compare_models(spark, tables_dir, k: int = 5):
 
 
 def grid_search(spark, tables_dir):
-    return _cross_validated(spark, tables_dir, M.grid_search)
+    rows = _labelled(spark, tables_dir)
+    return M.grid_search(spark, rows.where(F.col("split") == "train"), pairs=M.pairs_of(rows))
 
 
 def week_ahead_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +255,7 @@ def pooled_region_model(spark: SparkSession, tables_dir: str, seed: int = 42) ->
 
 def default_as_of(spark: SparkSession, tables_dir: str) -> dt.datetime:
     """The local midnight after the latest forecast issue of a site's nearest station whose
-    calendar covers the following week (a single small aggregate)."""
+    calendar covers the following week, of sites with training features if there are any."""
     first = JC.nearest_stations(spark, tables_dir).where(F.col("rank") == 1).select("site", "station_id")
     issues = (Tables(spark, tables_dir).weather_obs.where(F.col("kind") == "forecast")
               .groupBy("station_id").agg(F.max(F.to_date(utc_to_local(F.col("issued_at")))).alias("d")))
@@ -262,7 +263,8 @@ def default_as_of(spark: SparkSession, tables_dir: str) -> dt.datetime:
     days = JC.calendar(spark, tables_dir).select("site", "day")
     covered = (cand.join(days, "site").where((F.col("day") >= F.col("start")) & (F.col("day") < F.date_add("start", 7)))
                .groupBy("site", "start").agg(F.count_distinct("day").alias("n")).where(F.col("n") == 7))
-    row = covered.agg(F.max("start")).first()
+    trained = features(spark, tables_dir).select("site").distinct().withColumn("trained", F.lit(True))
+    row = covered.join(trained, "site", "left").agg(F.coalesce(F.max(F.when(F.col("trained"), F.col("start"))), F.max("start"))).first()
     if row is None or row[0] is None:
         row = cand.agg(F.max("start")).first()
     day = row[0] if row is not None and row[0] is not None else dt.date(2024, 12, 1)
