@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailcount.plans.counts import COUNT_LIMIT, DEFAULT_START, clean_counts
-from trailcount.sources.counters import CORRECTED_SUFFIX, base_file_name, landing_rank, parse_counter_times
+from trailcount.sources.counters import CORRECTED_SUFFIX, base_file_name, landing_rank, with_times
 
 CELL = ["site", "source_file", "line_no", "channel"]
 #: Totals closer than this are the same.
@@ -27,10 +27,11 @@ def _months_near(ts: Column) -> Column:
 
 def cell_history(counter_rows: DataFrame) -> DataFrame:
     """Every export cell as it stood from ``known_on`` until before ``until`` (NULL: still), with what it was before."""
-    landed = (counter_rows.join(parse_counter_times(counter_rows), "time_text", "left")
+    landed = (with_times(counter_rows)
               .select("site", base_file_name(F.col("source_file")).alias("source_file"), "line_no", "channel", "ts",
                       F.when(~F.isnan("reading"), F.col("reading")).alias("reading"), _utc_day(F.col("landed_at")).alias("known_on"),
                       landing_rank(F.col("landed_at"), F.col("source_file").endswith(CORRECTED_SUFFIX)).alias("landing"))
+              .repartition(*CELL)  # serves the grouping and the window
               .groupBy(*CELL, "known_on").agg(F.max_by("ts", "landing").alias("ts"), F.max_by("reading", "landing").alias("reading")))
     # a cell lands a few times at most
     landings = Window.partitionBy(*CELL).orderBy("known_on")
