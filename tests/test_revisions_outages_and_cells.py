@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 
 from pyspark.sql import functions as F
@@ -89,3 +91,27 @@ def test_cells_of_uploaded_sheets(spark):
         (2, 1): ("time", "time", 0, 0, 0, None), (2, 2): ("temp", "number", 0, 0, 0, None), (2, 3): ("Datum", "text", 0, 0, 0, None),
         (3, 1): ("Datum", "time", 0, 1, 1, "31.02.2023"), (3, 2): ("Wochentag", "text", 1, 1, 0, None)}
     assert {r.number for r in cells.where("position = 2 and upload_id = 1").collect()} == {12.0, None, -4.5}
+
+
+def test_revisions_of_several_sensors(spark, tmp_path):
+    # made-up exports: two sensors land on their own days, and a corrected file takes an hour away again
+    at = lambda day: dt.datetime(2023, 7, day, 12)
+    lines = [("a.csv", 4, "2023-06-01 10:00:00", "A IN", 5.0, 1), ("a.csv", 5, "2023-06-01 11:00:00", "A IN", 6.0, 1),
+             ("b.csv", 4, "2023-06-01 10:00:00", "B Fuß IN", 1.0, 3), ("b.csv", 4, "2023-06-01 10:00:00", "B Rad IN", 2.0, 3),
+             ("a_korrigiert.csv", 5, "n/a", "A IN", 6.0, 5), ("a_korrigiert.csv", 4, "2023-06-01 10:00:00", "A IN", 7.0, 6)]
+    rows = spark.createDataFrame([("s", f, i, t, c, x, at(d)) for f, i, t, c, x, d in lines], SCHEMAS["counter_rows"])
+    channels = spark.createDataFrame([("s", "A IN", "A", "all", "IN", False), ("s", "B Fuß IN", "B", "pedestrian", "IN", False),
+                                      ("s", "B Rad IN", "B", "cyclist", "IN", False)], SCHEMAS["channels"])
+    devices = spark.createDataFrame([("s", x, x, 1, dt.datetime(2020, 1, 1), None, None) for x in "AB"], SCHEMAS["devices"])
+    for name, registry in (("channels", channels), ("devices", devices)):
+        registry.write.parquet(str(tmp_path / name))
+    channels, devices = (spark.read.parquet(str(tmp_path / name)) for name in ("channels", "devices"))
+    history = revisions.cell_history(rows)
+    history = spark.createDataFrame(history.collect(), history.schema)
+    found = revisions.count_revisions(history, channels, devices)
+    assert [(r.known_on.day, r.total, r.n_hours) for r in found.orderBy("revision").collect()] == [(1, 11, 2), (3, 14, 2), (5, 8, 1), (6, 10, 1)]
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        found.explain()
+    # cells are dealt out by sensor and month once, not again for each cleaning step
+    assert not [x for x in text.getvalue().split("\n") if "Exchange hashpartitioning(" in x and "line_no" in x]
