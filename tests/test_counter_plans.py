@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from trailcount.plans.revisions import cell_history
 from trailcount.sources.counters import all_cells
@@ -38,3 +39,14 @@ def test_unreadable_times_are_kept_apart_and_empty_columns_left_out(rows):
     found = {(r.line_no, r.channel, r.ts, r.reading) for r in all_cells(rows).collect()}
     assert found == {(3, "Gate IN", dt.datetime(2024, 1, 1, 11), 7.0), (4, "Gate IN", None, 5.0), (4, "Unnamed: 2", None, None),
                      (5, "Gate IN", None, 6.0)}
+
+
+def test_the_cells_of_a_file_stay_together(spark):
+    # made-up exports of two months
+    landed = [("a", f"a_{m}.csv", i, f"2024-0{m}-01 {i:02}:00", c, 1.0, LANDED) for m in (1, 2) for i in range(24) for c in ("X IN", "X OUT")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = all_cells(spark.createDataFrame(landed, SCHEMA)).groupBy("source_file", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.source_file, r["count"]) for r in tasks) == [("a_1.csv", 48), ("a_2.csv", 48)]
